@@ -225,10 +225,23 @@ WHERE "Values" IS NULL OR octet_length("Values") <> 730"""
 )
 
 
+MISSING_COUNT_ONE_HOT_SQL = (
+    "WITH " + MISSING_PER_ROW_CTE.strip() + """
+SELECT "Station", "Measurement", "Year", loaded_at,
+       list_transform(range(367), lambda b: CASE WHEN b = n_missing THEN 1 ELSE 0 END)::INTEGER[] AS one_hot
+FROM missing_per_row
+UNION ALL
+SELECT "Station", "Measurement", "Year", loaded_at, NULL::INTEGER[] FROM weather_series
+WHERE "Values" IS NULL OR octet_length("Values") <> 730"""
+)
+
+
 def missing_count_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row with a 367-long indicator of its missing-day count (null for a bad series)."""
     w = tables.weather(spark, sf_dir)
-    return w.select("Station", "Measurement", "Year", "loaded_at", one_hot(count_missing("Values")).alias("one_hot"))
+    # The count is materialised as a column first: a higher-order function cannot call a Python UDF.
+    counted = w.select("Station", "Measurement", "Year", "loaded_at", count_missing("Values").alias("_n"))
+    return counted.select("Station", "Measurement", "Year", "loaded_at", one_hot("_n").alias("one_hot"))
 
 
 def missing_day_histograms(spark: SparkSession, sf_dir: str, k: int = 30) -> DataFrame:
