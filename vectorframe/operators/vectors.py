@@ -116,12 +116,15 @@ def vector_partial_sums(
     center: str | None = None,
     squares: bool = False,
     max_open_keys: int = MAX_OPEN_KEYS,
+    center_values: Sequence[float] | None = None,
 ) -> DataFrame:
     """Per task and key: one array ``_vec`` = sums (dim), defined counts (dim) and, optionally, squares (dim).
 
     Rows whose vector does not have exactly ``dim`` elements are skipped.  With
-    ``center`` (an array column of length ``dim``), values are centred first.
+    ``center`` (an array column of length ``dim``), values are centred first;
+    ``center_values`` subtracts one constant vector from every row instead.
     """
+    shift = None if center_values is None else np.asarray(center_values, dtype=np.float64)
     keys = list(keys)
     cols = keys + [vector] + ([center] if center else [])
     source = df.select(*cols)
@@ -150,6 +153,8 @@ def vector_partial_sums(
             if center:
                 _, c = list_matrix(batch.column(center).filter(pa.array(ok)), dim)
                 x = x - c
+            if shift is not None:
+                x = x - shift
             defined = ~np.isnan(x)
             x = np.where(defined, x, 0.0)
             parts = [x, defined.astype(np.float64)] + ([x * x] if squares else [])
@@ -183,9 +188,11 @@ def vector_sums_wide(
     dim: int,
     center: str | None = None,
     squares: bool = False,
+    center_values: Sequence[float] | None = None,
 ) -> DataFrame:
     """One row per key: ``total`` and ``defined`` arrays (and ``squares``) of length ``dim``."""
-    merged = _merge_vectors(vector_partial_sums(df, keys, vector, dim, center=center, squares=squares), keys)
+    partial = vector_partial_sums(df, keys, vector, dim, center=center, squares=squares, center_values=center_values)
+    merged = _merge_vectors(partial, keys)
     cols = [
         F.slice("_sum", 1, dim).alias("total"),
         F.transform(F.slice("_sum", dim + 1, dim), lambda c: c.cast("long")).alias("defined"),
