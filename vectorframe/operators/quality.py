@@ -12,13 +12,12 @@ twice, or batches in any order, gives the same table.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from vectorframe.functions.codes import FIRST_YEAR, LAST_YEAR, normalise_code
 from vectorframe.functions.series import DAYS_PER_YEAR
@@ -117,66 +116,84 @@ def revision_report(valid: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFr
     )
 
 
-class LatestTable:
-    """A table of current rows per key, kept as numbered Parquet versions under one folder.
+class VersionedTable:
+    """A table kept as numbered Parquet versions plus an append-only commit log, on any Spark file system.
 
-    ``merge`` reduces the current version together with new rows and writes
-    the next version; a version counts only once its ``_SUCCESS`` marker and
-    the version pointer are written, so a stopped merge leaves the previous
-    version in force and can simply be repeated.  Because the reduction is
-    idempotent, repeating a merge changes nothing.
+    Each commit writes the next version's folder in full and then appends one
+    record (version, tag) to the log.  Readers take the highest logged version,
+    so a commit that stopped part-way is invisible and is simply redone:
+    rewriting a version folder that no log record names overwrites it.  A
+    ``tag`` (for example a streaming batch id) that is already logged makes a
+    repeated commit a no-op, which gives exactly-once results for
+    non-idempotent updates such as running counts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = SERIES_KEY, columns: Sequence[str] = WEATHER_COLUMNS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.columns = list(columns)
+        self.path = path.rstrip("/")
 
-    def _pointer(self) -> str:
-        return os.path.join(self.path, "_current.json")
+    def _log_path(self) -> str:
+        return f"{self.path}/_log"
 
-    def current_version(self) -> int | None:
-        try:
-            with open(self._pointer()) as fh:
-                return int(json.load(fh)["version"])
-        except (FileNotFoundError, ValueError, KeyError):
-            return None
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/data/v={version}"
 
-    def read(self) -> DataFrame | None:
-        version = self.current_version()
+    def _log(self) -> list:
+        try:
+            return self.spark.read.schema("version LONG, tag STRING").json(self._log_path()).collect()
+        except AnalysisException:
+            return []
+
+    def state(self) -> tuple[int | None, set[str]]:
+        """(current version or None, tags already committed)."""
+        log = self._log()
+        if not log:
+            return None, set()
+        return max(r["version"] for r in log), {r["tag"] for r in log if r["tag"] is not None}
+
+    def read(self, schema=None) -> DataFrame | None:
+        version, _ = self.state()
         if version is None:
             return None
-        return self.spark.read.schema(WEATHER_SCHEMA).parquet(os.path.join(self.path, f"version={version}")).select(*self.columns)
-
-    def merge(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Merge ``rows`` (already valid and normalised); returns the new version number.
-
-        ``tag`` (for example a streaming batch id) makes a repeated merge of the
-        same batch a no-op.
-        """
-        version = self.current_version()
-        state = self._state()
-        if tag is not None and tag in state.get("merged", []):
-            return version if version is not None else -1
-        current = self.read()
-        combined = rows.select(*self.columns) if current is None else current.unionByName(rows.select(*self.columns))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._version_path(version))
+
+    def commit(self, update, tag: str | None = None) -> int | None:
+        """Write ``update(current DataFrame or None)`` as the next version and log it; skip a logged ``tag``."""
+        version, tags = self.state()
+        if tag is not None and tag in tags:
+            return version
+        current = None if version is None else self.spark.read.parquet(self._version_path(version))
         nxt = 0 if version is None else version + 1
-        target = os.path.join(self.path, f"version={nxt}")
-        latest_versions(combined, self.key, self.columns).write.mode("overwrite").parquet(target)
-        merged = state.get("merged", [])
-        if tag is not None:
-            merged = merged + [tag]
-        os.makedirs(self.path, exist_ok=True)
-        tmp = self._pointer() + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"version": nxt, "merged": merged}, fh)
-        os.replace(tmp, self._pointer())
+        update(current).write.mode("overwrite").parquet(self._version_path(nxt))
+        record = self.spark.createDataFrame([(nxt, tag)], "version LONG, tag STRING")
+        record.coalesce(1).write.mode("append").json(self._log_path())
         return nxt
 
-    def _state(self) -> dict:
-        try:
-            with open(self._pointer()) as fh:
-                return json.load(fh)
-        except (FileNotFoundError, ValueError):
-            return {}
+
+class LatestTable:
+    """Current rows per key, merged idempotently into a ``VersionedTable``.
+
+    Because the reduction keeps the greatest (loaded_at, Values, ...) per key,
+    merging the same rows twice, rows that are not newer, or batches in any
+    order leaves the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = SERIES_KEY, columns: Sequence[str] = WEATHER_COLUMNS):
+        self.table = VersionedTable(spark, path)
+        self.key = list(key)
+        self.columns = list(columns)
+
+    def read(self) -> DataFrame | None:
+        current = self.table.read(WEATHER_SCHEMA)
+        return None if current is None else current.select(*self.columns)
+
+    def merge(self, rows: DataFrame, tag: str | None = None) -> int | None:
+        """Merge ``rows`` (already valid and normalised); returns the version now current."""
+        new = rows.select(*self.columns)
+
+        def update(current: DataFrame | None) -> DataFrame:
+            combined = new if current is None else current.select(*self.columns).unionByName(new)
+            return latest_versions(combined, self.key, self.columns)
+
+        return self.table.commit(update, tag)
