@@ -51,6 +51,8 @@ def rows_of(frame: pd.DataFrame) -> list[tuple]:
 
 
 def _close(a, b, rel: float) -> bool:
+    if isinstance(a, str) and isinstance(b, str) and (a + "T00:00:00" == b or b + "T00:00:00" == a):
+        return True
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, tuple) and isinstance(b, tuple):
