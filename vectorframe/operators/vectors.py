@@ -102,7 +102,9 @@ def _merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec"
     """Element-wise sum of equal-length array<double> partials per key, inside the JVM.
 
     MLlib's ``Summarizer`` is a typed aggregate with a partial (map-side) and a
-    final phase, so each task merges its own partials before the shuffle.
+    final phase, so each task merges its own partials before the shuffle.  It
+    derives sums from running means, so a total can differ from the exact sum
+    in its last bits: callers round merged counts before casting them.
     """
     merged = partial.groupBy(*keys).agg(Summarizer.sum(array_to_vector(F.col(column))).alias("_s"))
     return merged.select(*keys, vector_to_array(F.col("_s"), "float64").alias(name))
@@ -195,7 +197,7 @@ def vector_sums_wide(
     merged = _merge_vectors(partial, keys)
     cols = [
         F.slice("_sum", 1, dim).alias("total"),
-        F.transform(F.slice("_sum", dim + 1, dim), lambda c: c.cast("long")).alias("defined"),
+        F.transform(F.slice("_sum", dim + 1, dim), lambda c: F.round(c).cast("long")).alias("defined"),
     ]
     if squares:
         cols.append(F.slice("_sum", 2 * dim + 1, dim).alias("squares"))
@@ -217,7 +219,7 @@ def vector_sums(
     """
     merged = _merge_vectors(vector_partial_sums(df, keys, vector, dim, center=center, squares=squares), keys)
     pos = F.col("pos")
-    cols = [F.get("_sum", pos).alias("total"), F.get("_sum", pos + dim).cast("long").alias("defined")]
+    cols = [F.get("_sum", pos).alias("total"), F.round(F.get("_sum", pos + dim)).cast("long").alias("defined")]
     if squares:
         cols.append(F.get("_sum", pos + 2 * dim).alias("squares"))
     exploded = merged.select(*keys, "_sum", F.explode(F.sequence(F.lit(0), F.lit(dim - 1))).alias("pos"))
@@ -299,7 +301,7 @@ def vector_cross_products(
         *keys,
         "i",
         F.slice("_sum", 1, dim).alias("products"),
-        F.transform(F.slice("_sum", dim + 1, dim), lambda c: c.cast("long")).alias("pairs"),
+        F.transform(F.slice("_sum", dim + 1, dim), lambda c: F.round(c).cast("long")).alias("pairs"),
     )
 
 

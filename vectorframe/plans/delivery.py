@@ -120,7 +120,7 @@ per_row AS (
   SELECT _rid, any_value("Station") AS "Station", any_value("Measurement") AS m, any_value("Year") AS y,
          any_value(name) AS name, any_value(state) AS state, any_value(loaded_at) AS t, count(value) AS defined
   FROM daily GROUP BY _rid)
-SELECT "Station", arg_min(name, (-epoch_us(t), m, y)) AS name, arg_min(state, (-epoch_us(t), m, y)) AS state,
+SELECT "Station", arg_min_null(name, (-epoch_us(t), m, y)) AS name, arg_min_null(state, (-epoch_us(t), m, y)) AS state,
        min(y)::BIGINT AS first_year, max(y)::BIGINT AS last_year, count(DISTINCT y)::BIGINT AS years,
        count(DISTINCT m)::BIGINT AS elements, count(*)::BIGINT AS series, avg(defined)::DOUBLE AS mean_defined_days
 FROM per_row GROUP BY 1"""
