@@ -10,11 +10,13 @@ from vectorframe.sources import tables
 
 
 def _ranks_ok(values: np.ndarray, v: float, q: float, tol: float) -> bool:
+    """Some rank the value occupies lies within tol * n of q * n, or within half a rank when tol * n is smaller."""
     s = np.sort(values)
     first = np.searchsorted(s, v, "left") + 1
     last = np.searchsorted(s, v, "right")
     target = q * len(s)
-    return first <= last and (first - tol * len(s) <= target <= last + tol * len(s))
+    slack = max(tol * len(s), 0.5)
+    return first <= last and (first - slack <= target <= last + slack)
 
 
 def test_station_count_estimates(spark, sf001):

@@ -55,9 +55,13 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], value: str, pr
     return ranked.groupBy(*keys).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10000, nearest: bool = False) -> DataFrame:
     """(keys, q, value, n): the exact q-quantile of ``value`` per group for every q in ``probs``.
 
+    The quantile is the value at rank ceil(q n) (the smallest value with at
+    least q n values at or below it), or with ``nearest`` at the rank closest
+    to q n (halves round up, kept within 1..n).
+
     A Greenwald-Khanna sketch (``percentile_approx`` with rank error n / accuracy)
     gives each target a band [lo, hi] that must contain it; rows below the band
     are counted, rows inside are ranked.  Only about 4 n / accuracy rows per
@@ -78,9 +82,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     parts = []
     for idx, q in enumerate(probs):
         f = _fraction(q)
-        lo = F.col("_edges")[idx] if lo_p[idx] > 0 else F.lit(float("-inf"))
-        hi = F.col("_edges")[len(probs) + idx] if hi_p[idx] < 1 else F.lit(float("inf"))
-        target = F.expr(f"(n * {f.numerator} + {f.denominator - 1}) div {f.denominator}")
+        # A group smaller than the sketch's resolution is ranked whole; for larger ones the
+        # band of +/- 2 n / accuracy ranks also covers the neighbouring ranks of the target.
+        small = F.col("n") < F.lit(accuracy)
+        lo = F.when(small, F.lit(float("-inf"))).otherwise(F.col("_edges")[idx] if lo_p[idx] > 0 else F.lit(float("-inf")))
+        hi = F.when(small, F.lit(float("inf"))).otherwise(F.col("_edges")[len(probs) + idx] if hi_p[idx] < 1 else F.lit(float("inf")))
+        if nearest:
+            target = F.expr(f"greatest(1, least(n, (2 * n * {f.numerator} + {f.denominator}) div {2 * f.denominator}))")
+        else:
+            target = F.expr(f"(n * {f.numerator} + {f.denominator - 1}) div {f.denominator}")
         parts.append(F.struct(F.lit(float(q)).alias("q"), lo.cast("double").alias("lo"), hi.cast("double").alias("hi"), target.alias("t")))
     bands = bands.select(*keys, "n", F.explode(F.array(*parts)).alias("_b")).select(*keys, "n", "_b.*")
     joined = data.join(bands, keys)

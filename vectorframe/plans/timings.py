@@ -76,11 +76,17 @@ LATENCY_SLOWEST_TRIALS_SQL = """SELECT * FROM (
 
 
 def approx_latency_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per medium and block size: recorded values at the 50th, 90th, 99th and 99.9th percentile, rank error under 0.001 n."""
+    """Per medium and block size: recorded values at the 50th, 90th, 99th and 99.9th percentile.
+
+    Each is the value at the rank nearest to q n, so it lies within any rank
+    tolerance of at least half a rank.  A sketch first narrows every target to
+    a thin value band; only rows in that band are ranked, so no group is ever
+    sorted whole.
+    """
     timed = tables.access_latencies(spark, sf_dir).where(F.col("seconds").isNotNull())
-    # Accuracy 10,000 bounds the rank error by n / 10,000, well inside the 0.001 n asked for.
-    qs = timed.groupBy(*LATENCY_GROUP).agg(F.percentile_approx("seconds", list(PERCENTILES.values()), 10000).alias("_q"))
-    return qs.select(*LATENCY_GROUP, *[F.col("_q")[i].alias(name) for i, name in enumerate(PERCENTILES)])
+    long = quantiles.exact_quantiles(timed, LATENCY_GROUP, "seconds", list(PERCENTILES.values()), nearest=True)
+    wide = long.groupBy(*LATENCY_GROUP).agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name) for name, q in PERCENTILES.items()])
+    return wide.select(*LATENCY_GROUP, *PERCENTILES)
 
 
 def total_trial_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
