@@ -117,14 +117,20 @@ def trial_statistics(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
 def missing_histogram(df: DataFrame, key: str, n_missing: str, keys_frame: DataFrame | None = None, bins: int = MISSING_BINS) -> DataFrame:
     """Per key and bin 0..bins-1: number of records with that missing count, 0 for empty bins.
 
-    Counts are aggregated first (at most keys x bins rows); the dense grid is
-    then built from the distinct keys only and left-joined to the counts.
+    Counts are aggregated first (at most keys x bins rows); each key's counts
+    then become one map of at most ``bins`` entries that the dense grid reads
+    from.  Joining on the key alone keeps the optimizer from pushing a filter
+    on the computed count below the aggregation, which would evaluate it twice.
     """
-    counts = df.where(F.col(n_missing).isNotNull()).groupBy(key, n_missing).agg(F.count(F.lit(1)).alias("records"))
-    keys_df = keys_frame if keys_frame is not None else counts.select(key).distinct()
-    grid = keys_df.select(key, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias(n_missing))
-    return grid.join(counts, [key, n_missing], "left").select(
-        key, F.col(n_missing).cast("int").alias(n_missing), F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
+    counts = df.groupBy(key, n_missing).agg(F.count(F.lit(1)).alias("records"))
+    # Null counts (bad records) are dropped inside the array, where the filter cannot be moved below the UDF.
+    entries = F.collect_list(F.struct(F.col(n_missing).cast("int").alias("k"), F.col("records").alias("v")))
+    per_key = counts.groupBy(key).agg(F.map_from_entries(F.filter(entries, lambda e: e["k"].isNotNull())).alias("_bins"))
+    keys_df = keys_frame.select(key) if keys_frame is not None else per_key.select(key)
+    grid = keys_df.join(per_key, key, "left").select(key, "_bins", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias(n_missing))
+    return grid.select(
+        key, F.col(n_missing).cast("int").alias(n_missing),
+        F.coalesce(F.try_element_at("_bins", F.col(n_missing)), F.lit(0)).cast("long").alias("records"),
     )
 
 

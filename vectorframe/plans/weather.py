@@ -247,15 +247,17 @@ def missing_count_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def missing_day_histograms(spark: SparkSession, sf_dir: str, k: int = 30) -> DataFrame:
     """For the k most frequent codes: valid records per missing-day count 0..366, empty bins as 0.
 
-    One plan: the ranking scans the code column, a semi join against at most
-    k broadcast codes keeps their rows, the Arrow decoder counts missing days
-    and only (code, count) partials are shuffled.
+    The ranking scans the code column once; its k codes (a bounded list) come
+    back to the driver and filter the main scan with an IN list that reaches
+    the Parquet reader.  The Arrow decoder counts missing days and only
+    (code, count) partials are shuffled.
     """
     w = tables.weather(spark, sf_dir)
-    top = ranking.most_frequent(w, "Measurement", k).select("Measurement")
-    kept = w.join(F.broadcast(top), "Measurement", "left_semi").where(is_valid_series("Values"))
+    codes = [r["Measurement"] for r in ranking.most_frequent(w, "Measurement", k).select("Measurement").collect()]
+    kept = w.where(F.col("Measurement").isin(codes) & is_valid_series("Values"))
     counted = kept.select("Measurement", count_missing("Values").alias("n_missing"))
-    return profile.missing_histogram(counted, "Measurement", "n_missing", keys_frame=top)
+    keys = spark.createDataFrame([(c,) for c in codes], "Measurement STRING")
+    return profile.missing_histogram(counted, "Measurement", "n_missing", keys_frame=keys)
 
 
 MISSING_DAY_HISTOGRAMS_SQL = (
