@@ -67,7 +67,10 @@ def grouped_eigen(
         m[index] = np.where(np.isnan(matrix), 0.0, matrix)
         m = (m + m.T) / 2.0
         m *= scale
-        values, vectors = symmetric_eigen(m)
+        if with_loadings:
+            values, vectors = symmetric_eigen(m)
+        else:
+            values = np.sort(np.linalg.eigvalsh(m))[::-1]
         count = dim if top is None else min(top, dim)
         trace = float(np.trace(m))
         columns = {}

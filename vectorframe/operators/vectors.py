@@ -26,8 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vectorframe.functions.series import decode_float16_matrix
@@ -99,15 +97,48 @@ def _key_arrays(schema: T.StructType, keys: Sequence[str], tuples: list[tuple],
 
 
 def _merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec", name: str = "_sum") -> DataFrame:
-    """Element-wise sum of equal-length array<double> partials per key, inside the JVM.
+    """Element-wise sum of equal-length array<double> partials per key.
 
-    MLlib's ``Summarizer`` is a typed aggregate with a partial (map-side) and a
-    final phase, so each task merges its own partials before the shuffle.  It
-    derives sums from running means, so a total can differ from the exact sum
-    in its last bits: callers round merged counts before casting them.
+    Every task already emits one partial per key, so a map-side combine would
+    not shrink the shuffle.  The partials are hash-partitioned by key and each
+    reducer streams its batches through NumPy accumulators: a key's partials
+    are never gathered into one array, and memory per reducer is its keys
+    times the vector length.
     """
-    merged = partial.groupBy(*keys).agg(Summarizer.sum(array_to_vector(F.col(column))).alias("_s"))
-    return merged.select(*keys, vector_to_array(F.col("_s"), "float64").alias(name))
+    keys = list(keys)
+    shuffled = partial.repartition(*keys) if keys else partial.repartition(1)
+    in_schema = shuffled.schema
+    out_schema = T.StructType(_key_fields(shuffled, keys) + [T.StructField(name, T.ArrayType(T.DoubleType()))])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            values = batch.column(column)
+            width = int(pc.list_value_length(values)[0].as_py())
+            ok, x = list_matrix(values, width)
+            ids, tuples = _key_ids(batch, keys, ok)
+            order, sorted_ids, starts = _segments(ids)
+            sums = np.add.reduceat(x[order], starts, axis=0)
+            for s_index, start in enumerate(starts):
+                t = tuples[sorted_ids[start]]
+                acc = state.get(t)
+                if acc is None:
+                    state[t] = sums[s_index].copy()
+                else:
+                    acc += sums[s_index]
+        if state:
+            tuples = list(state)
+            width = len(state[tuples[0]])
+            arrays = _key_arrays(in_schema, keys, tuples, 1)
+            offsets = np.arange(0, (len(tuples) + 1) * width, width, dtype=np.int64)
+            flat = np.concatenate([state[t] for t in tuples])
+            arrays.append(pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(pa.list_(pa.float64())))
+            yield pa.RecordBatch.from_arrays(arrays, schema=out_arrow)
+
+    out_arrow = to_arrow_schema(out_schema)
+    return shuffled.mapInArrow(merge, out_schema)
 
 
 def vector_partial_sums(
@@ -238,12 +269,16 @@ def vector_cross_products(
 
     With ``center`` the products are of centred values.  Each task multiplies
     whole batches (X^T X and M^T M with BLAS) and emits one row of 2 d values
-    per key and i; ``Summarizer`` merges them map-side and after the shuffle.
+    per key and i, and the partials are merged per (key, i) after the shuffle.
     The shuffle is d rows per key and task, however many records there are.
     """
     keys = list(keys)
     cols = keys + [vector] + ([center] if center else [])
     source = df.select(*cols)
+    if keys:
+        # A local sort (no shuffle) makes each task meet its groups one after another,
+        # so it holds one group's d x d accumulators at a time and emits one partial per group.
+        source = source.sortWithinPartitions(*keys)
     in_schema = source.schema
     out_schema = T.StructType(
         _key_fields(source, keys) + [T.StructField("i", T.IntegerType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))]
@@ -252,18 +287,22 @@ def vector_cross_products(
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict[tuple, list[np.ndarray]] = {}
 
-        def flush():
-            if not state:
+        def flush_groups(groups: dict[tuple, list[np.ndarray]]):
+            if not groups:
                 return None
-            tuples = list(state)
+            tuples = list(groups)
             arrays = _key_arrays(in_schema, keys, tuples, dim)
             arrays.append(pa.array(np.tile(np.arange(dim, dtype=np.int32), len(tuples))))
-            flat = np.concatenate([np.concatenate([state[t][0], state[t][1]], axis=1).ravel() for t in tuples])
+            flat = np.concatenate([np.concatenate([groups[t][0], groups[t][1]], axis=1).ravel() for t in tuples])
             offsets = np.arange(0, (len(tuples) * dim + 1) * 2 * dim, 2 * dim, dtype=np.int64)
             arrays.append(pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(pa.list_(pa.float64())))
-            state.clear()
             return pa.RecordBatch.from_arrays(arrays, schema=out_arrow)
 
+        def flush():
+            out = flush_groups(state)
+            state.clear()
+            return out
+
         for batch in batches:
             ok, x = list_matrix(batch.column(vector), dim)
             if not len(x):
@@ -287,6 +326,13 @@ def vector_cross_products(
                 ms = mask[rows]
                 acc[0] += xs.T @ xs
                 acc[1] += ms.T @ ms
+            if keys and len(state) > 1:
+                # Input is sorted by key: every group but the batch's last one is complete.
+                last = tuples[ids[-1]]
+                done = {t: state.pop(t) for t in list(state) if t != last}
+                out = flush_groups(done)
+                if out is not None:
+                    yield out
             if len(state) > max_open_keys:
                 out = flush()
                 if out is not None:
