@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectorframe.operators.vectors import list_matrix, vector_sums_wide
+from vectorframe.operators.vectors import merge_vectors, list_matrix
 
 
 def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,29 +86,58 @@ class KMeansRun:
 
 
 def lloyd_step(points: DataFrame, models: Sequence[np.ndarray], dim: int, features: str = "features") -> list[StepResult]:
-    """Assign every point for every model, then move each centroid to its points' mean (an empty one stays)."""
-    udf = assign_udf(models, dim)
-    assigned = points.select(F.posexplode(udf(F.col(features))).alias("model", "a"), F.col(features))
-    with_err = assigned.select(
-        "model",
-        F.col("a.cluster").alias("cluster"),
-        F.concat(F.col(features), F.array(F.col("a.d2"))).alias("_v"),
-    )
-    sums = vector_sums_wide(with_err, ["model", "cluster"], "_v", dim + 1).collect()
+    """Assign every point for every model, then move each centroid to its points' mean (an empty one stays).
+
+    One Arrow pass per step: each task assigns its batches to the nearest
+    centroid of every model and folds them into per-(model, cluster) sums of
+    coordinates, counts and squared distances; only those partials are
+    shuffled and merged, and the merged k x (d + 2) table comes to the driver.
+    """
+    models = [np.asarray(m, dtype=np.float64) for m in models]
+    width = dim + 2
+    schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("cluster", T.IntegerType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))])
+
+    def fold(batches):
+        acc = [np.zeros((len(m), width)) for m in models]
+        for batch in batches:
+            ok, x = list_matrix(batch.column(features), dim)
+            if not len(x):
+                continue
+            for m_index, centroids in enumerate(models):
+                idx, d2 = nearest(x, centroids)
+                block = np.concatenate([x, np.ones((len(x), 1)), d2[:, None]], axis=1)
+                order = np.argsort(idx, kind="stable")
+                sorted_idx = idx[order]
+                starts = np.flatnonzero(np.r_[True, sorted_idx[1:] != sorted_idx[:-1]])
+                acc[m_index][sorted_idx[starts]] += np.add.reduceat(block[order], starts, axis=0)
+        model_ids, clusters, flat = [], [], []
+        for m_index, a in enumerate(acc):
+            used = np.flatnonzero(a[:, dim] > 0)
+            model_ids.extend([m_index] * len(used))
+            clusters.extend(used.tolist())
+            flat.append(a[used].ravel())
+        if model_ids:
+            values = np.concatenate(flat)
+            offsets = np.arange(0, (len(model_ids) + 1) * width, width, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(model_ids, pa.int32()), pa.array(clusters, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+                names=["model", "cluster", "_vec"],
+            )
+
+    partial = points.select(features).mapInArrow(fold, schema)
+    sums = merge_vectors(partial, ["model", "cluster"]).collect()
     results = []
     for m_index, centroids in enumerate(models):
         k = len(centroids)
-        totals = np.zeros((k, dim + 1))
-        counts = np.zeros(k, dtype=np.int64)
+        totals = np.zeros((k, width))
         for r in sums:
-            if r["model"] != m_index:
-                continue
-            totals[r["cluster"]] = np.asarray(r["total"], dtype=np.float64)
-            counts[r["cluster"]] = int(r["defined"][0])
+            if r["model"] == m_index:
+                totals[r["cluster"]] = np.asarray(r["_sum"], dtype=np.float64)
+        counts = np.rint(totals[:, dim]).astype(np.int64)
         moved = np.array(centroids, dtype=np.float64, copy=True)
         filled = counts > 0
         moved[filled] = totals[filled, :dim] / counts[filled, None]
-        results.append(StepResult(n_points=counts, sse=float(totals[:, dim].sum()), centroids=moved))
+        results.append(StepResult(n_points=counts, sse=float(totals[:, dim + 1].sum()), centroids=moved))
     return results
 
 

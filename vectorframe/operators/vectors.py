@@ -96,7 +96,7 @@ def _key_arrays(schema: T.StructType, keys: Sequence[str], tuples: list[tuple],
     return out
 
 
-def _merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec", name: str = "_sum") -> DataFrame:
+def merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec", name: str = "_sum") -> DataFrame:
     """Element-wise sum of equal-length array<double> partials per key.
 
     Every task already emits one partial per key, so a map-side combine would
@@ -225,7 +225,7 @@ def vector_sums_wide(
 ) -> DataFrame:
     """One row per key: ``total`` and ``defined`` arrays (and ``squares``) of length ``dim``."""
     partial = vector_partial_sums(df, keys, vector, dim, center=center, squares=squares, center_values=center_values)
-    merged = _merge_vectors(partial, keys)
+    merged = merge_vectors(partial, keys)
     cols = [
         F.slice("_sum", 1, dim).alias("total"),
         F.transform(F.slice("_sum", dim + 1, dim), lambda c: F.round(c).cast("long")).alias("defined"),
@@ -248,7 +248,7 @@ def vector_sums(
     Every key present with at least one vector of length ``dim`` gets all
     ``dim`` positions (total 0 and defined 0 where nothing is defined).
     """
-    merged = _merge_vectors(vector_partial_sums(df, keys, vector, dim, center=center, squares=squares), keys)
+    merged = merge_vectors(vector_partial_sums(df, keys, vector, dim, center=center, squares=squares), keys)
     pos = F.col("pos")
     cols = [F.get("_sum", pos).alias("total"), F.round(F.get("_sum", pos + dim)).cast("long").alias("defined")]
     if squares:
@@ -342,7 +342,7 @@ def vector_cross_products(
             yield out
 
     out_arrow = to_arrow_schema(out_schema)
-    merged = _merge_vectors(source.mapInArrow(fold, out_schema), keys + ["i"])
+    merged = merge_vectors(source.mapInArrow(fold, out_schema), keys + ["i"])
     return merged.select(
         *keys,
         "i",
