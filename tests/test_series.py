@@ -85,3 +85,12 @@ def test_equal_depth_ranges_keep_ties_together(spark):
     assert sum(r.n_rows for r in out) == 8
     spans = [(r.low_year, r.high_year) for r in out]
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_many_partials_merge_in_two_rounds(spark):
+    # Made-up vectors over more tasks than the merge fan-in, so partials are merged twice.
+    df = spark.range(0, 20000, numPartitions=vectors.MERGE_FAN_IN + 16).selectExpr("id % 3 AS g", "array(cast(id AS double), 1.0D) AS v")
+    got = {r.g: (r.total, r.defined) for r in vectors.vector_sums_wide(df, ["g"], "v", 2).collect()}
+    for g in range(3):
+        ids = [i for i in range(20000) if i % 3 == g]
+        assert got[g] == ([float(sum(ids)), float(len(ids))], [len(ids), len(ids)])

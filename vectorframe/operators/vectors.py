@@ -4,8 +4,8 @@ Spark has no built-in element-wise sum over array columns.  Exploding every
 vector into one row per element multiplies the rows that flow through the
 JVM by the vector length (365 or 784), and a self-join for pair products by
 its square.  Instead each task folds its Arrow batches into per-key NumPy
-accumulators (``mapInArrow``) and emits one partial per key and position (or
-position pair); a built-in ``groupBy().sum()`` then merges the partials.
+accumulators (``mapInArrow``) and emits one partial per key (or per key and
+matrix row); a keyed shuffle then merges the partials with NumPy.
 The shuffle carries partials whose size depends on keys and vector length,
 never on the number of input rows, and a hot key costs the same as any other.
 
@@ -96,6 +96,10 @@ def _key_arrays(schema: T.StructType, keys: Sequence[str], tuples: list[tuple],
     return out
 
 
+# Above this many partial-producing tasks, partials are first merged in this many spread groups per key.
+MERGE_FAN_IN = 64
+
+
 def merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec", name: str = "_sum") -> DataFrame:
     """Element-wise sum of equal-length array<double> partials per key.
 
@@ -103,8 +107,19 @@ def merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec",
     not shrink the shuffle.  The partials are hash-partitioned by key and each
     reducer streams its batches through NumPy accumulators: a key's partials
     are never gathered into one array, and memory per reducer is its keys
-    times the vector length.
+    times the vector length.  When many tasks produce partials, a first round
+    merges them per key and task group (task id modulo ``MERGE_FAN_IN``), so
+    no reducer receives more than about ``MERGE_FAN_IN`` partials per key from
+    the final round however hot the key is.
     """
+    keys = list(keys)
+    if partial.rdd.getNumPartitions() > MERGE_FAN_IN:
+        spread = partial.withColumn("_spread", F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN)))
+        partial = _merge_round(spread, keys + ["_spread"], column, column).drop("_spread")
+    return _merge_round(partial, keys, column, name)
+
+
+def _merge_round(partial: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     keys = list(keys)
     shuffled = partial.repartition(*keys) if keys else partial.repartition(1)
     in_schema = shuffled.schema
