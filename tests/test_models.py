@@ -153,3 +153,15 @@ def test_station_regions_cover_points(spark, sf001):
     triples = w.dropna(subset=["longitude", "latitude"]).drop_duplicates()
     assert got["n_points"].sum() == len(triples)
     assert sorted(got["cluster"]) == list(range(8))
+
+
+def test_regional_components_do_not_depend_on_salting(spark, sf001, monkeypatch):
+    salted = series_stats.regional_explained_variance(spark, sf001).toPandas()
+    monkeypatch.setattr(series_stats, "MANY_GROUP_SALT", 0)
+    plain = series_stats.regional_explained_variance(spark, sf001).toPandas()
+    key = ["state", "Measurement", "component"]
+    a = salted.sort_values(key).reset_index(drop=True)
+    b = plain.sort_values(key).reset_index(drop=True)
+    assert a[key].equals(b[key])
+    scale = np.maximum(np.abs(b["eigenvalue"].to_numpy()), 1e-9)
+    assert np.all(np.abs(a["eigenvalue"].to_numpy() - b["eigenvalue"].to_numpy()) <= 1e-6 * scale)

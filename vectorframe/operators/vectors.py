@@ -279,9 +279,16 @@ def vector_cross_products(
     dim: int,
     center: str | None = None,
     max_open_keys: int = 8,
+    salt: int | None = None,
 ) -> DataFrame:
     """Per key and day i: arrays ``products`` (sum of x_i * x_j over rows where both are defined) and ``pairs``.
 
+    With ``salt``, rows are first hash-partitioned by key and a salt in
+    0..salt-1 taken from the row's vector bytes.  Use it when there are many
+    groups: each task then meets few groups, so the partials number at most
+    groups x salt instead of tasks x groups, and a hot group still spreads
+    over ``salt`` tasks.
+
     With ``center`` the products are of centred values.  Each task multiplies
     whole batches (X^T X and M^T M with BLAS) and emits one row of 2 d values
     per key and i, and the partials are merged per (key, i) after the shuffle.
@@ -290,6 +297,9 @@ def vector_cross_products(
     keys = list(keys)
     cols = keys + [vector] + ([center] if center else [])
     source = df.select(*cols)
+    if keys and salt:
+        salted = source.withColumn("_salt", F.pmod(F.xxhash64(F.col(vector)), F.lit(int(salt))))
+        source = salted.repartition(*keys, "_salt").select(*cols)
     if keys:
         # A local sort (no shuffle) makes each task meet its groups one after another,
         # so it holds one group's d x d accumulators at a time and emits one partial per group.

@@ -216,12 +216,18 @@ SELECT "Measurement", (row_number() OVER (PARTITION BY "Measurement" ORDER BY va
 )
 
 
+# Groups beyond the six codes (for example state x code) are many and sparse per task: their
+# rows are shuffled to a few tasks per group before products are accumulated.
+MANY_GROUP_SALT = 8
+
+
 def _cross(weather: DataFrame, keys: Sequence[str], center: bool) -> DataFrame:
     keys = list(keys)
     series = core_series(weather, [k for k in keys if k != "Measurement"])
+    salt = MANY_GROUP_SALT if len(keys) > 1 else None
     if center:
-        return vectors.vector_cross_products(centred(series, keys), keys, "Values", DAYS_PER_YEAR, center="_m")
-    return vectors.vector_cross_products(series, keys, "Values", DAYS_PER_YEAR)
+        return vectors.vector_cross_products(centred(series, keys), keys, "Values", DAYS_PER_YEAR, center="_m", salt=salt)
+    return vectors.vector_cross_products(series, keys, "Values", DAYS_PER_YEAR, salt=salt)
 
 
 def outer_product_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
