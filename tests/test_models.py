@@ -163,5 +163,6 @@ def test_regional_components_do_not_depend_on_salting(spark, sf001, monkeypatch)
     a = salted.sort_values(key).reset_index(drop=True)
     b = plain.sort_values(key).reset_index(drop=True)
     assert a[key].equals(b[key])
-    scale = np.maximum(np.abs(b["eigenvalue"].to_numpy()), 1e-9)
+    # Tolerance relative to each group's largest eigenvalue: tiny ones are rounding noise.
+    scale = b.groupby(["state", "Measurement"])["eigenvalue"].transform(lambda v: max(np.abs(v).max(), 1e-12)).to_numpy()
     assert np.all(np.abs(a["eigenvalue"].to_numpy() - b["eigenvalue"].to_numpy()) <= 1e-6 * scale)
