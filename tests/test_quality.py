@@ -53,3 +53,15 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     by_station = {r[0]: r for r in ra}
     assert by_station["ZX1"][3] == OTHER  # later delivery wins
     assert by_station["ZX2"][3] == OTHER  # same time: greater bytes win
+
+
+def test_compaction_keeps_the_same_rows(spark, tmp_path):
+    batches = [_rows(spark, [("ZX1", "TMAX", 2000 + k % 3, GOOD if k % 2 else OTHER, T0 if k < 3 else T1)]) for k in range(7)]
+    small = quality.LatestTable(spark, str(tmp_path / "small"), compact_every=2)
+    never = quality.LatestTable(spark, str(tmp_path / "never"), compact_every=100)
+    for k, b in enumerate(batches):
+        small.merge(b, tag=str(k))
+        never.merge(b, tag=str(k))
+    assert sorted(map(tuple, small.read().collect())) == sorted(map(tuple, never.read().collect()))
+    base, deltas = small.table.layers()
+    assert base is not None and len(deltas) < 2

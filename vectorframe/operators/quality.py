@@ -116,16 +116,20 @@ def revision_report(valid: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFr
     )
 
 
+LOG_SCHEMA = "version LONG, tag STRING, kind STRING"
+
+
 class VersionedTable:
     """A table kept as numbered Parquet versions plus an append-only commit log, on any Spark file system.
 
-    Each commit writes the next version's folder in full and then appends one
-    record (version, tag) to the log.  Readers take the highest logged version,
-    so a commit that stopped part-way is invisible and is simply redone:
-    rewriting a version folder that no log record names overwrites it.  A
-    ``tag`` (for example a streaming batch id) that is already logged makes a
-    repeated commit a no-op, which gives exactly-once results for
-    non-idempotent updates such as running counts.
+    Each commit writes its version's folder in full and then appends one log
+    record (version, tag, kind).  Readers use only logged versions, so a
+    commit that stopped part-way is invisible and is simply redone: rewriting
+    a version folder that no log record names overwrites it.  A ``tag`` (for
+    example a streaming batch id) that is already logged makes a repeated
+    commit a no-op, which gives exactly-once results for non-idempotent
+    updates such as running counts.  A version is a full ``base`` snapshot or,
+    for tables that reduce on read, a ``delta`` to combine with the base.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -135,65 +139,98 @@ class VersionedTable:
     def _log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def _version_path(self, version: int) -> str:
+    def version_path(self, version: int) -> str:
         return f"{self.path}/data/v={version}"
 
-    def _log(self) -> list:
+    def log(self) -> list:
         try:
-            return self.spark.read.schema("version LONG, tag STRING").json(self._log_path()).collect()
+            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path()).collect()
         except AnalysisException:
             return []
 
     def state(self) -> tuple[int | None, set[str]]:
-        """(current version or None, tags already committed)."""
-        log = self._log()
+        """(highest logged version or None, tags already committed)."""
+        log = self.log()
         if not log:
             return None, set()
         return max(r["version"] for r in log), {r["tag"] for r in log if r["tag"] is not None}
 
+    def layers(self) -> tuple[int | None, list[int]]:
+        """(current base version or None, delta versions logged after it, in order)."""
+        log = sorted(self.log(), key=lambda r: r["version"])
+        bases = [r["version"] for r in log if r["kind"] in (None, "base")]
+        base = bases[-1] if bases else None
+        deltas = [r["version"] for r in log if r["kind"] == "delta" and (base is None or r["version"] > base)]
+        return base, deltas
+
     def read(self, schema=None) -> DataFrame | None:
-        version, _ = self.state()
-        if version is None:
+        base, _ = self.layers()
+        if base is None:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._version_path(version))
+        return reader.parquet(self.version_path(base))
+
+    def _append(self, frame: DataFrame, kind: str, tag: str | None) -> int:
+        version, _ = self.state()
+        nxt = 0 if version is None else version + 1
+        frame.write.mode("overwrite").parquet(self.version_path(nxt))
+        record = self.spark.createDataFrame([(nxt, tag, kind)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._log_path())
+        return nxt
 
     def commit(self, update, tag: str | None = None) -> int | None:
-        """Write ``update(current DataFrame or None)`` as the next version and log it; skip a logged ``tag``."""
+        """Write ``update(current base or None)`` as the next base version and log it; skip a logged ``tag``."""
         version, tags = self.state()
         if tag is not None and tag in tags:
             return version
-        current = None if version is None else self.spark.read.parquet(self._version_path(version))
-        nxt = 0 if version is None else version + 1
-        update(current).write.mode("overwrite").parquet(self._version_path(nxt))
-        record = self.spark.createDataFrame([(nxt, tag)], "version LONG, tag STRING")
-        record.coalesce(1).write.mode("append").json(self._log_path())
-        return nxt
+        return self._append(update(self.read()), "base", tag)
+
+    def append_delta(self, frame: DataFrame, tag: str | None = None) -> int | None:
+        """Log ``frame`` as a delta version; skip a logged ``tag``."""
+        version, tags = self.state()
+        if tag is not None and tag in tags:
+            return version
+        return self._append(frame, "delta", tag)
 
 
 class LatestTable:
-    """Current rows per key, merged idempotently into a ``VersionedTable``.
-
-    Because the reduction keeps the greatest (loaded_at, Values, ...) per key,
-    merging the same rows twice, rows that are not newer, or batches in any
-    order leaves the same table.
+    """Current rows per key, kept as a base snapshot plus reduced deltas in a ``VersionedTable``.
+
+    The reduction keeps the greatest (loaded_at, Values, ...) per key; it is
+    idempotent, commutative and associative, so merging the same rows twice,
+    rows that are not newer, or batches in any order leaves the same table,
+    and base plus deltas can be reduced at read time.  A merge writes only the
+    batch (reduced by key); every ``compact_every`` deltas the table is
+    reduced into a new base, so the full rewrite is paid once per that many
+    batches instead of on every batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = SERIES_KEY, columns: Sequence[str] = WEATHER_COLUMNS):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = SERIES_KEY, columns: Sequence[str] = WEATHER_COLUMNS, compact_every: int = 16):
+        self.spark = spark
         self.table = VersionedTable(spark, path)
         self.key = list(key)
         self.columns = list(columns)
+        self.compact_every = compact_every
 
     def read(self) -> DataFrame | None:
-        current = self.table.read(WEATHER_SCHEMA)
-        return None if current is None else current.select(*self.columns)
+        base, deltas = self.table.layers()
+        paths = ([] if base is None else [self.table.version_path(base)]) + [self.table.version_path(v) for v in deltas]
+        if not paths:
+            return None
+        rows = self.spark.read.schema(WEATHER_SCHEMA).parquet(*paths).select(*self.columns)
+        return rows if not deltas else latest_versions(rows, self.key, self.columns)
 
     def merge(self, rows: DataFrame, tag: str | None = None) -> int | None:
         """Merge ``rows`` (already valid and normalised); returns the version now current."""
-        new = rows.select(*self.columns)
-
-        def update(current: DataFrame | None) -> DataFrame:
-            combined = new if current is None else current.select(*self.columns).unionByName(new)
-            return latest_versions(combined, self.key, self.columns)
-
-        return self.table.commit(update, tag)
+        version = self.table.append_delta(latest_versions(rows.select(*self.columns), self.key, self.columns), tag)
+        _, deltas = self.table.layers()
+        if len(deltas) >= self.compact_every:
+            version = self.compact()
+        return version
+
+    def compact(self) -> int | None:
+        """Reduce base and deltas into a new base version."""
+        current = self.read()
+        if current is None:
+            return None
+        return self.table.commit(lambda _: current)
