@@ -166,3 +166,18 @@ def test_regional_components_do_not_depend_on_salting(spark, sf001, monkeypatch)
     # Tolerance relative to each group's largest eigenvalue: tiny ones are rounding noise.
     scale = b.groupby(["state", "Measurement"])["eigenvalue"].transform(lambda v: max(np.abs(v).max(), 1e-12)).to_numpy()
     assert np.all(np.abs(a["eigenvalue"].to_numpy() - b["eigenvalue"].to_numpy()) <= 1e-6 * scale)
+
+
+def test_station_regions_match_brute_force(spark, sf001):
+    w = pq.read_table(tables.table_path(sf001, "weather_series"), columns=["Station", "longitude", "latitude"]).to_pandas()
+    triples = w.dropna(subset=["longitude", "latitude"]).drop_duplicates()
+    ordered = sorted(
+        triples.itertuples(index=False),
+        key=lambda r: (hashlib.md5(f"42:{r.Station}".encode()).hexdigest(), r.longitude, r.latitude),
+    )
+    pts = np.array([[r.longitude, r.latitude] for r in ordered])
+    run = _lloyd(pts, pts[:8], 10)
+    n, _, moved = run[-1]
+    got = clustering.station_position_clusters(spark, sf001).orderBy("cluster").toPandas()
+    assert got["n_points"].tolist() == n.tolist()
+    assert np.allclose(got[["x", "y"]].to_numpy(), moved, rtol=1e-9)

@@ -94,3 +94,18 @@ def test_many_partials_merge_in_two_rounds(spark):
     for g in range(3):
         ids = [i for i in range(20000) if i % 3 == g]
         assert got[g] == ([float(sum(ids)), float(len(ids))], [len(ids), len(ids)])
+
+
+def test_statistics_report_agrees_with_its_parts(spark, sf001):
+    rep = series_stats.measurement_statistics(spark, sf001).toPandas().set_index("Measurement")
+    mom = series_stats.value_moments(spark, sf001).toPandas().set_index("Measurement")
+    tails = series_stats.tail_quantiles(spark, sf001).toPandas().set_index("Measurement")
+    var = series_stats.position_variance(spark, sf001).toPandas()
+    for code, r in rep.iterrows():
+        assert r["n_values"] == mom.loc[code, "n_values"]
+        assert np.isclose(r["mean"], mom.loc[code, "mean"], rtol=1e-9)
+        assert np.isclose(r["std"], mom.loc[code, "std"], rtol=1e-9)
+        assert all(r[c] == tails.loc[code, c] for c in series_stats.TAIL_LEVELS)
+        expected = var[var.Measurement == code].sort_values("day")["var"].to_numpy()
+        assert np.allclose(np.array(r["variance_curve"], dtype=float), expected, rtol=1e-9, equal_nan=True)
+        assert len(r["top_eigenvalues"]) == 5 and 0 <= r["sampled_records"] <= r["records"]

@@ -349,6 +349,13 @@ def measurement_statistics(spark: SparkSession, sf_dir: str, components: int = 5
     Records and sample sizes, moments and tail quantiles of the daily values,
     the mean and variance curves (365 each), the leading eigenvalues of the
     day covariance and the share of variance they explain.
+
+    Three decoding passes cover everything: per-day sums, centred day-pair
+    products (whose diagonal also gives each day's variance) and per-value
+    counts (exact tails).  The standard deviation of all values follows from
+    the same sums: sum (x - g)^2 = sum over days of S_dd + n_d (m_d - g)^2,
+    with g the overall mean, m_d and n_d a day's mean and count and S_dd the
+    centred sum of squares of day d.
     """
     w = tables.weather(spark, sf_dir)
     series = core_series(w)
@@ -356,22 +363,43 @@ def measurement_statistics(spark: SparkSession, sf_dir: str, components: int = 5
     sample = sampled(w.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values"))).groupBy("Measurement").agg(
         F.count(F.lit(1)).alias("sampled_records")
     )
-    moments = value_moments(spark, sf_dir)
-    tails = tail_quantiles(spark, sf_dir)
-    bundle = series_statistics(w)
-    curves = bundle["day_means"].groupBy("Measurement").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("day", "mean"))), lambda s: s["mean"]).alias("mean_curve")
+    days = vectors.vector_sums_wide(series, ["Measurement"], "Values", DAYS_PER_YEAR)
+    day_means = F.zip_with("total", "defined", lambda t, c: F.when(c > 0, t / c))
+    curves = days.select(
+        "Measurement",
+        day_means.alias("mean_curve"),
+        F.aggregate("defined", F.lit(0).cast("long"), lambda acc, c: acc + c).alias("n_values"),
+        F.aggregate("total", F.lit(0.0), lambda acc, t: acc + t).alias("_total"),
+        "defined",
     )
-    var_curves = bundle["day_variance"].groupBy("Measurement").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("day", "var"))), lambda s: s["var"]).alias("variance_curve")
+    cov = covariance_rows(w)
+    diag = cov.select("Measurement", "i", F.get("cov", F.col("i")).alias("_var"), F.get("pairs", F.col("i")).alias("_n"))
+    var_curves = diag.groupBy("Measurement").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", "_var"))), lambda e: e["_var"]).alias("variance_curve")
     )
-    eig = bundle["pca"].where(F.col("component") <= components).groupBy("Measurement").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("component", "eigenvalue"))), lambda s: s["eigenvalue"]).alias("top_eigenvalues"),
+    eig = pca.grouped_eigen(cov, ["Measurement"], DAYS_PER_YEAR, row="cov", with_loadings=False)
+    top = eig.where(F.col("component") <= components).groupBy("Measurement").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("component", "eigenvalue"))), lambda e: e["eigenvalue"]).alias("top_eigenvalues"),
         F.when(F.first("trace") != 0, F.sum("eigenvalue") / F.first("trace")).alias("explained_top"),
     )
-    out = records.join(sample, "Measurement", "left").join(moments, "Measurement", "left").join(tails, "Measurement", "left")
-    out = out.join(curves, "Measurement", "left").join(var_curves, "Measurement", "left").join(eig, "Measurement", "left")
-    return out.select(
+    counts = vectors.element_value_counts(series, ["Measurement"], "Values", DAYS_PER_YEAR)
+    tails = quantiles.quantiles_from_counts(counts, ["Measurement"], "value", list(TAIL_LEVELS.values()), names=list(TAIL_LEVELS))
+    report = (
+        records.join(sample, "Measurement", "left")
+        .join(curves, "Measurement", "left")
+        .join(var_curves, "Measurement", "left")
+        .join(top, "Measurement", "left")
+        .join(tails.drop("n"), "Measurement", "left")
+    )
+    mean = F.try_divide(F.col("_total"), F.col("n_values"))
+    # Centred sum of squares of all values from per-day variances, counts and means.
+    spread = F.aggregate(
+        F.arrays_zip(F.col("variance_curve").alias("v"), F.col("defined").alias("n"), F.col("mean_curve").alias("m")),
+        F.lit(0.0),
+        lambda acc, e: acc + F.when(e["n"] > 0, e["v"] * e["n"] + e["n"] * (e["m"] - mean) * (e["m"] - mean)).otherwise(F.lit(0.0)),
+    )
+    return report.select(
         "Measurement", "records", F.coalesce(F.col("sampled_records"), F.lit(0)).alias("sampled_records"),
-        "n_values", "mean", "std", *TAIL_LEVELS, "mean_curve", "variance_curve", "top_eigenvalues", "explained_top",
+        "n_values", mean.alias("mean"), F.when(F.col("n_values") > 0, F.sqrt(spread / F.col("n_values"))).alias("std"),
+        *TAIL_LEVELS, "mean_curve", "variance_curve", "top_eigenvalues", "explained_top",
     )
