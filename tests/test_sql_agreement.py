@@ -1,4 +1,4 @@
-"""Every job that has a reference statement returns the same rows as DuckDB over the same tables."""
+"""Every job that has an SQL statement of its result returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 

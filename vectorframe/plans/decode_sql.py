@@ -1,6 +1,6 @@
 """SQL building blocks that unpack float16 series without any UDF.
 
-Used by the reference statements of the series jobs: a cell's hex text is
+Used by the SQL statements that restate the series jobs: a cell's hex text is
 cut into 2-byte little-endian words and each word is decoded by the IEEE
 half-precision rule (sign, 5-bit exponent, 10-bit mantissa).  The statements
 use only portable functions (hex, substr, range, casts).

@@ -231,7 +231,7 @@ def load_volume_from_state(counts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements: a finished stream equals the same computation over the whole table.
+# SQL statements of the results: a finished stream equals the same computation over the whole table.
 STREAMING_MEASUREMENT_COUNTS_SQL = 'SELECT "Measurement", count(*)::BIGINT AS n_rows FROM weather_series GROUP BY 1'
 
 STREAMING_LATENCY_STATS_SQL = """SELECT medium, size_bytes, count(seconds)::BIGINT AS trials, avg(seconds) AS mean,
