@@ -44,12 +44,14 @@ def _list_array(matrix: np.ndarray, ok: np.ndarray) -> pa.Array:
 
 def position_means(df: DataFrame, vector: str, dim: int) -> PositionStats:
     """Mean of the defined values at every position (0 where none is defined), in one pass."""
-    row = vector_sums_wide(df.withColumn("_g", F.lit(0)), ["_g"], vector, dim).collect()
-    rows = df.where(F.size(vector) == dim).count()
+    # One extra position holding 1.0 counts the complete rows in the same pass.
+    complete = df.where(F.size(vector) == dim).select(F.lit(0).alias("_g"), F.concat(F.col(vector), F.array(F.lit(1.0))).alias("_v"))
+    row = vector_sums_wide(complete, ["_g"], "_v", dim + 1).collect()
     if not row:
-        return PositionStats(rows, np.zeros(dim), np.zeros(dim, dtype=np.int64))
-    total = np.asarray(row[0]["total"], dtype=np.float64)
-    defined = np.asarray(row[0]["defined"], dtype=np.int64)
+        return PositionStats(0, np.zeros(dim), np.zeros(dim, dtype=np.int64))
+    rows = int(round(row[0]["total"][dim]))
+    total = np.asarray(row[0]["total"][:dim], dtype=np.float64)
+    defined = np.asarray(row[0]["defined"][:dim], dtype=np.int64)
     mean = np.divide(total, defined, out=np.zeros(dim), where=defined > 0)
     return PositionStats(rows, mean, defined)
 
