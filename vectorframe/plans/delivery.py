@@ -10,6 +10,8 @@ broadcast.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from vectorframe.sources import tables
 from vectorframe.sources.files import read_partition, write_partitioned
 
 WEATHER_COLUMNS = quality.WEATHER_COLUMNS
+log = logging.getLogger(__name__)
 # Attributes that describe a station and should agree on all its rows.
 STATION_ATTRIBUTES = ("name", "state", "latitude", "longitude", "elevation", "dist_coast")
 PARTITION_STATE = "KA"
@@ -33,7 +36,7 @@ def validate_weather_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = quality.write_validated(
         tables.weather(spark, sf_dir), tables.element_codes(spark, sf_dir), valid_path, work_path(spark, "weather_quarantine")
     )
-    spark.sparkContext.setJobDescription(f"validated weather rows: {counts['valid']} valid, {counts['quarantined']} quarantined")
+    log.info("validated weather rows: %d valid, %d quarantined", counts["valid"], counts["quarantined"])
     return spark.read.schema(tables.WEATHER_SCHEMA).parquet(valid_path)
 
 
