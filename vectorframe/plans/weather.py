@@ -13,6 +13,7 @@ from vectorframe.functions.codes import normalise_code
 from vectorframe.functions.series import count_missing, decode_series, is_valid_series, one_hot
 from vectorframe.operators import profile, quantiles, ranking
 from vectorframe.plans.decode_sql import DAILY_VALUES_CTE, MISSING_PER_ROW_CTE
+from vectorframe.session import work_path
 from vectorframe.sources import tables
 from vectorframe.sources.files import sql_on_file, sql_on_view
 
@@ -286,15 +287,21 @@ FROM missing_per_row GROUP BY 1"""
 )
 
 
-def daily_values_long(spark: SparkSession, sf_dir: str) -> DataFrame:
+def daily_rows(weather: DataFrame) -> DataFrame:
     """One row per day of every valid series: key columns, day 0..364 and value (null for a missing day)."""
-    w = tables.weather(spark, sf_dir)
-    decoded = w.where(is_valid_series("Values")).select("Station", "Measurement", "Year", "loaded_at", decode_series("Values").alias("v"))
+    decoded = weather.where(is_valid_series("Values")).select("Station", "Measurement", "Year", "loaded_at", decode_series("Values").alias("v"))
     return decoded.select("Station", "Measurement", "Year", "loaded_at", F.posexplode("v").alias("day", "value")).select(
         "Station", "Measurement", "Year", "loaded_at", F.col("day").cast("int"), "value"
     )
 
 
+def daily_values_long(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write one row per day of every valid series as a Parquet table and return that table."""
+    path = work_path(spark, "daily_values")
+    write_daily_values(daily_rows(tables.weather(spark, sf_dir)), path)
+    return spark.read.parquet(path)
+
+
 DAILY_VALUES_LONG_SQL = (
     "WITH " + DAILY_VALUES_CTE.strip() + """
 SELECT "Station", "Measurement", "Year", loaded_at, day::INTEGER AS day, value FROM daily"""
@@ -302,5 +309,5 @@ SELECT "Station", "Measurement", "Year", loaded_at, day::INTEGER AS day, value F
 
 
 def write_daily_values(daily: DataFrame, path: str) -> None:
-    """Write daily rows as a Parquet table partitioned by Measurement (replaced on rerun)."""
-    daily.write.mode("overwrite").partitionBy("Measurement").parquet(path)
+    """Write daily rows as a Parquet table (replaced on rerun); each task writes the days of its own records."""
+    daily.write.mode("overwrite").parquet(path)
