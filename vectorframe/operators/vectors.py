@@ -290,11 +290,16 @@ def vector_cross_products(
     over ``salt`` tasks.
 
     With ``center`` the products are of centred values.  Each task multiplies
-    whole batches (X^T X and M^T M with BLAS) and emits one row of 2 d values
-    per key and i, and the partials are merged per (key, i) after the shuffle.
+    whole batches (X^T X and M^T M with BLAS) and emits, per key, the upper
+    triangles of both matrices packed in (d + 1) / 2 rows of 2 d values; the
+    partials are merged per (key, chunk) after the shuffle and each group's
+    merged chunks are unpacked into full matrix rows on one executor.
     The shuffle is d rows per key and task, however many records there are.
     """
     keys = list(keys)
+    if not keys:
+        with_key = df.withColumn("_one_group", F.lit(0))
+        return vector_cross_products(with_key, ["_one_group"], vector, dim, center, max_open_keys, salt).drop("_one_group")
     cols = keys + [vector] + ([center] if center else [])
     source = df.select(*cols)
     if keys and salt:
@@ -306,8 +311,12 @@ def vector_cross_products(
         source = source.sortWithinPartitions(*keys)
     in_schema = source.schema
     out_schema = T.StructType(
-        _key_fields(source, keys) + [T.StructField("i", T.IntegerType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))]
+        _key_fields(source, keys) + [T.StructField("chunk", T.IntegerType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))]
     )
+    # Both matrices are symmetric: only their upper triangles travel, packed into chunks of 2 d values.
+    upper = np.triu_indices(dim)
+    width = 2 * dim
+    chunks = -(-2 * len(upper[0]) // width)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict[tuple, list[np.ndarray]] = {}
@@ -316,11 +325,15 @@ def vector_cross_products(
             if not groups:
                 return None
             tuples = list(groups)
-            arrays = _key_arrays(in_schema, keys, tuples, dim)
-            arrays.append(pa.array(np.tile(np.arange(dim, dtype=np.int32), len(tuples))))
-            flat = np.concatenate([np.concatenate([groups[t][0], groups[t][1]], axis=1).ravel() for t in tuples])
-            offsets = np.arange(0, (len(tuples) * dim + 1) * 2 * dim, 2 * dim, dtype=np.int64)
-            arrays.append(pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(pa.list_(pa.float64())))
+            arrays = _key_arrays(in_schema, keys, tuples, chunks)
+            arrays.append(pa.array(np.tile(np.arange(chunks, dtype=np.int32), len(tuples))))
+            packed = np.zeros((len(tuples), chunks * width))
+            for n_t, t in enumerate(tuples):
+                tri = len(upper[0])
+                packed[n_t, :tri] = groups[t][0][upper]
+                packed[n_t, tri : 2 * tri] = groups[t][1][upper]
+            offsets = np.arange(0, len(tuples) * chunks * width + 1, width, dtype=np.int64)
+            arrays.append(pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(packed.ravel())).cast(pa.list_(pa.float64())))
             return pa.RecordBatch.from_arrays(arrays, schema=out_arrow)
 
         def flush():
@@ -367,14 +380,33 @@ def vector_cross_products(
             yield out
 
     out_arrow = to_arrow_schema(out_schema)
-    merged = merge_vectors(source.mapInArrow(fold, out_schema), keys + ["i"])
-    return merged.select(
-        *keys,
-        "i",
-        F.slice("_sum", 1, dim).alias("products"),
-        F.transform(F.slice("_sum", dim + 1, dim), lambda c: F.round(c).cast("long")).alias("pairs"),
+    merged = merge_vectors(source.mapInArrow(fold, out_schema), keys + ["chunk"])
+    rows_schema = T.StructType(
+        _key_fields(source, keys)
+        + [T.StructField("i", T.IntegerType()), T.StructField("products", T.ArrayType(T.DoubleType())), T.StructField("_pairs", T.ArrayType(T.DoubleType()))]
     )
 
+    def unpack(key: tuple, table: pa.Table) -> pa.Table:
+        # One group's chunks (d + 1 rows of 2 d values at most): rebuild both full matrices.
+        order = np.argsort(table.column("chunk").to_numpy())
+        flat = pc.list_flatten(table.column("_sum").combine_chunks()).to_numpy(zero_copy_only=False).reshape(len(order), width)[order].ravel()
+        tri = len(upper[0])
+        full = []
+        for part in (flat[:tri], flat[tri : 2 * tri]):
+            m = np.zeros((dim, dim))
+            m[upper] = part
+            m = m + m.T - np.diag(np.diag(m))
+            full.append(m)
+        columns = {k: pa.array([key[k_index].as_py()] * dim, type=table.schema.field(k).type) for k_index, k in enumerate(keys)}
+        columns["i"] = pa.array(np.arange(dim, dtype=np.int32))
+        offsets = pa.array(np.arange(0, dim * dim + 1, dim, dtype=np.int32))
+        columns["products"] = pa.ListArray.from_arrays(offsets, pa.array(full[0].ravel()))
+        columns["_pairs"] = pa.ListArray.from_arrays(offsets, pa.array(full[1].ravel()))
+        return pa.table(columns)
+
+    rows = merged.groupBy(*keys).applyInArrow(unpack, rows_schema)
+    return rows.select(*keys, "i", "products", F.transform("_pairs", lambda c: F.round(c).cast("long")).alias("pairs"))
+
 
 def rows_to_pairs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Explode matrix rows (keys, i, arrays) into one row per (keys, i, j) with one value per array column."""
