@@ -35,7 +35,8 @@ _CORE_IN = ", ".join(f"'{c}'" for c in CORE_CODES)
 
 def core_series(weather: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Rows of the core codes (exact match) with a valid packed series."""
-    return weather.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values")).select("Measurement", *extra, "Values")
+    rows = weather.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values")).select("Measurement", *extra, "Values")
+    return tables.spread_if_narrow(rows)
 
 
 def sampled(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:

@@ -298,7 +298,9 @@ def daily_rows(weather: DataFrame) -> DataFrame:
 def daily_values_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one row per day of every valid series as a Parquet table and return that table."""
     path = work_path(spark, "daily_values")
-    write_daily_values(daily_rows(tables.weather(spark, sf_dir)), path)
+    w = tables.weather(spark, sf_dir)
+    # Every input row becomes 365 output rows, so a narrow scan is spread over all cores first.
+    write_daily_values(daily_rows(tables.spread_if_narrow(w)), path)
     return spark.read.parquet(path)
 
 

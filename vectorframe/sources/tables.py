@@ -123,3 +123,14 @@ def access_latencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def traversal_timings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "traversal_timings")
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits than that.
+
+    For jobs that do heavy per-row work (decoding, matrix products), a small
+    table read as one or two splits would otherwise run on one or two cores.
+    Large tables already have many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
