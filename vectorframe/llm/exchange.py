@@ -19,6 +19,7 @@ BLOCK_BYTES = 4 << 20
 #: Blocks per shard: answers are packed in longer rows, at this many times the memory of a block.
 BLOCKS_PER_SHARD = 8
 
+TOP, SIZE = -1, -2
 ASK = "block long, shard int, keys binary, counts binary"
 ANSWER = "block long, keys binary, counts binary"
 
@@ -51,19 +52,33 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], counts[order]
 
 
-def totals(asks: DataFrame, least: int = 0) -> DataFrame:
-    """Answer each block with its keys whose total over all blocks is at least `least`."""
+def totals(asks: DataFrame, least: int = 0, top: int = 0) -> DataFrame:
+    """Answer each block with its keys whose total over all blocks is at least `least`.
+
+    top: each shard adds a row for block TOP with its `top` most frequent keys,
+    and one for block SIZE whose two keys are its number of keys with a total
+    above 0 and the sum of the totals.
+    """
+
+    fit = lambda x: np.minimum(x, 2**31 - 1).astype(np.int32)
 
     def add(table: pa.Table) -> pa.Table:
         packed = table.column("keys").to_pylist()
         keys = np.frombuffer(b"".join(packed), np.uint64)
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
         distinct, which = np.unique(keys, return_inverse=True)
-        total = np.minimum(np.bincount(which, counts, len(distinct)), 2**31 - 1).astype(np.int32)[which]
+        sums = np.bincount(which, counts, len(distinct)).astype(np.int64)
+        total = fit(sums)[which]
         known = total >= least
         ends = np.cumsum([len(p) // 8 for p in packed])
         split = lambda x: pa.array([p[k].tobytes() for p, k in zip(np.split(x, ends[:-1]), np.split(known, ends[:-1]))], pa.binary())
-        return pa.Table.from_arrays([table.column("block"), split(keys), split(total)], names=["block", "keys", "counts"])
+        answers = pa.Table.from_arrays([table.column("block").combine_chunks(), split(keys), split(total)], names=["block", "keys", "counts"])
+        if not top:
+            return answers
+        most = np.argsort(-sums, kind="stable")[:top]
+        size = np.array([(sums > 0).sum(), sums.sum()], np.uint64)
+        more = {"block": [TOP, SIZE], "keys": [distinct[most].tobytes(), size.tobytes()], "counts": [fit(sums[most]).tobytes(), fit(size * 0).tobytes()]}
+        return pa.concat_tables([answers, pa.table(more, answers.schema)])
 
     return asks.groupBy("shard").applyInArrow(add, ANSWER)
 
