@@ -6,8 +6,9 @@ and source are estimated by minimum covariance determinant: concentration steps
 that refit mean and covariance to the closest three quarters of the rows.  A
 document is rejected if its squared Mahalanobis distance exceeds a limit.
 
-Counts are taken in Arrow batches; the steps are grouped aggregates over all
-rows with partial sums in each task, so a source of any size is never gathered.
+Counts are taken in Arrow batches.  All rows are then added up in the cells of
+a fixed grid over the statistics (count, sums, sums of products), and the steps
+work on the cells: their number does not grow with the size of a source.
 """
 
 from __future__ import annotations
@@ -29,21 +30,23 @@ LEAST_WORDS = 50
 #: Percent of a text's words that may lie in repeated three-word windows.
 MOST_REPEATED = 50
 
-#: Expression of each statistic and the least standard deviation it is given.  Without a floor, a
-#: statistic that is 0 in most texts would make any other value an outlier.
+#: Expression of each statistic and the least standard deviation it is given, also the width of a
+#: grid cell.  Without a floor, a statistic that is 0 in most texts would make any other value an outlier.
 FEATURES = {
     "word_length": ("log(word_chars / n_words)", 0.05),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.05),
     "dup_lines": ("sqrt(n_dup_lines / n_lines)", 0.15),
     "repeats": ("sqrt(n_repeat_words / n_words)", 0.15),
 }
-#: Share of rows that the covariance is fitted to, and the chi-squared quantile of that share (4 statistics).
-CORE_SHARE, CORE_QUANTILE = 0.75, 5.385
-STEPS = 3
+#: Share of rows that the covariance is fitted to, and the factor that makes up for the rows left out (4 statistics, normal data).
+CORE_SHARE, CORE_FACTOR = 0.75, 1.6
+STEPS = 10
 #: Squared distance beyond which a document is rejected: 4 statistics, chance 1e-6 for normal data.
 LIMIT = 33.4
 #: Groups with fewer rows than this use the estimate of all groups together.
 LEAST_ROWS = 100
+#: Up to this many groups, the estimates (160 bytes each) are broadcast; more are joined by key.
+MOST_BROADCAST = 50_000
 
 COUNTS = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 
@@ -91,40 +94,36 @@ def distance(of: str) -> Column:
     return sum((away[i] * away[j] * F.col(f"{of}.inverse")[i * d + j] for i in range(d) for j in range(d)), F.lit(0.0))
 
 
-def moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Row count, sums and sums of products of the statistics per group."""
-    names = list(FEATURES)
-    products = [F.sum(F.col(a) * F.col(b)) for a in names for b in names]
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*map(F.sum, names)).alias("sums"), F.array(*products).alias("products"))
-
-
-def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance from moments; `median` rescales the covariance of a trimmed core."""
+def fit(cells: pd.DataFrame) -> pd.DataFrame:
+    """Centre and inverse covariance of a group, from its grid cells."""
     d, floor = len(FEATURES), np.array([f for _, f in FEATURES.values()])
-    for frame in frames:
-        centres, inverses = [], []
-        for n, sums, products in zip(frame.n, frame.sums, frame.products):
-            mean = np.asarray(sums) / n
-            cov = np.asarray(products).reshape(d, d) / n - np.outer(mean, mean)
-            centres.append(mean)
-            inverses.append(np.linalg.inv(cov * 1.6 + np.diag(floor**2)).ravel())
-        yield frame.drop(columns=["n", "sums", "products"]).assign(centre=centres, inverse=inverses)
-
-
-def core_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, estimate) by concentration steps, started from the medians of the statistics."""
-    floor = [f for _, f in FEATURES.values()]
-    diagonal = F.array(*(F.lit(1 / floor[i] ** 2 if i == j else 0.0) for i in range(len(floor)) for j in range(len(floor))))
-    middle = F.array(*(F.percentile_approx(n, 0.5, 1000) for n in FEATURES))
-    estimates = rows.groupBy(*keys).agg(F.struct(middle.alias("centre"), diagonal.alias("inverse")).alias("estimate"))
-    kinds = ", ".join(f"{k} {dict(rows.dtypes)[k]}" for k in keys)
+    n, sums, products = cells.n.to_numpy(), np.stack(cells.sums), np.stack(cells.products)
+    means = sums / n[:, None]
+    centre, inverse = np.empty(d), np.diag(1 / floor**2)
+    for i in range(d):
+        order = np.argsort(means[:, i], kind="stable")
+        centre[i] = means[order, i][np.searchsorted(np.cumsum(n[order]), n.sum() / 2)]
     for _ in range(STEPS):
-        placed = rows.join(estimates, keys).withColumn("d2", distance("estimate"))
-        limits = placed.groupBy(*keys).agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("limit"))
-        core = placed.join(limits, keys).filter("d2 <= limit")
-        fitted = moments(core, keys).mapInPandas(fit, f"{kinds}, centre array<double>, inverse array<double>")
-        estimates = fitted.select(*keys, F.struct("centre", "inverse").alias("estimate")).checkpoint()
-    return estimates
+        away = means - centre
+        order = np.argsort(np.einsum("ci,ij,cj->c", away, inverse, away), kind="stable")
+        core = order[: np.searchsorted(np.cumsum(n[order]), CORE_SHARE * n.sum()) + 1]
+        rows = n[core].sum()
+        centre = sums[core].sum(0) / rows
+        spread = products[core].sum(0).reshape(d, d) / rows - np.outer(centre, centre)
+        inverse = np.linalg.inv(spread * CORE_FACTOR + np.diag(floor**2))
+    return pd.DataFrame({"pool": cells.pool[:1], "rows": [n.sum()], "centre": [centre], "inverse": [inverse.ravel()]})
+
+
+def estimates(rows: DataFrame) -> DataFrame:
+    """(pool, rows, centre, inverse) of each group of sound rows, and of all of them together as pool 0."""
+    names, cell = list(FEATURES), [f"cell_{n}" for n in FEATURES]
+    gridded = rows.withColumns({c: F.floor(F.col(n) / f) for c, (n, (_, f)) in zip(cell, FEATURES.items())})
+    add = [F.sum(n) for n in names] + [F.sum(F.col(a) * F.col(b)) for a in names for b in names]
+    cells = gridded.groupBy("group", *cell).agg(F.count("*").alias("n"), *(a.alias(f"s{i}") for i, a in enumerate(add)))
+    both = cells.withColumn("pool", F.explode(F.array("group", F.lit(0).cast("long"))))
+    merged = both.groupBy("pool", *cell).agg(F.sum("n").alias("n"), *(F.sum(f"s{i}").alias(f"s{i}") for i in range(len(add))))
+    packed = merged.select("pool", "n", F.array(*(f"s{i}" for i in range(len(names)))).alias("sums"), F.array(*(f"s{i}" for i in range(len(names), len(add)))).alias("products"))
+    return packed.groupBy("pool").applyInPandas(fit, "pool long, rows long, centre array<double>, inverse array<double>")
 
 
 def judge_quality(docs: DataFrame, limit: float = LIMIT) -> DataFrame:
@@ -142,13 +141,16 @@ def judge_quality(docs: DataFrame, limit: float = LIMIT) -> DataFrame:
     group = F.xxhash64(F.coalesce("lang", F.lit("\x00")), F.coalesce("source", F.lit("\x00")))
     rows = counts.withColumn("base_failed", failed).withColumn("group", group)
     rows = rows.withColumns({n: F.when(~F.col("base_failed"), F.expr(e)) for n, (e, _) in FEATURES.items()})
-    sound = rows.filter("not base_failed")
-    sizes = sound.groupBy("group").agg((F.count("*") < LEAST_ROWS).alias("small"))
-    sound = sound.join(sizes, "group").withColumn("pool", F.when(F.col("small"), F.lit(0)).otherwise(F.col("group")))
-    whole = core_estimates(sound.withColumn("pool", F.lit(0).cast("long")), ["pool"])
-    own = core_estimates(sound.filter("not small"), ["pool"])
-    of = sizes.withColumn("pool", F.when(F.col("small"), F.lit(0)).otherwise(F.col("group"))).join(whole.unionByName(own), "pool").select("group", "estimate")
-    judged = rows.join(of, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), distance("estimate")))
+    found = estimates(rows.filter("not base_failed")).checkpoint()
+    whole = found.filter("pool = 0").select(F.struct("centre", "inverse").alias("estimate")).first()
+    own = found.filter(F.col("rows") >= LEAST_ROWS).select(F.col("pool").alias("group"), F.struct("centre", "inverse").alias("own"))
+    if own.count() <= MOST_BROADCAST:
+        own = F.broadcast(own)
+    common = F.lit(None).cast(own.schema["own"].dataType)
+    if whole:
+        common = F.struct(*(F.array(*map(F.lit, whole.estimate[k])).alias(k) for k in ("centre", "inverse")))
+    judged = rows.join(own, "group", "left").withColumn("estimate", F.coalesce("own", common))
+    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), distance("estimate")))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept"), "distance",
