@@ -33,7 +33,7 @@ GROUP_WORDS = 1 << 20
 #: Up to this many texts, the list of those with a common sketch is broadcast; more are joined by key.
 MOST_BROADCAST = 500_000
 
-TEXT = "doc_id long, node long, words long, sketches array<long>"
+TEXT = "doc_id long, text_hash long, node long, words long, sketches array<long>"
 LINKS = "bucket long, node long, center long"
 
 
@@ -166,14 +166,8 @@ def classes(links: DataFrame) -> DataFrame:
         before = state
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, class_id, class_size) for every row of docs (`doc_id`, `text`; other columns are not read).
-
-    class_id is the smallest doc_id of the document's class.  Texts with the
-    same words in a row are one class, empty and null ones too.  Rows with a
-    null doc_id are grouped but never name a class that has other rows.
-    Repeated rows each get their row, and an empty table gives none.
-    """
+def classified(docs: DataFrame) -> DataFrame:
+    """near_duplicate_classes with two more columns: text_hash, the xxhash64 of the text, and class, a key of the class."""
     spark = docs.sparkSession
     checkpoint_root(spark)
 
@@ -184,10 +178,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             keys = [[] for _ in range(batch.num_rows)]
             for text, row in zip(*order_sketches(words, hashes)):
                 keys[text] = row
-            columns = [batch.column("doc_id"), pa.array(text_keys(words, hashes)), pa.array(words.counts, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "words", "sketches"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(text_keys(words, hashes)), pa.array(words.counts, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "node", "words", "sketches"])
 
-    rows = docs.select("doc_id", "text").mapInArrow(sketch, TEXT).checkpoint()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(sketch, TEXT).checkpoint()
     texts = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"), F.first("sketches").alias("sketches"))
     met = texts.select("node", "doc_id", "words", F.explode("sketches").alias("bucket"))
     # Buckets that hold the same texts are looked at once.
@@ -224,17 +218,42 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             break
         members = following
     found = classes(links)
-    placed = rows.select("doc_id", "node").join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    placed = rows.select("doc_id", "text_hash", "node").join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(names, "class").select("doc_id", "class_id", "class_size")
+    return placed.join(names, "class").select("doc_id", "text_hash", "class", "class_id", "class_size")
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, class_id, class_size) for every row of docs (`doc_id`, `text`; other columns are not read).
+
+    class_id is the smallest doc_id of the document's class.  Texts with the
+    same words in a row are one class, empty and null ones too.  Rows with a
+    null doc_id are grouped but never name a class that has other rows.
+    Repeated rows each get their row, and an empty table gives none.
+    """
+    return classified(docs).select("doc_id", "class_id", "class_size")
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
-    """docs, all columns, with one document of each class: that with the smallest doc_id.  Rows that repeat it go too."""
-    kept = near_duplicate_classes(docs).filter("doc_id <=> class_id").select(F.col("class_id").alias("_kept")).distinct()
-    if kept.count() <= MOST_BROADCAST:
-        kept = F.broadcast(kept)
-    return docs.dropDuplicates(["doc_id"]).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """docs, all columns, with one row of each near-duplicate class: one with the class's smallest doc_id."""
+    found = classified(docs).checkpoint()
+    row = ["doc_id", "text_hash"]
+    chosen = found.filter("doc_id <=> class_id").groupBy("class").agg(F.first("doc_id").alias("kept_id"), F.min("text_hash").alias("kept_hash"))
+    other = ~(F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")))
+    dropped = found.join(chosen, "class").filter(other).select(row).distinct().checkpoint()
+    if dropped.count() <= MOST_BROADCAST:
+        dropped = F.broadcast(dropped)
+    repeated = found.groupBy(row).agg(F.count("*").alias("n")).filter("n > 1").drop("n").checkpoint()
+
+    def same(rows: DataFrame):
+        return docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_hash"])
+
+    kept = docs.join(dropped, same(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    # Rows that are repeated as they are need a choice among equals.
+    twice = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]) & (F.xxhash64(kept["text"]) == repeated["text_hash"]), "left_semi")
+    once = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]) & (F.xxhash64(kept["text"]) == repeated["text_hash"]), "left_anti")
+    return once.unionByName(twice.dropDuplicates(["doc_id", "text"]))
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,15 @@ score, and runs of words above one half are its offending spans.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorframe.llm.sums import summed
 from vectorframe.llm.words import Words, chunks, find_words
 
 #: Texts of each label that the model learns from, at most (chosen by hash).
@@ -93,17 +94,6 @@ def first_words(words: Words) -> np.ndarray:
     return begins
 
 
-def summed(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """Sum of part(batch) over all rows: one array of `size` numbers per partition reaches the driver."""
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum(map(part, batches), np.zeros(size))
-        yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["sums"])
-
-    found = rows.mapInArrow(total, "sums binary").toLocalIterator()
-    return sum((np.frombuffer(r.sums, np.float32).astype(float) for r in found), np.zeros(size))
-
-
 def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text, toxic) batches as one row per chunk: feature numbers, word counts and labels of its texts."""
     for batch in chunks(batches):
@@ -146,12 +136,15 @@ def fit_field(sample: DataFrame) -> Field:
     size = 1 << FEATURE_BITS
     counts = summed(sample, text_counts, 2 * size + 2)
     clean, toxic = counts[:size] / max(1, counts[-2]), counts[size : 2 * size] / max(1, counts[-1])
-    marks = np.where((toxic > LIFT * clean) & (counts[size : 2 * size] > 1), toxic, 0)
+    marks = np.where((toxic > LIFT * clean) & (counts[size : 2 * size] > 1), toxic, 0).astype(np.float32)
     field = Field(np.full(size, -0.5), np.array([[0.0, -2.0], [0.0, 0.0]]), -2.0)
     squares = np.full(size + 5, 1e-8)
     for _ in range(STEPS):
+        shared = sample.sparkSession.sparkContext.broadcast((marks, field.weights.astype(np.float32), field.pairs, field.start))
 
-        def gradient(batch: pa.RecordBatch, field: Field = field) -> np.ndarray:
+        def gradient(batch: pa.RecordBatch) -> np.ndarray:
+            marks, *rest = shared.value
+            field = Field(*rest)
             out, pair = np.zeros(size + 5), np.exp(field.pairs)
             for ids, text, toxic in decode(batch):
                 begins = np.append(True, text[1:] != text[:-1])
@@ -168,6 +161,7 @@ def fit_field(sample: DataFrame) -> Field:
             return out
 
         slope = summed(sample, gradient, size + 5)
+        shared.destroy()
         slope[:size] -= DECAY * field.weights
         squares += slope**2
         move = RATE * slope / np.sqrt(squares)
@@ -178,7 +172,7 @@ def fit_field(sample: DataFrame) -> Field:
 def spans(chance: np.ndarray, words: Words) -> tuple[list, list]:
     """Character offsets at which runs of words above one half begin and end, per text."""
     starts, ends = [[] for _ in words.counts], [[] for _ in words.counts]
-    tagged, begins = chance > 0.5, first_words(words)
+    tagged, begins = chance >= 0.5, first_words(words)
     before, after = np.append(False, tagged[:-1]) & ~begins, np.append(tagged[1:] & ~begins[1:], False)
     first, last = np.flatnonzero(tagged & ~before), np.flatnonzero(tagged & ~after)
     if len(first):
@@ -191,6 +185,20 @@ def spans(chance: np.ndarray, words: Words) -> tuple[list, list]:
     return starts, ends
 
 
+def fold() -> Column:
+    """Fifth that a document belongs to; the model never learns from documents in fifth 0."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
+
+
+def best_chances(field: Field, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Highest chance of a toxic word in each text (0 without words), and the chance of each word."""
+    best, chance = np.zeros(len(words.counts)), np.zeros(0)
+    if len(words.start):
+        chance, _, _ = marginals(field, field.weights[features(words)].sum(1), first_words(words))
+        np.maximum.at(best, words.text, chance)
+    return best, chance
+
+
 def score_texts(docs: DataFrame, field: Field) -> DataFrame:
     """Score (doc_id, held_out, text) rows; null and empty texts score 0 and have no spans."""
     shared = docs.sparkSession.sparkContext.broadcast((field.weights.astype(np.float32), field.pairs, field.start))
@@ -199,11 +207,8 @@ def score_texts(docs: DataFrame, field: Field) -> DataFrame:
         field = Field(*shared.value)
         for batch in chunks(batches):
             words = find_words(batch.column("text"), lower=True)
-            best, found = np.zeros(batch.num_rows), ([[]] * batch.num_rows, [[]] * batch.num_rows)
-            if len(words.start):
-                chance, _, _ = marginals(field, field.weights[features(words)].sum(1), first_words(words))
-                np.maximum.at(best, words.text, chance)
-                found = spans(chance, words)
+            best, chance = best_chances(field, words)
+            found = spans(chance, words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(best), pa.array((best >= 0.5).astype(np.int32)), *(pa.array(x, pa.list_(pa.int32())) for x in found)],
                 ["doc_id", "held_out", "score", "predicted", "starts", "ends"],
@@ -212,6 +217,32 @@ def score_texts(docs: DataFrame, field: Field) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(score, SCORED)
 
 
+def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Field:
+    """Fit the field to labelled documents that are not held out; see toxic_documents."""
+    known = labels.filter("doc_id is not null and toxic in (0, 1)").filter(fold() != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("toxic") == 1, sample_texts / max(1, sizes.get(1, 0))).otherwise(sample_texts / max(1, sizes.get(0, 0)))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    sample = texts.mapInArrow(encode, "features binary, counts binary, toxic binary").persist()
+    field = fit_field(sample)
+    sample.unpersist()
+    return field
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """docs, all columns, without the documents that are predicted to be toxic."""
+    field = learn(docs, labels)
+    shared = docs.sparkSession.sparkContext.broadcast((field.weights.astype(np.float32), field.pairs, field.start))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field = Field(*shared.value)
+        for batch in chunks(batches):
+            yield batch.filter(pa.array(best_chances(field, find_words(batch.column("text"), lower=True))[0] < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxic_documents(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """Toxicity of every row of docs (`doc_id`, `text`; other columns are not read).
 
@@ -222,17 +253,8 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMP
     `ends` are the character offsets of offending spans.  Without labels of both
     kinds, every score is low.  Repeated rows each get their row.
     """
-    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
-    docs = docs.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "text")
-    known = labels.filter("doc_id is not null and toxic in (0, 1)").filter(fold != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    share = F.when(F.col("toxic") == 1, sample_texts / max(1, sizes.get(1, 0))).otherwise(sample_texts / max(1, sizes.get(0, 0)))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    texts = docs.join(chosen, "doc_id").select("text", "toxic").repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    sample = texts.mapInArrow(encode, "features binary, counts binary, toxic binary").persist()
-    field = fit_field(sample)
-    sample.unpersist()
-    return score_texts(docs, field)
+    held_out = F.coalesce(fold() == 0, F.lit(False))
+    return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), learn(docs, labels, sample_texts))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
