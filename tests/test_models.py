@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from vectorframe.operators import vectors
 from vectorframe.plans import clustering, digits, series_stats
 from vectorframe.sources import tables
 
@@ -130,6 +131,10 @@ def test_digit_kmeans_purity(spark, sf001):
     for k in range(10):
         labs = [labels[r] for r in range(len(ids)) if a[r] == k and labels[r] is not None]
         assert got["labelled"].iloc[k] == len(labs)
+        if labs:
+            counts = np.bincount(labs, minlength=10)
+            assert got["majority_label"].iloc[k] == counts.argmax()
+            assert np.isclose(got["purity"].iloc[k], counts.max() / len(labs))
 
 
 def test_grouped_pca_invariants(spark, sf001):
@@ -145,6 +150,9 @@ def test_grouped_pca_invariants(spark, sf001):
         assert np.isclose(values.sum(), np.trace(m), atol=1e-6 * scale)
         vectors = np.stack(mine["loadings"].to_numpy())
         assert np.allclose(np.linalg.norm(vectors, axis=1), 1.0)
+        assert np.allclose(m @ vectors.T, vectors.T * values, atol=1e-6 * scale)
+        lead = vectors[np.arange(365), np.argmax(np.abs(vectors), axis=1)]
+        assert (lead > 0).all()
 
 
 def test_station_regions_cover_points(spark, sf001):
@@ -155,17 +163,49 @@ def test_station_regions_cover_points(spark, sf001):
     assert sorted(got["cluster"]) == list(range(8))
 
 
-def test_regional_components_do_not_depend_on_salting(spark, sf001, monkeypatch):
-    salted = series_stats.regional_explained_variance(spark, sf001).toPandas()
-    monkeypatch.setattr(series_stats, "MANY_GROUP_SALT", 0)
-    plain = series_stats.regional_explained_variance(spark, sf001).toPandas()
-    key = ["state", "Measurement", "component"]
-    a = salted.sort_values(key).reset_index(drop=True)
-    b = plain.sort_values(key).reset_index(drop=True)
-    assert a[key].equals(b[key])
-    # Tolerance relative to each group's largest eigenvalue: tiny ones are rounding noise.
-    scale = b.groupby(["state", "Measurement"])["eigenvalue"].transform(lambda v: max(np.abs(v).max(), 1e-12)).to_numpy()
-    assert np.all(np.abs(a["eigenvalue"].to_numpy() - b["eigenvalue"].to_numpy()) <= 1e-6 * scale)
+def _shares(x):
+    """Eigenvalues (descending) of the covariance of rows with missing days, and their running share of its trace."""
+    known = ~np.isnan(x)
+    pairs = known.T.astype(float) @ known
+    mean = np.where(known, x, 0).sum(0) / np.maximum(known.sum(0), 1)
+    centred = np.where(known, x - mean, 0)
+    cov = np.divide(centred.T @ centred, pairs, out=np.zeros_like(pairs), where=pairs > 0)
+    values = np.sort(np.linalg.eigvalsh(cov))[::-1]
+    return values, np.cumsum(values) / np.trace(cov) if np.trace(cov) else None
+
+
+def _series_by(folder, keys):
+    rows = pq.read_table(tables.table_path(folder, "weather_series"), columns=[*keys, "Values"]).to_pandas().dropna(subset=keys)
+    rows = rows[rows["Measurement"].isin(["PRCP", "SNOW", "SNWD", "TMAX", "TMIN", "TOBS"]) & rows["Values"].map(lambda v: v is not None and len(v) == 730)]
+    return {k if len(keys) > 1 else k[0]: np.stack([np.frombuffer(v, "<f2").astype(float) for v in g["Values"]]) for k, g in rows.groupby(keys)}
+
+
+def test_regional_components_match_numpy_when_groups_are_split(spark, sf001, monkeypatch):
+    monkeypatch.setattr(vectors.split_groups, "__defaults__", (3,))
+    got = series_stats.regional_explained_variance(spark, sf001).toPandas()
+    expected = _series_by(sf001, ["state", "Measurement"])
+    assert set(zip(got["state"], got["Measurement"])) == set(expected)
+    for key, rows in got.sort_values("component").groupby(["state", "Measurement"]):
+        values, share = _shares(expected[key])
+        scale = max(np.abs(values).max(), 1e-12)
+        assert np.allclose(rows["eigenvalue"], values[:5], atol=1e-6 * scale)
+        if share is not None and scale > 1e-9:
+            assert np.allclose(rows["cumulative"].astype(float), share[:5], atol=1e-6)
+
+
+def test_explained_variance_by_measurement_matches_numpy(spark, sf001):
+    got = series_stats.explained_variance_by_measurement(spark, sf001).toPandas()
+    for code, x in _series_by(sf001, ["Measurement"]).items():
+        rows = got[got["Measurement"] == code].sort_values("component")
+        assert np.allclose(rows["cumulative"], _shares(x)[1], atol=1e-6)
+
+
+def test_infinite_values_spoil_only_their_own_pairs(spark):
+    x = np.array([[1.0, 2.0, 4.0], [3.0, 5.0, 9.0], [np.inf, np.nan, 7.0]])
+    df = spark.createDataFrame([(r.tolist(),) for r in x], "v array<double>")
+    rows = {r.i: r for r in vectors.vector_cross_products(df, [], "v", 3, centred=True).collect()}
+    assert rows[1].pairs == [2, 2, 2] and np.isclose(rows[1].products[1], 4.5)
+    assert np.isfinite(rows[1].products[2]) and not np.isfinite(rows[0].products[2])
 
 
 def test_station_regions_match_brute_force(spark, sf001):

@@ -9,9 +9,10 @@ matrix row); a keyed shuffle then merges the partials with NumPy.
 The shuffle carries partials whose size depends on keys and vector length,
 never on the number of input rows, and a hot key costs the same as any other.
 
-Missing elements (null or NaN) are excluded from sums and counts.  When a
-centre vector is given, values are centred first and missing elements count
-as zero in products.
+Missing elements (null or NaN) are excluded from sums, counts and products.
+Centred products need no means beforehand: each task also adds up every element
+over the rows in which the other one is defined, and the means enter after the
+merge.
 """
 
 from __future__ import annotations
@@ -96,8 +97,11 @@ def _key_arrays(schema: T.StructType, keys: Sequence[str], tuples: list[tuple],
     return out
 
 
-# Above this many partial-producing tasks, partials are first merged in this many spread groups per key.
+# Partials of a key are first merged in this many groups of tasks.
 MERGE_FAN_IN = 64
+# Rows of a group that one task multiplies when groups are many, and groups whose sizes may be broadcast.
+ROWS_PER_TASK = 100_000
+MOST_BROADCAST_GROUPS = 100_000
 
 
 def merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec", name: str = "_sum") -> DataFrame:
@@ -107,16 +111,14 @@ def merge_vectors(partial: DataFrame, keys: Sequence[str], column: str = "_vec",
     not shrink the shuffle.  The partials are hash-partitioned by key and each
     reducer streams its batches through NumPy accumulators: a key's partials
     are never gathered into one array, and memory per reducer is its keys
-    times the vector length.  When many tasks produce partials, a first round
-    merges them per key and task group (task id modulo ``MERGE_FAN_IN``), so
-    no reducer receives more than about ``MERGE_FAN_IN`` partials per key from
-    the final round however hot the key is.
+    times the vector length.  A first round merges them per key and task group
+    (task id modulo ``MERGE_FAN_IN``), so no reducer receives more than
+    ``MERGE_FAN_IN`` partials per key from the final round however many tasks
+    there are.
     """
     keys = list(keys)
-    if partial.rdd.getNumPartitions() > MERGE_FAN_IN:
-        spread = partial.withColumn("_spread", F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN)))
-        partial = _merge_round(spread, keys + ["_spread"], column, column).drop("_spread")
-    return _merge_round(partial, keys, column, name)
+    spread = partial.withColumn("_spread", F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN)))
+    return _merge_round(_merge_round(spread, keys + ["_spread"], column, column).drop("_spread"), keys, column, name)
 
 
 def _merge_round(partial: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
@@ -161,21 +163,18 @@ def vector_partial_sums(
     keys: Sequence[str],
     vector: str,
     dim: int,
-    center: str | None = None,
     squares: bool = False,
     max_open_keys: int = MAX_OPEN_KEYS,
     center_values: Sequence[float] | None = None,
 ) -> DataFrame:
     """Per task and key: one array ``_vec`` = sums (dim), defined counts (dim) and, optionally, squares (dim).
 
-    Rows whose vector does not have exactly ``dim`` elements are skipped.  With
-    ``center`` (an array column of length ``dim``), values are centred first;
-    ``center_values`` subtracts one constant vector from every row instead.
+    Rows whose vector does not have exactly ``dim`` elements are skipped.
+    ``center_values`` subtracts one constant vector from every row first.
     """
     shift = None if center_values is None else np.asarray(center_values, dtype=np.float64)
     keys = list(keys)
-    cols = keys + [vector] + ([center] if center else [])
-    source = df.select(*cols)
+    source = df.select(*keys, vector)
     out_schema = T.StructType(_key_fields(source, keys) + [T.StructField("_vec", T.ArrayType(T.DoubleType()))])
     in_schema = source.schema
     width = dim * (3 if squares else 2)
@@ -198,9 +197,6 @@ def vector_partial_sums(
             ok, x = list_matrix(batch.column(vector), dim)
             if not len(x):
                 continue
-            if center:
-                _, c = list_matrix(batch.column(center).filter(pa.array(ok)), dim)
-                x = x - c
             if shift is not None:
                 x = x - shift
             defined = ~np.isnan(x)
@@ -234,12 +230,11 @@ def vector_sums_wide(
     keys: Sequence[str],
     vector: str,
     dim: int,
-    center: str | None = None,
     squares: bool = False,
     center_values: Sequence[float] | None = None,
 ) -> DataFrame:
     """One row per key: ``total`` and ``defined`` arrays (and ``squares``) of length ``dim``."""
-    partial = vector_partial_sums(df, keys, vector, dim, center=center, squares=squares, center_values=center_values)
+    partial = vector_partial_sums(df, keys, vector, dim, squares=squares, center_values=center_values)
     merged = merge_vectors(partial, keys)
     cols = [
         F.slice("_sum", 1, dim).alias("total"),
@@ -255,7 +250,6 @@ def vector_sums(
     keys: Sequence[str],
     vector: str,
     dim: int,
-    center: str | None = None,
     squares: bool = False,
 ) -> DataFrame:
     """Per key and position 0..dim-1: ``total`` of defined elements and their count ``defined``.
@@ -263,7 +257,7 @@ def vector_sums(
     Every key present with at least one vector of length ``dim`` gets all
     ``dim`` positions (total 0 and defined 0 where nothing is defined).
     """
-    merged = merge_vectors(vector_partial_sums(df, keys, vector, dim, center=center, squares=squares), keys)
+    merged = merge_vectors(vector_partial_sums(df, keys, vector, dim, squares=squares), keys)
     pos = F.col("pos")
     cols = [F.get("_sum", pos).alias("total"), F.round(F.get("_sum", pos + dim)).cast("long").alias("defined")]
     if squares:
@@ -272,51 +266,66 @@ def vector_sums(
     return exploded.select(*keys, pos.cast("int").alias("pos"), *cols)
 
 
-def vector_cross_products(
-    df: DataFrame,
-    keys: Sequence[str],
-    vector: str,
-    dim: int,
-    center: str | None = None,
-    max_open_keys: int = 8,
-    salt: int | None = None,
-) -> DataFrame:
+def split_groups(df: DataFrame, keys: Sequence[str], vector: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` shuffled so that a task meets few groups and no more than about ``rows_per_task`` rows of each.
+
+    A group's rows are counted first and dealt, by their vector's hash, to as
+    many tasks as they need.  Rows with a null key are dropped.
+    """
+    keys = list(keys)
+    sizes = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).alias("_parts"))
+    if sizes.count() <= MOST_BROADCAST_GROUPS:
+        sizes = F.broadcast(sizes)
+    dealt = df.join(sizes, keys).withColumn("_part", F.pmod(F.xxhash64(F.col(vector)), F.col("_parts")))
+    return dealt.repartition(*keys, "_part").drop("_parts", "_part")
+
+
+def _add_products(sums: list[np.ndarray], x: np.ndarray, defined: np.ndarray) -> None:
+    """Add X'X, M'M and, if wanted, X'M of some rows; M marks defined elements and undefined ones are 0 in X."""
+    infinite = np.isinf(x).any(axis=1)
+    if infinite.any():
+        # Infinity times the 0 of a missing element is no number: these rare rows add their defined pairs only.
+        for row, known in zip(x[infinite], defined[infinite]):
+            at = np.ix_(known, known)
+            sums[0][at] += np.outer(row[known], row[known])
+            sums[1][at] += 1
+            if len(sums) > 2:
+                sums[2][at] += row[known][:, None]
+        x, defined = x[~infinite], defined[~infinite]
+    mask = defined.astype(np.float64)
+    sums[0] += x.T @ x
+    sums[1] += mask.T @ mask
+    if len(sums) > 2:
+        sums[2] += x.T @ mask
+
+
+def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim: int, centred: bool = False, max_open_keys: int = 8) -> DataFrame:
     """Per key and day i: arrays ``products`` (sum of x_i * x_j over rows where both are defined) and ``pairs``.
 
-    With ``salt``, rows are first hash-partitioned by key and a salt in
-    0..salt-1 taken from the row's vector bytes.  Use it when there are many
-    groups: each task then meets few groups, so the partials number at most
-    groups x salt instead of tasks x groups, and a hot group still spreads
-    over ``salt`` tasks.
-
-    With ``center`` the products are of centred values.  Each task multiplies
-    whole batches (X^T X and M^T M with BLAS) and emits, per key, the upper
-    triangles of both matrices packed in (d + 1) / 2 rows of 2 d values; the
-    partials are merged per (key, chunk) after the shuffle and each group's
-    merged chunks are unpacked into full matrix rows on one executor.
-    The shuffle is d rows per key and task, however many records there are.
+    With ``centred``, each x_i is reduced by its mean over the key's rows in
+    which it is defined.  Each task multiplies whole batches with BLAS and
+    emits, per key, the triangles of the symmetric sums (and one full matrix if
+    centred) packed in rows of 2 d values; the partials are merged per
+    (key, chunk) after the shuffle and each group's merged chunks are unpacked
+    into full matrix rows on one executor.  The shuffle is about d rows per key
+    and task, however many records there are.  With many groups, pass ``df``
+    through ``split_groups`` first.
     """
     keys = list(keys)
     if not keys:
         with_key = df.withColumn("_one_group", F.lit(0))
-        return vector_cross_products(with_key, ["_one_group"], vector, dim, center, max_open_keys, salt).drop("_one_group")
-    cols = keys + [vector] + ([center] if center else [])
-    source = df.select(*cols)
-    if keys and salt:
-        salted = source.withColumn("_salt", F.pmod(F.xxhash64(F.col(vector)), F.lit(int(salt))))
-        source = salted.repartition(*keys, "_salt").select(*cols)
-    if keys:
-        # A local sort (no shuffle) makes each task meet its groups one after another,
-        # so it holds one group's d x d accumulators at a time and emits one partial per group.
-        source = source.sortWithinPartitions(*keys)
+        return vector_cross_products(with_key, ["_one_group"], vector, dim, centred, max_open_keys).drop("_one_group")
+    # A local sort (no shuffle) makes each task meet its groups one after another,
+    # so it holds one group's d x d accumulators at a time and emits one partial per group.
+    source = df.select(*keys, vector).sortWithinPartitions(*keys)
     in_schema = source.schema
     out_schema = T.StructType(
         _key_fields(source, keys) + [T.StructField("chunk", T.IntegerType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))]
     )
-    # Both matrices are symmetric: only their upper triangles travel, packed into chunks of 2 d values.
+    # Of symmetric matrices only the upper triangles travel, packed into chunks of 2 d values.
     upper = np.triu_indices(dim)
-    width = 2 * dim
-    chunks = -(-2 * len(upper[0]) // width)
+    tri, width, matrices = len(upper[0]), 2 * dim, 3 if centred else 2
+    chunks = -(-(2 * tri + (dim * dim if centred else 0)) // width)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict[tuple, list[np.ndarray]] = {}
@@ -329,9 +338,10 @@ def vector_cross_products(
             arrays.append(pa.array(np.tile(np.arange(chunks, dtype=np.int32), len(tuples))))
             packed = np.zeros((len(tuples), chunks * width))
             for n_t, t in enumerate(tuples):
-                tri = len(upper[0])
                 packed[n_t, :tri] = groups[t][0][upper]
                 packed[n_t, tri : 2 * tri] = groups[t][1][upper]
+                if centred:
+                    packed[n_t, 2 * tri : 2 * tri + dim * dim] = groups[t][2].ravel()
             offsets = np.arange(0, len(tuples) * chunks * width + 1, width, dtype=np.int64)
             arrays.append(pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(packed.ravel())).cast(pa.list_(pa.float64())))
             return pa.RecordBatch.from_arrays(arrays, schema=out_arrow)
@@ -345,12 +355,8 @@ def vector_cross_products(
             ok, x = list_matrix(batch.column(vector), dim)
             if not len(x):
                 continue
-            if center:
-                _, c = list_matrix(batch.column(center).filter(pa.array(ok)), dim)
-                x = x - c
             defined = ~np.isnan(x)
             x = np.where(defined, x, 0.0)
-            mask = defined.astype(np.float64)
             ids, tuples = _key_ids(batch, keys, ok)
             order, sorted_ids, starts = _segments(ids)
             bounds = list(starts) + [len(order)]
@@ -359,11 +365,8 @@ def vector_cross_products(
                 t = tuples[sorted_ids[bounds[s_index]]]
                 acc = state.get(t)
                 if acc is None:
-                    acc = state[t] = [np.zeros((dim, dim)), np.zeros((dim, dim))]
-                xs = x[rows]
-                ms = mask[rows]
-                acc[0] += xs.T @ xs
-                acc[1] += ms.T @ ms
+                    acc = state[t] = [np.zeros((dim, dim)) for _ in range(matrices)]
+                _add_products(acc, x[rows], defined[rows])
             if keys and len(state) > 1:
                 # Input is sorted by key: every group but the batch's last one is complete.
                 last = tuples[ids[-1]]
@@ -387,16 +390,22 @@ def vector_cross_products(
     )
 
     def unpack(key: tuple, table: pa.Table) -> pa.Table:
-        # One group's chunks (d + 1 rows of 2 d values at most): rebuild both full matrices.
+        # One group's chunks (about 2 d rows of 2 d values at most): rebuild the full matrices.
         order = np.argsort(table.column("chunk").to_numpy())
         flat = pc.list_flatten(table.column("_sum").combine_chunks()).to_numpy(zero_copy_only=False).reshape(len(order), width)[order].ravel()
-        tri = len(upper[0])
         full = []
         for part in (flat[:tri], flat[tri : 2 * tri]):
             m = np.zeros((dim, dim))
             m[upper] = part
             m = m + m.T - np.diag(np.diag(m))
             full.append(m)
+        if centred:
+            products, pairs = full
+            totals = flat[2 * tri : 2 * tri + dim * dim].reshape(dim, dim)
+            # totals[i, j] adds up x_i over the rows in which j is defined.
+            mean = np.divide(np.diag(totals), np.diag(pairs), out=np.zeros(dim), where=np.diag(pairs) > 0)
+            with np.errstate(invalid="ignore"):
+                full[0] = products - totals * mean - (totals * mean).T + pairs * np.outer(mean, mean)
         columns = {k: pa.array([key[k_index].as_py()] * dim, type=table.schema.field(k).type) for k_index, k in enumerate(keys)}
         columns["i"] = pa.array(np.arange(dim, dtype=np.int32))
         offsets = pa.array(np.arange(0, dim * dim + 1, dim, dtype=np.int32))

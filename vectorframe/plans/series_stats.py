@@ -6,16 +6,17 @@ time.  Every pass reads the packed bytes straight into Arrow-batched NumPy
 accumulators: per-day sums and counts, value counts, and the day-by-day
 product matrices.  Shuffles carry per-task partials whose size depends on the
 number of groups and days (365 and 365 x 366 / 2), never on the number of
-records.  Means are computed first and joined back as one array per group,
-so centred products are exact two-pass sums rather than differences of raw
-moments.  Each group's covariance is decomposed on an executor.
+records.  One pass over the records gives products, counts and means together:
+packed values have 11 significant bits, so double sums of their products lose
+nothing that centring them afterwards would show.  Each group's covariance is
+decomposed on an executor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorframe.functions.codes import CORE_CODES, hash_sample, seeded_key
@@ -56,15 +57,9 @@ def day_sums(series: DataFrame, keys: Sequence[str], dim: int = DAYS_PER_YEAR) -
     )
 
 
-def day_mean_arrays(series: DataFrame, keys: Sequence[str], dim: int = DAYS_PER_YEAR) -> DataFrame:
-    """One row per group with ``_m``, its day means (0 where a day is never defined; such days never enter a product)."""
-    wide = vectors.vector_sums_wide(series, keys, "Values", dim)
-    return wide.select(*keys, F.zip_with("total", "defined", lambda t, c: F.when(c > 0, t / c).otherwise(F.lit(0.0))).alias("_m"))
-
-
-def centred(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Series joined with their group's mean array (a table of groups x 365 doubles, broadcast by size)."""
-    return series.join(day_mean_arrays(series, keys), list(keys))
+def spread(squares: Column, total: Column, count: Column) -> Column:
+    """Sum of squared deviations from the mean, from plain sums (never below 0)."""
+    return F.when(count > 0, F.greatest(squares - total * total / count, F.lit(0.0)))
 
 
 def position_means_frame(weather: DataFrame) -> DataFrame:
@@ -87,12 +82,12 @@ FROM daily WHERE "Measurement" IN ({_CORE_IN}) GROUP BY 1, 2"""
 def position_variance_frame(weather: DataFrame, keys: Sequence[str] = ("Measurement",)) -> DataFrame:
     keys = list(keys)
     series = core_series(weather, [k for k in keys if k != "Measurement"])
-    sq = vectors.vector_sums(centred(series, keys), keys, "Values", DAYS_PER_YEAR, center="_m", squares=True)
+    sq = vectors.vector_sums(series, keys, "Values", DAYS_PER_YEAR, squares=True)
     return sq.select(
         *keys,
         F.col("pos").alias("day"),
         F.col("defined"),
-        F.try_divide(F.col("squares"), F.col("defined")).alias("var"),
+        (spread(F.col("squares"), F.col("total"), F.col("defined")) / F.col("defined")).alias("var"),
     )
 
 
@@ -109,19 +104,15 @@ FROM daily WHERE "Measurement" IN ({_CORE_IN}) GROUP BY 1, 2"""
 
 
 def value_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per core code: count, mean and population std of all defined daily values (two exact passes)."""
+    """Per core code: count, mean and population std of all defined daily values, from one pass."""
     series = core_series(tables.weather(spark, sf_dir))
-    sums = vectors.vector_sums(series, ["Measurement"], "Values", DAYS_PER_YEAR)
-    stats = sums.groupBy("Measurement").agg(F.sum("defined").alias("n_values"), F.sum("total").alias("_total"))
-    stats = stats.withColumn("mean", F.try_divide(F.col("_total"), F.col("n_values")))
-    centre = stats.select("Measurement", F.array_repeat(F.coalesce(F.col("mean"), F.lit(0.0)), DAYS_PER_YEAR).alias("_m"))
-    sq = vectors.vector_sums(series.join(centre, "Measurement"), ["Measurement"], "Values", DAYS_PER_YEAR, center="_m", squares=True)
-    spread = sq.groupBy("Measurement").agg(F.sum("squares").alias("_sq"))
-    return stats.join(spread, "Measurement").select(
+    sums = vectors.vector_sums(series, ["Measurement"], "Values", DAYS_PER_YEAR, squares=True)
+    stats = sums.groupBy("Measurement").agg(*(F.sum(c).alias(c) for c in ("defined", "total", "squares")))
+    return stats.select(
         "Measurement",
-        F.col("n_values").cast("long"),
-        "mean",
-        F.when(F.col("n_values") > 0, F.sqrt(F.col("_sq") / F.col("n_values"))).alias("std"),
+        F.col("defined").cast("long").alias("n_values"),
+        F.try_divide(F.col("total"), F.col("defined")).alias("mean"),
+        F.sqrt(spread(F.col("squares"), F.col("total"), F.col("defined")) / F.col("defined")).alias("std"),
     )
 
 
@@ -217,23 +208,18 @@ SELECT "Measurement", (row_number() OVER (PARTITION BY "Measurement" ORDER BY va
 )
 
 
-# Groups beyond the six codes (for example state x code) are many and sparse per task: their
-# rows are shuffled to a few tasks per group before products are accumulated.
-MANY_GROUP_SALT = 8
-
-
-def _cross(weather: DataFrame, keys: Sequence[str], center: bool) -> DataFrame:
+def _cross(weather: DataFrame, keys: Sequence[str], centred: bool) -> DataFrame:
     keys = list(keys)
     series = core_series(weather, [k for k in keys if k != "Measurement"])
-    salt = MANY_GROUP_SALT if len(keys) > 1 else None
-    if center:
-        return vectors.vector_cross_products(centred(series, keys), keys, "Values", DAYS_PER_YEAR, center="_m", salt=salt)
-    return vectors.vector_cross_products(series, keys, "Values", DAYS_PER_YEAR, salt=salt)
+    if len(keys) > 1:
+        # Groups beyond the six codes are many and sparse in each task.
+        series = vectors.split_groups(series, keys, "Values")
+    return vectors.vector_cross_products(series, keys, "Values", DAYS_PER_YEAR, centred=centred)
 
 
 def outer_product_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per core code and ordered day pair: sum of products and count of records with both days defined (uncentred)."""
-    rows = _cross(tables.weather(spark, sf_dir), ["Measurement"], center=False)
+    rows = _cross(tables.weather(spark, sf_dir), ["Measurement"], centred=False)
     return vectors.rows_to_pairs(rows, ["Measurement"], ["products", "pairs"])
 
 
@@ -253,7 +239,7 @@ FROM grid g LEFT JOIN prods p ON p."Measurement" = g."Measurement" AND p.i = g.i
 
 def covariance_rows(weather: DataFrame, keys: Sequence[str] = ("Measurement",)) -> DataFrame:
     """(keys, i, cov, pairs) with one array per matrix row: centred products / pair count (null when no pair)."""
-    rows = _cross(weather, keys, center=True)
+    rows = _cross(weather, keys, centred=True)
     cov = F.zip_with("products", "pairs", lambda p, c: F.when(c > 0, p / c))
     return rows.select(*keys, "i", cov.alias("cov"), "pairs")
 
@@ -329,21 +315,6 @@ FROM missing_per_row WHERE "Measurement" IN ({_CORE_IN}) GROUP BY 1, 2"""
 )
 
 
-def series_statistics(weather: DataFrame, keys: Sequence[str] = ("Measurement",)) -> dict[str, DataFrame]:
-    """The whole statistics bundle per group as separate DataFrames (all lazy).
-
-    Keys: ``day_means``, ``day_variance``, ``covariance`` (one array per matrix
-    row) and ``pca`` (eigenvalues, loadings and trace).
-    """
-    keys = list(keys)
-    series = core_series(weather, [k for k in keys if k != "Measurement"])
-    means = day_sums(series, keys)
-    cov = covariance_rows(weather, keys)
-    variance = cov.select(*keys, F.col("i").alias("day"), F.get("pairs", F.col("i")).alias("defined"), F.get("cov", F.col("i")).alias("var"))
-    eig = pca.grouped_eigen(cov, keys, DAYS_PER_YEAR, row="cov")
-    return {"day_means": means, "day_variance": variance, "covariance": cov, "pca": eig}
-
-
 def measurement_statistics(spark: SparkSession, sf_dir: str, components: int = 5) -> DataFrame:
     """Per core code, the statistics report in one row.
 

@@ -96,11 +96,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Load a Parquet file or folder with the schema stored in its footer."""
-    return spark.read.parquet(path)
-
-
 def weather(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "weather_series")
 
@@ -125,12 +120,16 @@ def traversal_timings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "traversal_timings")
 
 
+# Splits up to which a scan counts as narrow: at the default split size about 1 GB is shuffled at most.
+NARROW_SPLITS = 8
+
+
 def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits than that.
+    """Round-robin a plain scan of at most ``NARROW_SPLITS`` splits over the cluster's cores.
 
     For jobs that do heavy per-row work (decoding, matrix products), a small
     table read as one or two splits would otherwise run on one or two cores.
-    Large tables already have many splits and pass through unchanged.
+    Larger scans pass through unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, NARROW_SPLITS + 1) else df
