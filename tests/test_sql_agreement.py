@@ -37,6 +37,9 @@ CASES = {
     "tail_quantiles": (series_stats.tail_quantiles, series_stats.TAIL_QUANTILES_SQL),
     "sorted_value_sample": (series_stats.sorted_value_sample, series_stats.SORTED_VALUE_SAMPLE_SQL),
     "missing_count_sample": (series_stats.missing_count_sample, series_stats.MISSING_COUNT_SAMPLE_SQL),
+    "group_aggregate": (weather.group_aggregate, weather.GROUP_AGGREGATE_SQL),
+    "weather_series_sample_rows": (series_stats.weather_series_sample_rows, series_stats.WEATHER_SERIES_SAMPLE_ROWS_SQL),
+    "daily_temperature_range": (delivery.daily_temperature_range, delivery.DAILY_TEMPERATURE_RANGE_SQL),
     "outer_product_sums": (series_stats.outer_product_sums, series_stats.OUTER_PRODUCT_SUMS_SQL),
     "pairwise_covariance": (series_stats.pairwise_covariance, series_stats.PAIRWISE_COVARIANCE_SQL),
     "state_measurement_density": (series_stats.state_measurement_density, series_stats.STATE_MEASUREMENT_DENSITY_SQL),

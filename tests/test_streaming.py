@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from oracle import compare, duckdb_connection
 from vectorframe.operators.quality import VersionedTable
@@ -78,3 +79,43 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     table.commit(add, tag="batch-1")
     table.commit(add, tag="batch-1")
     assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("layout", ["file", "deliveries", "folder"])
+def test_stream_reads_every_layout_and_no_other_table(spark, sf0001, tmp_path, layout):
+    table = pq.read_table(tables.table_path(sf0001, "weather_series"))
+    if layout == "file":
+        pq.write_table(table, str(tmp_path / "weather_series.parquet"))
+    elif layout == "deliveries":
+        _land(sf0001, tmp_path, "weather_series", 3)
+    else:
+        (tmp_path / "weather_series.parquet").mkdir()
+        for k in range(3):
+            pq.write_table(table.slice(k * 120, 120 if k < 2 else None), str(tmp_path / "weather_series.parquet" / f"part-{k}.parquet"))
+    pq.write_table(table, str(tmp_path / "weather_series_old.parquet"))
+    got = jobs.streaming_measurement_counts(spark, str(tmp_path)).toPandas()
+    assert compare(got, weather.measurement_row_counts(spark, sf0001).toPandas()) == []
+
+
+def test_every_stream_goes_on_where_it_stopped(spark, sf0001, tmp_path):
+    """Half of each table lands, the jobs run and stop, the rest lands, and the same calls finish the work."""
+    for name in ("weather_series", "access_latencies"):
+        table = pq.read_table(tables.table_path(sf0001, name))
+        pq.write_table(table.slice(0, table.num_rows // 2), str(tmp_path / f"{name}-000.parquet"))
+    pq.write_table(pq.read_table(tables.table_path(sf0001, "element_codes")), str(tmp_path / "element_codes.parquet"))
+    cases = [
+        (jobs.streaming_measurement_counts, jobs.STREAMING_MEASUREMENT_COUNTS_SQL),
+        (jobs.streaming_missing_histograms, jobs.STREAMING_MISSING_HISTOGRAMS_SQL),
+        (jobs.streaming_position_means, jobs.STREAMING_POSITION_MEANS_SQL),
+        (jobs.streaming_latency_stats, jobs.STREAMING_LATENCY_STATS_SQL),
+        (jobs.streaming_load_volume_by_day, jobs.STREAMING_LOAD_VOLUME_BY_DAY_SQL),
+        (jobs.streaming_latest_series, jobs.STREAMING_LATEST_SERIES_SQL),
+    ]
+    for job, _ in cases:
+        job(spark, str(tmp_path)).count()
+    for name in ("weather_series", "access_latencies"):
+        table = pq.read_table(tables.table_path(sf0001, name))
+        pq.write_table(table.slice(table.num_rows // 2), str(tmp_path / f"{name}-001.parquet"))
+    con = duckdb_connection(sf0001)
+    for job, sql in cases:
+        assert compare(job(spark, str(tmp_path)).toPandas(), con.sql(sql).df(), rel=1e-9) == [], job.__name__

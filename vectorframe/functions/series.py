@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,32 @@ def series_to_arrow_list(values: pa.Array, days: int = DAYS_PER_YEAR) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(offsets), child, mask=pa.array(~ok))
 
 
+def words_to_arrow_list(values: pa.Array, days: int = DAYS_PER_YEAR) -> pa.Array:
+    """The same cells read as little-endian int16 values, as an Arrow list<double>; bad cells are null lists."""
+    ok, raw = _binary_rows(values, 2 * days)
+    offsets = np.concatenate([[0], np.cumsum(np.where(ok, days, 0))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(raw.view("<i2").astype(np.float64).ravel()), mask=pa.array(~ok))
+
+
+UNPACKERS = {"float16": series_to_arrow_list, "int16": words_to_arrow_list}
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Make ``unpack_series(values, element_type)`` and ``count_missing_days(values)`` callable from SQL.
+
+    The element type is 'float16' or 'int16'; both come as array<double>.
+    """
+
+    def unpack(values: pa.Array, kind: pa.Array) -> pa.Array:
+        names = kind.unique().to_pylist() or ["float16"]
+        if len(names) > 1 or names[0] not in UNPACKERS:
+            raise ValueError(f"the element type must be one of {sorted(UNPACKERS)}, not {names}")
+        return UNPACKERS[names[0]](values)
+
+    spark.udf.register("unpack_series", F.arrow_udf(unpack, T.ArrayType(T.DoubleType())))
+    spark.udf.register("count_missing_days", _missing_udf(DAYS_PER_YEAR))
+
+
 def missing_counts_to_arrow(values: pa.Array, days: int = DAYS_PER_YEAR) -> pa.Array:
     """Number of NaN days per packed cell as Arrow int32; null for null or wrongly sized cells."""
     ok, raw = _binary_rows(values, 2 * days)
@@ -112,11 +138,6 @@ def count_missing(col: Column | str, days: int = DAYS_PER_YEAR) -> Column:
     return _missing_udf(days)(_column(col))
 
 
-def count_missing_in_array(col: Column | str) -> Column:
-    """int number of null or NaN elements of an array<double> column (JVM-side)."""
-    return F.size(F.filter(_column(col), lambda x: x.isNull() | F.isnan(x)))
-
-
 def one_hot(index: Column | str, size: int = MISSING_BINS) -> Column:
     """array<int> of length ``size`` that is 1 at ``index`` and 0 elsewhere; null when the index is null."""
     i = _column(index)

@@ -222,8 +222,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
     known = labels.filter("doc_id is not null and toxic in (0, 1)").filter(fold() != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("toxic") == 1, sample_texts / max(1, sizes.get(1, 0))).otherwise(sample_texts / max(1, sizes.get(0, 0)))
+    # About twice sample_texts rows, so they are broadcast and the documents stay where they are.
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").repartition(docs.sparkSession.sparkContext.defaultParallelism)
     sample = texts.mapInArrow(encode, "features binary, counts binary, toxic binary").persist()
     field = fit_field(sample)
     sample.unpersist()

@@ -96,9 +96,3 @@ def explained_variance(eigen: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("component").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ratio = F.when(F.col("trace") != 0, F.col("eigenvalue") / F.col("trace"))
     return eigen.withColumn("ratio", ratio).withColumn("cumulative", F.sum("ratio").over(w))
-
-
-def cumulative_variance(ratios: DataFrame, keys: Sequence[str], order: str = "component", ratio: str = "ratio") -> DataFrame:
-    """Running sum of variance shares per group in component order."""
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ratios.withColumn("cumulative", F.sum(ratio).over(w))

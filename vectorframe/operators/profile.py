@@ -47,9 +47,13 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def group_aggregate(df: DataFrame, keys: Sequence[str], spec: Mapping[str, str]) -> DataFrame:
-    """Apply a column-to-function spec per group, naming outputs ``<function>_<column>``."""
-    return df.groupBy(*keys).agg(*[F.expr(f"{fn}(`{col}`)").alias(f"{fn}_{col}") for col, fn in spec.items()])
+def group_aggregate(df: DataFrame, keys: Sequence[str], spec: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """Apply one or more summary functions to each column of ``spec`` per group.
+
+    Outputs are named ``<function>_<column>`` in lower case, in the order of ``spec``.
+    """
+    wanted = [(fn, column) for column, fns in spec.items() for fn in ([fns] if isinstance(fns, str) else fns)]
+    return df.groupBy(*keys).agg(*(F.call_function(fn, F.col(column)).alias(f"{fn}_{column}".lower()) for fn, column in wanted))
 
 
 def global_aggregate(df: DataFrame, column: str) -> DataFrame:
@@ -58,12 +62,6 @@ def global_aggregate(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.max(x).alias("max"), F.min(x).alias("min"))
 
 
-def distinct_count(df: DataFrame, column: str | Column, name: str) -> DataFrame:
-    """Exact number of distinct non-null values: de-duplicate (merged map-side), then count."""
-    c = F.col(column) if isinstance(column, str) else column
-    return df.select(c.alias("_v")).where(F.col("_v").isNotNull()).distinct().agg(F.count(F.lit(1)).alias(name))
-
-
 def approx_distinct_count(df: DataFrame, column: str, keys: Sequence[str] = (), rsd: float = 0.05, name: str = "approx_distinct") -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values (target relative standard deviation ``rsd``)."""
     agg = F.approx_count_distinct(column, rsd).cast("long").alias(name)
@@ -139,7 +137,3 @@ def density_summary(df: DataFrame, keys: Sequence[str], defined: str, sparse_bel
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"), F.avg(F.col(defined).cast("double")).alias("mean_defined")
     ).withColumn("sparse", F.col("mean_defined") < F.lit(float(sparse_below)))
-
-
-def exact_fraction(q: float) -> Fraction:
-    return Fraction(str(q))

@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -62,23 +61,23 @@ def validate_weather(weather: DataFrame, codes: DataFrame) -> tuple[DataFrame, D
     return valid_rows(tagged), quarantined_rows(tagged)
 
 
-def write_validated(weather: DataFrame, codes: DataFrame, valid_path: str, quarantine_path: str) -> dict[str, int]:
-    """Write valid and quarantined rows as two Parquet tables from one scan; return both counts.
+def write_validated(weather: DataFrame, codes: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write valid and quarantined rows below ``path`` in one pass; return both and the table of their counts.
 
-    The tagged rows are persisted for the two writes and released afterwards.
-    Both outputs are replaced when the job is rerun.
+    Both kinds are partitions of one table, so the delivery is read once and
+    nothing is held in between.  A rerun replaces all three tables.
     """
-    tagged = tag_weather_rows(weather, codes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid_rows(tagged).write.mode("overwrite").parquet(valid_path)
-        quarantined_rows(tagged).write.mode("overwrite").parquet(quarantine_path)
-        spark = weather.sparkSession
-        return {
-            "valid": spark.read.parquet(valid_path).count(),
-            "quarantined": spark.read.parquet(quarantine_path).count(),
-        }
-    finally:
-        tagged.unpersist()
+    spark = weather.sparkSession
+    tagged = tag_weather_rows(weather, codes)
+    measurement = F.when(F.col("reason").isNull(), F.col("_code")).otherwise(F.col("Measurement"))
+    rows = tagged.withColumn("Measurement", measurement).select(*WEATHER_COLUMNS, "reason", F.col("reason").isNull().alias("valid"))
+    seen = Observation()
+    counted = rows.observe(seen, F.count(F.when(F.col("valid"), 1)).alias("valid"), F.count(F.when(~F.col("valid"), 1)).alias("quarantined"))
+    counted.write.mode("overwrite").partitionBy("valid").parquet(f"{path}/rows")
+    counts = spark.createDataFrame([(seen.get["valid"], seen.get["quarantined"])], "valid LONG, quarantined LONG")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/counts")
+    written = spark.read.schema(rows.schema).parquet(f"{path}/rows")
+    return written.where("valid").select(*WEATHER_COLUMNS), written.where("not valid").select(*WEATHER_COLUMNS, "reason"), spark.read.parquet(f"{path}/counts")
 
 
 def exact_dedup(df: DataFrame) -> DataFrame:
@@ -185,6 +184,18 @@ class VersionedTable:
             return version
         return self._append(update(self.read()), "base", tag)
 
+    def read_layers(self) -> DataFrame | None:
+        """Rows of the base and of all deltas after it, for tables that reduce on read."""
+        base, deltas = self.layers()
+        paths = [self.version_path(v) for v in ([] if base is None else [base]) + deltas]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def add_rows(self, frame: DataFrame, reduce, tag: str | None = None, compact_every: int = 16) -> None:
+        """Log ``frame`` as a delta; every ``compact_every`` deltas, ``reduce`` all rows into a new base."""
+        self.append_delta(frame, tag)
+        if len(self.layers()[1]) >= compact_every:
+            self.commit(lambda _: reduce(self.read_layers()))
+
     def append_delta(self, frame: DataFrame, tag: str | None = None) -> int | None:
         """Log ``frame`` as a delta version; skip a logged ``tag``."""
         version, tags = self.state()

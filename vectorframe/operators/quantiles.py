@@ -26,11 +26,6 @@ def _fraction(q: float) -> Fraction:
     return Fraction(str(q))
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """(keys, value, cnt) for non-null values, merged map-side."""
-    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-
-
 def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], count: str = "cnt", names: Sequence[str] | None = None) -> DataFrame:
     """One row per group with one column per probability (``names``, default q_<index>) and ``n``.
 

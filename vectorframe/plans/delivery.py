@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorframe.functions.codes import FIRST_YEAR, LAST_YEAR, normalise_code
-from vectorframe.functions.series import DAYS_PER_YEAR, count_missing
+from vectorframe.functions.series import DAYS_PER_YEAR, count_missing, decode_series
 from vectorframe.operators import quality
 from vectorframe.plans.decode_sql import DAILY_VALUES_CTE
-from vectorframe.session import work_path
+from vectorframe.session import job_path
 from vectorframe.sources import tables
 from vectorframe.sources.files import read_partition, write_partitioned
 
@@ -30,14 +30,16 @@ STATION_ATTRIBUTES = ("name", "state", "latitude", "longitude", "elevation", "di
 PARTITION_STATE = "KA"
 
 
-def validate_weather_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write valid rows (normalised codes) and quarantined rows (with a reason) as two tables; return the valid table."""
-    valid_path = work_path(spark, "weather_valid")
-    counts = quality.write_validated(
-        tables.weather(spark, sf_dir), tables.element_codes(spark, sf_dir), valid_path, work_path(spark, "weather_quarantine")
-    )
-    log.info("validated weather rows: %d valid, %d quarantined", counts["valid"], counts["quarantined"])
-    return spark.read.schema(tables.WEATHER_SCHEMA).parquet(valid_path)
+def validate_weather_rows(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Write valid rows (normalised codes), quarantined rows (with a reason) and the counts of both; return the valid ones.
+
+    The tables lie below ``target``: ``rows`` (partitioned by ``valid``) and ``counts``.
+    """
+    target = target or job_path(spark, "weather_validated", sf_dir)
+    valid, _, counts = quality.write_validated(tables.weather(spark, sf_dir), tables.element_codes(spark, sf_dir), target)
+    found = counts.first()
+    log.warning("weather rows: %d valid, %d quarantined (%s)", found["valid"], found["quarantined"], target)
+    return valid
 
 
 _VALID_SQL = f"""SELECT "Station", upper(trim("Measurement", ' \t\n\r')) AS "Measurement", "Year", "Values", dist_coast, latitude,
@@ -54,11 +56,15 @@ def valid_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     return valid
 
 
-def latest_series_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the valid rows into a table of current rows per (Station, Measurement, Year) and return that table."""
-    target = quality.LatestTable(spark, work_path(spark, "latest_series"))
-    target.merge(valid_weather(spark, sf_dir), tag="initial-load")
-    return target.read()
+def latest_series_upsert(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the valid rows into a table of current rows per (Station, Measurement, Year) and return that table.
+
+    The table lies at ``target`` and outlasts the run: later deliveries update
+    it, and merging the same rows again changes nothing.
+    """
+    table = quality.LatestTable(spark, target or job_path(spark, "latest_series", sf_dir))
+    table.merge(valid_weather(spark, sf_dir))
+    return table.read()
 
 
 _LATEST_SQL = f"""SELECT * EXCLUDE (_rn) FROM (
@@ -73,7 +79,7 @@ LATEST_SERIES_UPSERT_SQL = _LATEST_SQL
 
 def weather_exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one copy of every distinct delivered row as a table and return it."""
-    path = work_path(spark, "weather_dedup")
+    path = job_path(spark, "weather_dedup", sf_dir)
     quality.exact_dedup(tables.weather(spark, sf_dir)).write.mode("overwrite").parquet(path)
     return spark.read.schema(tables.WEATHER_SCHEMA).parquet(path)
 
@@ -188,16 +194,10 @@ FROM (SELECT DISTINCT "Station", {", ".join(STATION_ATTRIBUTES)} FROM weather_se
 
 def stack_core_and_smoothed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of core codes (variant 'raw') stacked with rows of their smoothed twins (variant 's20'), by base code."""
-    w = tables.weather(spark, sf_dir)
-    codes = tables.element_codes(spark, sf_dir)
-
-    def variant(kind: str, tag: str) -> DataFrame:
-        chosen = codes.where(F.col("kind") == kind).select(F.col("code").alias("Measurement"), "base_code")
-        # The catalog is a fixed dimension of about a hundred codes, so broadcasting it is bounded.
-        rows = w.join(F.broadcast(chosen), "Measurement")
-        return rows.select("Station", "base_code", F.lit(tag).alias("variant"), "Year", "Values")
-
-    return variant("core", "raw").unionByName(variant("smoothed", "s20"))
+    codes = tables.element_codes(spark, sf_dir).where(F.col("kind").isin("core", "smoothed"))
+    variant = F.when(F.col("kind") == "core", "raw").otherwise("s20")
+    chosen = codes.select(F.col("code").alias("Measurement"), "base_code", variant.alias("variant"))
+    return tables.weather(spark, sf_dir).join(chosen, "Measurement").select("Station", "base_code", "variant", "Year", "Values")
 
 
 STACK_CORE_AND_SMOOTHED_SQL = """SELECT w."Station", c.base_code, CASE c.kind WHEN 'core' THEN 'raw' ELSE 's20' END AS variant,
@@ -205,11 +205,36 @@ STACK_CORE_AND_SMOOTHED_SQL = """SELECT w."Station", c.base_code, CASE c.kind WH
 FROM weather_series w JOIN element_codes c ON c.code = w."Measurement" WHERE c.kind IN ('core', 'smoothed')"""
 
 
-def state_partitioned_copy(spark: SparkSession, sf_dir: str, state: str = PARTITION_STATE) -> DataFrame:
-    """Write the weather table partitioned by state, then read back only one state's partition."""
-    path = work_path(spark, "weather_by_state")
+def state_partitioned_copy(spark: SparkSession, sf_dir: str, state: str = PARTITION_STATE, target: str | None = None) -> DataFrame:
+    """Write the weather table to ``target`` partitioned by state, then read back only one state's partition."""
+    path = target or job_path(spark, "weather_by_state", sf_dir)
     write_partitioned(tables.weather(spark, sf_dir), path, "state")
     return read_partition(spark, path, tables.WEATHER_SCHEMA, "state", state)
 
 
 STATE_PARTITIONED_COPY_SQL = f"""SELECT * FROM weather_series WHERE state = '{PARTITION_STATE}'"""
+
+
+def daily_temperature_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per station and year with both current TMAX and TMIN: shared days, their mean range, and days on which TMIN is higher."""
+    both = valid_weather(spark, sf_dir).where(F.col("Measurement").isin("TMAX", "TMIN"))
+    current = quality.latest_versions(both)
+    packed = [F.max(F.when(F.col("Measurement") == code, F.col("Values"))).alias(code) for code in ("TMAX", "TMIN")]
+    pairs = current.groupBy("Station", "Year").agg(*packed).where("TMAX IS NOT NULL AND TMIN IS NOT NULL")
+    ranges = F.filter(F.zip_with(decode_series("TMAX"), decode_series("TMIN"), lambda high, low: high - low), lambda r: r.isNotNull())
+    found = pairs.select("Station", "Year", ranges.alias("ranges")).withColumn("days", F.size("ranges"))
+    total = F.aggregate("ranges", F.lit(0.0), lambda acc, r: acc + r)
+    return found.select(
+        "Station", "Year", "days", F.try_divide(total, F.col("days")).alias("mean_range"), F.size(F.filter("ranges", lambda r: r < 0)).alias("conflicts")
+    )
+
+
+DAILY_TEMPERATURE_RANGE_SQL = (
+    f"WITH latest AS ({_LATEST_SQL}),\n"
+    + DAILY_VALUES_CTE.strip().replace("FROM weather_series WHERE", "FROM latest WHERE", 1)
+    + """
+SELECT h."Station", h."Year", count(h.value - l.value)::INTEGER AS days, avg(h.value - l.value)::DOUBLE AS mean_range,
+       (count(*) FILTER (WHERE l.value > h.value))::INTEGER AS conflicts
+FROM daily h JOIN daily l ON l."Station" = h."Station" AND l."Year" = h."Year" AND l.day = h.day
+WHERE h."Measurement" = 'TMAX' AND l."Measurement" = 'TMIN' GROUP BY 1, 2"""
+)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorframe.operators import features, pca, vectors
-from vectorframe.session import work_path
+from vectorframe.session import job_path
 from vectorframe.sources import tables
 
 PIXELS = 784
@@ -48,9 +48,9 @@ def validate_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate_digit_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write usable images (with missing-pixel counts) and quarantined images as two tables; return the usable table."""
     good, bad = validate_images(tables.digit_images(spark, sf_dir))
-    good_path = work_path(spark, "digit_images_usable")
+    good_path = job_path(spark, "digit_images_usable", sf_dir)
     good.write.mode("overwrite").parquet(good_path)
-    bad.write.mode("overwrite").parquet(work_path(spark, "digit_images_quarantine"))
+    bad.write.mode("overwrite").parquet(job_path(spark, "digit_images_quarantine", sf_dir))
     return spark.read.parquet(good_path)
 
 

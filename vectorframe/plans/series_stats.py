@@ -185,6 +185,18 @@ def sorted_value_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def weather_series_sample_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records of the reproducible 1% sample behind the two sample reports."""
+    w = tables.weather(spark, sf_dir)
+    rows = sampled(w.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values")))
+    return rows.select("Station", "Measurement", "Year", "loaded_at", "Values")
+
+
+WEATHER_SERIES_SAMPLE_ROWS_SQL = f"""SELECT "Station", "Measurement", "Year", loaded_at, "Values" FROM weather_series
+WHERE "Measurement" IN ({_CORE_IN}) AND octet_length("Values") = {2 * DAYS_PER_YEAR} AND "Year" IS NOT NULL
+  AND ('0x' || substr(md5('42:' || "Station" || ':' || "Year"::VARCHAR), 1, 8))::UBIGINT < 42949672.96"""
+
+
 def missing_count_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per core code: missing-day counts of the same reproducible 1% record sample."""
     w = tables.weather(spark, sf_dir)

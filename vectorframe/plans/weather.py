@@ -6,14 +6,16 @@ so dirty spellings (lower case, blanks) are codes of their own here.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorframe.functions.codes import normalise_code
-from vectorframe.functions.series import count_missing, decode_series, is_valid_series, one_hot
+from vectorframe.functions.series import count_missing, decode_series, is_valid_series, one_hot, register_sql_functions
 from vectorframe.operators import profile, quantiles, ranking
 from vectorframe.plans.decode_sql import DAILY_VALUES_CTE, MISSING_PER_ROW_CTE
-from vectorframe.session import work_path
+from vectorframe.session import job_path
 from vectorframe.sources import tables
 from vectorframe.sources.files import sql_on_file, sql_on_view
 
@@ -297,7 +299,7 @@ def daily_rows(weather: DataFrame) -> DataFrame:
 
 def daily_values_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one row per day of every valid series as a Parquet table and return that table."""
-    path = work_path(spark, "daily_values")
+    path = job_path(spark, "daily_values", sf_dir)
     w = tables.weather(spark, sf_dir)
     # Every input row becomes 365 output rows, so a narrow scan is spread over all cores first.
     write_daily_values(daily_rows(tables.spread_if_narrow(w)), path)
@@ -313,3 +315,25 @@ SELECT "Station", "Measurement", "Year", loaded_at, day::INTEGER AS day, value F
 def write_daily_values(daily: DataFrame, path: str) -> None:
     """Write daily rows as a Parquet table (replaced on rerun); each task writes the days of its own records."""
     daily.write.mode("overwrite").parquet(path)
+
+
+# What the summary of each element code holds: column to functions.
+CODE_SUMMARY = {"Year": ("min", "max"), "Station": "count", "loaded_at": "max"}
+
+
+def group_aggregate(spark: SparkSession, sf_dir: str, spec: Mapping[str, str | Sequence[str]] = CODE_SUMMARY) -> DataFrame:
+    """Per Measurement as stored, the summaries that ``spec`` asks for (default: year span, rows with a station, last delivery)."""
+    return profile.group_aggregate(tables.weather(spark, sf_dir), ["Measurement"], spec)
+
+
+GROUP_AGGREGATE_SQL = """SELECT "Measurement", min("Year") AS min_year, max("Year") AS max_year,
+       count("Station")::BIGINT AS count_station, max(loaded_at) AS max_loaded_at FROM weather_series GROUP BY 1"""
+
+
+def unpack_series_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every series unpacked as float16 values and as int16 words, with its missing days, by SQL functions."""
+    register_sql_functions(spark)
+    query = """SELECT Station, Measurement, Year, loaded_at, unpack_series(`Values`, 'float16') AS day_values,
+                      CAST(unpack_series(`Values`, 'int16') AS ARRAY<SMALLINT>) AS words, count_missing_days(`Values`) AS n_missing
+               FROM {view}"""
+    return sql_on_view(tables.weather(spark, sf_dir), "weather_series_packed", query)

@@ -8,6 +8,7 @@ master does the library choose a fresh folder itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -59,3 +60,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint folder for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """The path where a job keeps what it makes from the tables in folder ``source``, the same on every run.
+
+    It lies directly below the configured ``spark.checkpoint.dir``, not below the
+    folder that Spark makes there for each application.  A local session without
+    the setting keeps it for the session only.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{(configured or checkpoint_root(spark)).rstrip('/')}/{job}-{digest}"

@@ -19,19 +19,15 @@ def sql_on_view(df: DataFrame, view: str, query: str) -> DataFrame:
     return df.sparkSession.sql(query.format(view=view))
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, files_per_value: int | None = 8) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` as Parquet partitioned by ``column``; a rerun replaces the folder.
 
-    Rows are first shuffled by (column, salt), so each value's rows land in
-    about ``files_per_value`` files instead of one small file per task and
-    value, and a value holding much of the table is still written by several
-    tasks.  Rows with a null ``column`` land in Spark's default partition and
-    read back as null.
+    Rows are brought together by ``column`` so that a small value lands in one
+    file.  The rebalance hint lets Spark split a value that holds much of the
+    table into files of the advisory partition size.  Rows with a null ``column``
+    land in Spark's default partition and read back as null.
     """
-    if files_per_value:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_value)))
-        df = df.repartition(F.col(column), salt)
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:

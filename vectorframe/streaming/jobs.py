@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vectorframe.functions.codes import CORE_CODES
-from vectorframe.functions.series import DAYS_PER_YEAR, count_missing, decode_series, is_valid_series
-from vectorframe.operators import quality
+from vectorframe.functions.series import DAYS_PER_YEAR, count_missing, is_valid_series
+from vectorframe.operators import quality, vectors
 from vectorframe.plans import delivery, series_stats
 from vectorframe.plans.decode_sql import MISSING_PER_ROW_CTE
-from vectorframe.session import work_path
+from vectorframe.session import job_path
 from vectorframe.sources import tables
 
 # A row is late when its Year is at least this far below the largest Year delivered on an earlier day.
@@ -35,11 +35,15 @@ LATE_YEARS = 10
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (files named like the table) with its declared schema."""
-    reader = spark.readStream.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` of ``folder`` with its declared schema.
+
+    The table is ``<name>.parquet``, a file or a folder of parts, and all
+    deliveries beside it named ``<name>-<number>.parquet``.
+    """
+    reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-[0-9]*}}.parquet")
 
 
 @dataclass
@@ -50,8 +54,10 @@ class StreamTarget:
     result: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> StreamTarget:
-        return cls(work_path(spark, f"{name}-checkpoint"), work_path(spark, f"{name}-result"))
+    def of(cls, spark: SparkSession, name: str, folder: str) -> StreamTarget:
+        """The same place on every run over ``folder``, so that a stopped job goes on where it was."""
+        path = job_path(spark, f"stream_{name}", folder)
+        return cls(f"{path}/checkpoint", f"{path}/result")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -103,10 +109,13 @@ def missing_histograms(weather: DataFrame) -> DataFrame:
 
 
 def position_sums(weather: DataFrame) -> DataFrame:
+    """Per core code and day: sum and count of defined values.  Each task adds up its series before anything is shuffled."""
     core = weather.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values"))
-    days = core.select("Measurement", F.posexplode(decode_series("Values")).alias("day", "value"))
-    return days.groupBy("Measurement", F.col("day").cast("int").alias("day")).agg(
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"), F.count("value").alias("defined")
+    partial = vectors.vector_partial_sums(core, ["Measurement"], "Values", DAYS_PER_YEAR)
+    day = F.col("day")
+    days = partial.select("Measurement", "_vec", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_YEAR - 1))).alias("day"))
+    return days.groupBy("Measurement", "day").agg(
+        F.sum(F.get("_vec", day)).alias("total"), F.sum(F.get("_vec", day + DAYS_PER_YEAR)).cast("long").alias("defined")
     )
 
 
@@ -119,21 +128,21 @@ def latency_stats(latencies: DataFrame) -> DataFrame:
 
 def streaming_measurement_counts(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running row count per Measurement as stored, over a stream of weather deliveries."""
-    target = target or StreamTarget.fresh(spark, "measurement_counts")
+    target = target or StreamTarget.of(spark, "measurement_counts", sf_dir)
     write_complete(measurement_counts(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger)), target)
     return read_result(spark, target)
 
 
 def streaming_missing_histograms(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of valid records per Measurement and missing-day count."""
-    target = target or StreamTarget.fresh(spark, "missing_histograms")
+    target = target or StreamTarget.of(spark, "missing_histograms", sf_dir)
     write_complete(missing_histograms(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger)), target)
     return read_result(spark, target)
 
 
 def streaming_position_means(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-day sums, counts and means of the core codes' defined values (the mean annual curve)."""
-    target = target or StreamTarget.fresh(spark, "position_means")
+    target = target or StreamTarget.of(spark, "position_means", sf_dir)
     write_complete(position_sums(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger)), target)
     sums = read_result(spark, target)
     return sums.select("Measurement", "day", "total", "defined", F.try_divide(F.col("total"), F.col("defined")).alias("mean"))
@@ -141,7 +150,7 @@ def streaming_position_means(spark: SparkSession, sf_dir: str, target: StreamTar
 
 def streaming_latency_stats(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count, mean, minimum and maximum of non-null access times per medium and block size."""
-    target = target or StreamTarget.fresh(spark, "latency_stats")
+    target = target or StreamTarget.of(spark, "latency_stats", sf_dir)
     write_complete(latency_stats(table_stream(spark, sf_dir, "access_latencies", max_files_per_trigger)), target)
     return read_result(spark, target)
 
@@ -151,7 +160,7 @@ def streaming_latency_stats(spark: SparkSession, sf_dir: str, target: StreamTarg
 
 def streaming_latest_series(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate each batch of deliveries, quarantine invalid rows and upsert valid ones into the latest-series table."""
-    target = target or StreamTarget.fresh(spark, "latest_series")
+    target = target or StreamTarget.of(spark, "latest_series", sf_dir)
     codes = tables.element_codes(spark, sf_dir)
     latest = quality.LatestTable(spark, f"{target.result}/latest")
     quarantine = f"{target.result}/quarantine"
@@ -180,11 +189,14 @@ def streaming_load_volume_by_day(spark: SparkSession, sf_dir: str, target: Strea
     only, so it is derived from the state after each batch and stays right
     when a day's rows arrive in several batches or out of order.
     """
-    target = target or StreamTarget.fresh(spark, "load_volume")
+    target = target or StreamTarget.of(spark, "load_volume", sf_dir)
     codes = tables.element_codes(spark, sf_dir)
     counts_table = quality.VersionedTable(spark, f"{target.result}/day_year_counts")
     stations_table = quality.VersionedTable(spark, f"{target.result}/day_stations")
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("load_date", "Year").agg(F.sum("rows").alias("rows"), F.sum("valid").alias("valid"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         tagged = quality.tag_weather_rows(batch, codes).withColumn("load_date", utc_date("loaded_at"))
         counts = tagged.groupBy("load_date", "Year").agg(
@@ -192,18 +204,12 @@ def streaming_load_volume_by_day(spark: SparkSession, sf_dir: str, target: Strea
         )
         stations = tagged.select("load_date", "Station").distinct()
 
-        def add_counts(current: DataFrame | None) -> DataFrame:
-            both = counts if current is None else current.unionByName(counts)
-            return both.groupBy("load_date", "Year").agg(F.sum("rows").alias("rows"), F.sum("valid").alias("valid"))
-
-        def add_stations(current: DataFrame | None) -> DataFrame:
-            return stations if current is None else current.unionByName(stations).distinct()
-
-        counts_table.commit(add_counts, tag=f"batch-{batch_id}")
-        stations_table.commit(add_stations, tag=f"batch-{batch_id}")
+        # A batch only adds its own reduced rows; the state is reduced on reading and now and then on disk.
+        counts_table.add_rows(counts, add_up, tag=f"batch-{batch_id}")
+        stations_table.add_rows(stations, DataFrame.distinct, tag=f"batch-{batch_id}")
 
     merge_batches(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger), target, merge)
-    return load_volume_from_state(counts_table.read(), stations_table.read())
+    return load_volume_from_state(add_up(counts_table.read_layers()), stations_table.read_layers().distinct())
 
 
 def utc_date(ts: str) -> Column:
