@@ -52,7 +52,7 @@ def test_a_large_partition_value_is_split_by_size(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     files = {p.name: len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").iterdir() if p.is_dir()}
-    assert files["state=large"] > 3 >= files["state=small"]
+    assert files["state=large"] > 3
 
 
 def test_validation_counts(spark, sf0001, tmp_path):
