@@ -1,0 +1,163 @@
+"""Text models and rules: exact base figures, held-out accuracy, and odd rows."""
+
+from __future__ import annotations
+
+import math
+import random
+import zlib
+from collections import Counter
+from itertools import product
+
+import numpy as np
+import pytest
+
+from conftest import prose
+from vectorframe.llm import decontamination, hidden_markov, kneser_ney, quality_outliers, toxicity
+
+
+def _tokens(text):
+    return (text or "").encode().lower().split()
+
+
+def test_forward_recursion_adds_up_all_paths():
+    random_ = np.random.default_rng(3)
+    start, moves = random_.dirichlet([1, 1]), random_.dirichlet([1, 1], 2)
+    emits = random_.dirichlet(np.ones(4), 2).T
+    model = hidden_markov.Model(np.arange(3, dtype=np.uint64), start, moves, emits)
+    texts = [[0, 3, 1, 1], [2], [1, 0, 2, 3, 3]]
+    got = hidden_markov.log_likelihood(model, np.concatenate(texts), np.array([0, 4, 5, 10]))
+    for text, value in zip(texts, got):
+        total = sum(
+            start[p[0]] * emits[text[0], p[0]] * math.prod(moves[a, b] * emits[w, b] for a, b, w in zip(p, p[1:], text[1:]))
+            for p in product(range(2), repeat=len(text))
+        )
+        assert math.isclose(10**value, total, rel_tol=1e-9)
+
+
+def test_expected_counts_match_all_paths():
+    random_ = np.random.default_rng(4)
+    start, moves, emits = random_.dirichlet([1, 1]), random_.dirichlet([1, 1], 2), random_.dirichlet(np.ones(3), 2).T
+    text = [0, 2, 1, 1]
+    model = hidden_markov.Model(np.arange(2, dtype=np.uint64), start, moves, emits)
+    starts, between, seen = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    chances = {}
+    for p in product(range(2), repeat=4):
+        chances[p] = start[p[0]] * emits[0, p[0]] * math.prod(moves[a, b] * emits[w, b] for a, b, w in zip(p, p[1:], text[1:]))
+    for p, chance in chances.items():
+        chance /= sum(chances.values())
+        starts[p[0]] += chance
+        for a, b in zip(p, p[1:]):
+            between[a, b] += chance
+        for w, s in zip(text, p):
+            seen[w, s] += chance
+    got = hidden_markov.expected_counts(model, np.array(text, np.int32), np.array([0, 4]))
+    assert np.allclose(got, np.concatenate([starts, between.ravel(), seen.ravel()]))
+
+
+def test_scores_of_odd_rows(odd_docs, no_docs):
+    rows, docs = hidden_markov.score_texts(odd_docs).collect(), odd_docs.collect()
+    held = {r.doc_id: r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 7 == 2 for r in docs}
+    counts = Counter(t for r in docs if not held[r.doc_id] for t in [*_tokens(r.text), None])
+    total, kinds = sum(counts.values()), len(counts)
+    expected = sorted(
+        (str(r.doc_id), len(_tokens(r.text)) + 1, sum(counts[t] > 0 for t in [*_tokens(r.text), None]),
+         round(sum(math.log10((counts[t] + 1) / (total + kinds + 1)) for t in [*_tokens(r.text), None]), 4))
+        for r in docs
+    )
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 4)) for r in rows) == expected
+    assert {r.train_tokens for r in rows} == {total} and all(r.score < 0 for r in rows)
+    assert hidden_markov.score_texts(no_docs).count() == 0
+
+
+def test_chain_recursion_matches_a_loop():
+    random_ = np.random.default_rng(5)
+    a, b, c, d = random_.uniform(0.1, 2, (4, 3000))
+    a[[0, 700, 701]] = c[[0, 700, 701]] = 0
+    x, expected = 1.0, []
+    for t in range(len(a)):
+        x = (a[t] * x + b[t]) / (c[t] * x + d[t])
+        expected.append(x)
+    assert np.allclose(toxicity.recur(a, b, c, d), expected)
+
+
+def test_toxic_words_are_found_in_unseen_texts(spark, odd_docs, no_docs):
+    # "vile..." words are made up for the test and mark the toxic texts.
+    pick, rows, labels = random.Random(1), [], []
+    for k in range(300):
+        words, toxic = prose(k, 90).split(" "), int(k % 4 == 0)
+        for _ in range(3 * toxic):
+            words.insert(pick.randrange(len(words)), "vile" + pick.choice(["ton", "rag", "mup", "sek", "lor"]))
+        rows.append((k, " ".join(words)))
+        labels.append((k, toxic))
+    docs, marked = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    found = toxicity.toxic_documents(docs, marked).collect()
+    unseen = [(r.predicted, dict(labels)[r.doc_id]) for r in found if r.held_out]
+    assert len(unseen) > 30 and np.mean([p == t for p, t in unseen]) > 0.95
+    spans = {dict(rows)[r.doc_id][a:b].split()[0][:4] for r in found if r.predicted for a, b in zip(r.starts, r.ends)}
+    assert "vile" in spans
+    assert {r.doc_id for r in toxicity.without_toxic(docs, marked).collect()} == {r.doc_id for r in found if not r.predicted}
+    odd = toxicity.toxic_documents(odd_docs, marked.limit(0)).collect()
+    assert len(odd) == odd_docs.count() and all(0 <= r.score < 0.5 for r in odd)
+    assert toxicity.toxic_documents(no_docs, marked).count() == 0
+
+
+def test_perplexity_tells_foreign_words(spark, odd_docs, no_docs):
+    rows = [(k, prose(k, 100), "en") for k in range(200)] + [(1000 + k, prose(-1 - k, 100), "en") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1) for k in range(150)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in kneser_ney.judge_perplexity(docs, labels).collect()}
+    assert not any(kept[1000 + k] for k in range(20)) and np.mean([kept[k] for k in range(200)]) > 0.95
+    odd = kneser_ney.judge_perplexity(odd_docs, labels).collect()
+    assert len(odd) == odd_docs.count() and not any(r.kept for r in odd if r.n_words == 0)
+    assert kneser_ney.judge_perplexity(no_docs, labels).count() == 0
+    assert all(r.kept for r in kneser_ney.judge_perplexity(docs, labels.limit(0)).collect())
+
+
+def test_probabilities_add_up_to_one(spark):
+    words = "a b a c a b b c".split()
+    model = kneser_ney.train(spark.createDataFrame([(" ".join(words),), ("b c a",)], "text string"))
+    hashes = kneser_ney.find_words(kneser_ney.pa.array(["a b c unknown"])).hashes()
+    every = np.append(hashes, kneser_ney.END)
+    for two, one in ((hashes[0], hashes[1]), (hashes[1], hashes[0]), (hashes[3], hashes[3]), (kneser_ney.BEGIN, kneser_ney.BEGIN)):
+        p = np.exp(kneser_ney.log_probabilities(model, np.repeat(two, 5), np.repeat(one, 5), every))
+        assert math.isclose(p.sum(), 1, rel_tol=1e-5)
+
+
+def test_outliers_are_rejected_and_plain_texts_kept(spark, odd_docs, no_docs):
+    rows = [(k, prose(k, 100), "en", "a") for k in range(200)]
+    rows += [(900 + k, " ".join(w + "###" for w in prose(k, 100).split()), "en", "a") for k in range(5)] + [(990, "same words here " * 30, "en", "a")]
+    found = {r.doc_id: r for r in quality_outliers.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(found[k].kept for k in range(200)) and not any(found[900 + k].kept for k in range(5))
+    assert found[990].base_failed and found[990].n_repeat_words == 90
+    odd = quality_outliers.judge_quality(odd_docs).collect()
+    assert len(odd) == odd_docs.count() and all(r.base_failed and not r.kept for r in odd if r.n_words < 50)
+    assert quality_outliers.judge_quality(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("edits", [0, 5])
+def test_benchmark_passages_are_found_with_a_few_edits(spark, edits):
+    passage, pick = prose(50, 40), random.Random(2)
+    letters = list(passage)
+    for _ in range(edits):
+        letters[pick.randrange(len(letters))] = "#"
+    planted = prose(1, 50) + " " + "".join(letters).upper() + "\n" + prose(2, 50)
+    docs = spark.createDataFrame([(1, planted), (2, prose(3, 300)), (3, None), (4, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage), (8, prose(60, 40)), (9, None), (10, "short")], "item_id long, text string")
+    (row,) = decontamination.benchmark_passages(docs, items).collect()
+    assert (row.doc_id, row.item_id) == (1, 7) and row.edits <= edits
+    assert abs(row.start - 1 - len(prose(1, 50))) <= edits and abs(row.end - row.start - len(passage)) <= edits
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {2, 3, 4}
+    assert decontamination.benchmark_passages(docs, items.limit(0)).count() == decontamination.benchmark_passages(docs.limit(0), items).count() == 0
+
+
+def test_alignment_matches_a_full_table():
+    random_ = np.random.default_rng(1)
+    for _ in range(100):
+        item, text = (random_.integers(97, 100, n).astype(np.uint8) for n in (random_.integers(8, 30), random_.integers(0, 60)))
+        cost = [0] * (len(text) + 1)
+        for i, x in enumerate(item, 1):
+            row = [i]
+            for j, y in enumerate(text, 1):
+                row.append(min(cost[j - 1] + (x != y), cost[j] + 1, row[-1] + 1))
+            cost = row
+        assert decontamination.align(item, text, -len(item), len(text), 99)[0] == min(cost)

@@ -139,6 +139,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Keeps the columns of docs and adds `mix_pass`, `mix_slot` (its first slot in
     the pass: sort by it to read the mix in order) and `mix_words` (words taken).
     """
-    taken = mix_sources(docs).filter("words > 0").groupBy("row", "pass").agg(F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words"))
-    keyed = docs.drop("mix_pass", "mix_slot", "mix_words").withColumn("_row", F.monotonically_increasing_id())
-    return keyed.join(taken, keyed["_row"] == taken["row"]).withColumnRenamed("pass", "mix_pass").drop("_row", "row")
+    taken = mix_sources(docs).filter("words > 0").groupBy(F.col("row").alias("mix_row"), F.col("pass").alias("mix_pass"))
+    taken = taken.agg(F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words"))
+    keyed = docs.drop("mix_pass", "mix_slot", "mix_words").withColumn("mix_row", F.monotonically_increasing_id())
+    return keyed.join(taken, "mix_row").drop("mix_row")

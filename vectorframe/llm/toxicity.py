@@ -138,6 +138,8 @@ def fit_field(sample: DataFrame) -> Field:
     clean, toxic = counts[:size] / max(1, counts[-2]), counts[size : 2 * size] / max(1, counts[-1])
     marks = np.where((toxic > LIFT * clean) & (counts[size : 2 * size] > 1), toxic, 0).astype(np.float32)
     field = Field(np.full(size, -0.5), np.array([[0.0, -2.0], [0.0, 0.0]]), -2.0)
+    if not counts[-2:].all():
+        return field
     squares = np.full(size + 5, 1e-8)
     for _ in range(STEPS):
         shared = sample.sparkSession.sparkContext.broadcast((marks, field.weights.astype(np.float32), field.pairs, field.start))
