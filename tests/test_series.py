@@ -96,16 +96,31 @@ def test_many_partials_merge_in_two_rounds(spark):
         assert got[g] == ([float(sum(ids)), float(len(ids))], [len(ids), len(ids)])
 
 
-def test_statistics_report_agrees_with_its_parts(spark, sf001):
-    rep = series_stats.measurement_statistics(spark, sf001).toPandas().set_index("Measurement")
-    mom = series_stats.value_moments(spark, sf001).toPandas().set_index("Measurement")
-    tails = series_stats.tail_quantiles(spark, sf001).toPandas().set_index("Measurement")
-    var = series_stats.position_variance(spark, sf001).toPandas()
-    for code, r in rep.iterrows():
-        assert r["n_values"] == mom.loc[code, "n_values"]
-        assert np.isclose(r["mean"], mom.loc[code, "mean"], rtol=1e-9)
-        assert np.isclose(r["std"], mom.loc[code, "std"], rtol=1e-9)
-        assert all(r[c] == tails.loc[code, c] for c in series_stats.TAIL_LEVELS)
-        expected = var[var.Measurement == code].sort_values("day")["var"].to_numpy()
-        assert np.allclose(np.array(r["variance_curve"], dtype=float), expected, rtol=1e-9, equal_nan=True)
-        assert len(r["top_eigenvalues"]) == 5 and 0 <= r["sampled_records"] <= r["records"]
+def test_statistics_report_matches_numpy(spark, sf001):
+    report = series_stats.measurement_statistics(spark, sf001).toPandas()
+    sample = series_stats.weather_series_sample_rows(spark, sf001).toPandas()
+    rows = pq.read_table(tables.table_path(sf001, "weather_series"), columns=["Measurement", "Values"]).to_pandas()
+    rows = rows[rows["Values"].map(lambda v: v is not None and len(v) == 730)]
+    unpack = lambda cells: np.stack([np.frombuffer(c, "<f2").astype(float) for c in cells])
+    for code, part in report.groupby("Measurement"):
+        x = unpack(rows.loc[rows["Measurement"] == code, "Values"])
+        known, values = ~np.isnan(x), np.sort(x[~np.isnan(x)])
+        got = {name: g.sort_values(["i", "j"])["value"].to_numpy() for name, g in part.groupby("statistic")}
+        plain, count = np.where(known, x, 0), known.sum(0)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = plain.sum(0) / count
+            pairs = known.T.astype(float) @ known
+            away = np.where(known, x - mean, 0)
+            cov = away.T @ away / pairs
+        same = lambda name, expected: np.allclose(got[name], np.ravel(expected), rtol=1e-8, atol=1e-7, equal_nan=True)
+        assert same("day_total", plain.sum(0)) and same("day_count", count) and same("day_mean", mean) and same("day_variance", np.diag(cov))
+        assert same("product_sum", plain.T @ plain) and same("pair_count", pairs) and same("covariance", cov)
+        assert same("mean", values.mean()) and same("std", values.std())
+        for name, level in (("low1000", 1), ("low100", 10), ("high100", 990), ("high1000", 999)):
+            assert got[name][0] == values[-(-len(values) * level // 1000) - 1]
+        cov, vectors_ = np.nan_to_num(cov), got["eigenvector"].reshape(365, 365)
+        assert np.allclose(cov @ vectors_.T, vectors_.T * got["eigenvalue"], atol=1e-6 * max(1, got["eigenvalue"][0]))
+        picked = unpack(sample.loc[sample["Measurement"] == code, "Values"]) if (sample["Measurement"] == code).any() else np.zeros((0, 365))
+        assert np.array_equal(got.get("value_sample", []), np.sort(picked[~np.isnan(picked)]))
+        assert np.array_equal(got.get("missing_sample", []), np.sort(np.isnan(picked).sum(1)))
+    assert report["statistic"].nunique() == 17

@@ -303,7 +303,8 @@ def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim:
     """Per key and day i: arrays ``products`` (sum of x_i * x_j over rows where both are defined) and ``pairs``.
 
     With ``centred``, each x_i is reduced by its mean over the key's rows in
-    which it is defined.  Each task multiplies whole batches with BLAS and
+    which it is defined, and the plain products (``raw``) and each day's sum
+    (``total``) come along.  Each task multiplies whole batches with BLAS and
     emits, per key, the triangles of the symmetric sums (and one full matrix if
     centred) packed in rows of 2 d values; the partials are merged per
     (key, chunk) after the shuffle and each group's merged chunks are unpacked
@@ -387,6 +388,7 @@ def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim:
     rows_schema = T.StructType(
         _key_fields(source, keys)
         + [T.StructField("i", T.IntegerType()), T.StructField("products", T.ArrayType(T.DoubleType())), T.StructField("_pairs", T.ArrayType(T.DoubleType()))]
+        + ([T.StructField("raw", T.ArrayType(T.DoubleType())), T.StructField("total", T.DoubleType())] if centred else [])
     )
 
     def unpack(key: tuple, table: pa.Table) -> pa.Table:
@@ -401,6 +403,7 @@ def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim:
             full.append(m)
         if centred:
             products, pairs = full
+            more = [products.copy(), np.diag(flat[2 * tri : 2 * tri + dim * dim].reshape(dim, dim))]
             totals = flat[2 * tri : 2 * tri + dim * dim].reshape(dim, dim)
             # totals[i, j] adds up x_i over the rows in which j is defined.
             mean = np.divide(np.diag(totals), np.diag(pairs), out=np.zeros(dim), where=np.diag(pairs) > 0)
@@ -411,10 +414,14 @@ def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim:
         offsets = pa.array(np.arange(0, dim * dim + 1, dim, dtype=np.int32))
         columns["products"] = pa.ListArray.from_arrays(offsets, pa.array(full[0].ravel()))
         columns["_pairs"] = pa.ListArray.from_arrays(offsets, pa.array(full[1].ravel()))
+        if centred:
+            columns["raw"] = pa.ListArray.from_arrays(offsets, pa.array(more[0].ravel()))
+            columns["total"] = pa.array(more[1])
         return pa.table(columns)
 
     rows = merged.groupBy(*keys).applyInArrow(unpack, rows_schema)
-    return rows.select(*keys, "i", "products", F.transform("_pairs", lambda c: F.round(c).cast("long")).alias("pairs"))
+    pairs = F.transform("_pairs", lambda c: F.round(c).cast("long")).alias("pairs")
+    return rows.select(*keys, "i", "products", pairs, *(["raw", "total"] if centred else []))
 
 
 def rows_to_pairs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

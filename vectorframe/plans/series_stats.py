@@ -15,6 +15,7 @@ decomposed on an executor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -327,63 +328,61 @@ FROM missing_per_row WHERE "Measurement" IN ({_CORE_IN}) GROUP BY 1, 2"""
 )
 
 
-def measurement_statistics(spark: SparkSession, sf_dir: str, components: int = 5) -> DataFrame:
-    """Per core code, the statistics report in one row.
+def measurement_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The full statistics report per core code, as rows (Measurement, statistic, i, j, value).
 
-    Records and sample sizes, moments and tail quantiles of the daily values,
-    the mean and variance curves (365 each), the leading eigenvalues of the
-    day covariance and the share of variance they explain.
+    * ``value_sample`` (i = rank) and ``missing_sample`` (i = position): values and missing-day
+      counts of the reproducible 1% record sample, each in ascending order;
+    * ``mean``, ``std``, ``low1000``, ``low100``, ``high100``, ``high1000``: of all defined values;
+    * ``day_total``, ``day_count``, ``day_mean``, ``day_variance``: per day i;
+    * ``product_sum``, ``pair_count``, ``covariance``: per pair of days i and j;
+    * ``eigenvalue`` of component i, and ``eigenvector`` entry j of component i (both from 1 and 0).
 
-    Three decoding passes cover everything: per-day sums, centred day-pair
-    products (whose diagonal also gives each day's variance) and per-value
-    counts (exact tails).  The standard deviation of all values follows from
-    the same sums: sum (x - g)^2 = sum over days of S_dd + n_d (m_d - g)^2,
-    with g the overall mean, m_d and n_d a day's mean and count and S_dd the
-    centred sum of squares of day d.
+    Every number is a row of its own, so no cell grows with the sample or the
+    matrices.  One pass multiplies the series, one counts their values, and two
+    read the sample.
     """
-    w = tables.weather(spark, sf_dir)
+    w, key = tables.weather(spark, sf_dir), ["Measurement"]
     series = core_series(w)
-    records = series.groupBy("Measurement").agg(F.count(F.lit(1)).alias("records"))
-    sample = sampled(w.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values"))).groupBy("Measurement").agg(
-        F.count(F.lit(1)).alias("sampled_records")
-    )
-    days = vectors.vector_sums_wide(series, ["Measurement"], "Values", DAYS_PER_YEAR)
-    day_means = F.zip_with("total", "defined", lambda t, c: F.when(c > 0, t / c))
-    curves = days.select(
-        "Measurement",
-        day_means.alias("mean_curve"),
-        F.aggregate("defined", F.lit(0).cast("long"), lambda acc, c: acc + c).alias("n_values"),
-        F.aggregate("total", F.lit(0.0), lambda acc, t: acc + t).alias("_total"),
-        "defined",
-    )
-    cov = covariance_rows(w)
-    diag = cov.select("Measurement", "i", F.get("cov", F.col("i")).alias("_var"), F.get("pairs", F.col("i")).alias("_n"))
-    var_curves = diag.groupBy("Measurement").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "_var"))), lambda e: e["_var"]).alias("variance_curve")
-    )
-    eig = pca.grouped_eigen(cov, ["Measurement"], DAYS_PER_YEAR, row="cov", with_loadings=False)
-    top = eig.where(F.col("component") <= components).groupBy("Measurement").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("component", "eigenvalue"))), lambda e: e["eigenvalue"]).alias("top_eigenvalues"),
-        F.when(F.first("trace") != 0, F.sum("eigenvalue") / F.first("trace")).alias("explained_top"),
-    )
-    counts = vectors.element_value_counts(series, ["Measurement"], "Values", DAYS_PER_YEAR)
-    tails = quantiles.quantiles_from_counts(counts, ["Measurement"], "value", list(TAIL_LEVELS.values()), names=list(TAIL_LEVELS))
-    report = (
-        records.join(sample, "Measurement", "left")
-        .join(curves, "Measurement", "left")
-        .join(var_curves, "Measurement", "left")
-        .join(top, "Measurement", "left")
-        .join(tails.drop("n"), "Measurement", "left")
-    )
-    mean = F.try_divide(F.col("_total"), F.col("n_values"))
-    # Centred sum of squares of all values from per-day variances, counts and means.
-    spread = F.aggregate(
-        F.arrays_zip(F.col("variance_curve").alias("v"), F.col("defined").alias("n"), F.col("mean_curve").alias("m")),
-        F.lit(0.0),
-        lambda acc, e: acc + F.when(e["n"] > 0, e["v"] * e["n"] + e["n"] * (e["m"] - mean) * (e["m"] - mean)).otherwise(F.lit(0.0)),
+
+    def entry(name: str, value: Column, i: Column | None = None, j: Column | None = None) -> Column:
+        place = [(F.lit(None) if k is None else k).cast("int").alias(n) for n, k in (("i", i), ("j", j))]
+        return F.struct(F.lit(name).alias("statistic"), *place, value.cast("double").alias("value"))
+
+    def report(df: DataFrame, entries: Column) -> DataFrame:
+        return df.select("Measurement", F.explode(entries).alias("_e")).select("Measurement", "_e.*")
+
+    cross = vectors.vector_cross_products(series, key, "Values", DAYS_PER_YEAR, centred=True)
+    rows = cross.withColumn("cov", F.zip_with("products", "pairs", lambda p, c: F.when(c > 0, p / c)))
+    i, count = F.col("i"), F.get("pairs", F.col("i"))
+
+    def matrix_row(name: str, column: str) -> Column:
+        return F.transform(column, lambda value, j: entry(name, value, i, j))
+
+    days = F.array(
+        entry("day_total", F.col("total"), i), entry("day_count", count, i),
+        entry("day_mean", F.try_divide(F.col("total"), count), i), entry("day_variance", F.get("cov", i), i),
     )
-    return report.select(
-        "Measurement", "records", F.coalesce(F.col("sampled_records"), F.lit(0)).alias("sampled_records"),
-        "n_values", mean.alias("mean"), F.when(F.col("n_values") > 0, F.sqrt(spread / F.col("n_values"))).alias("std"),
-        *TAIL_LEVELS, "mean_curve", "variance_curve", "top_eigenvalues", "explained_top",
+    by_day = report(rows, F.concat(days, matrix_row("product_sum", "raw"), matrix_row("pair_count", "pairs"), matrix_row("covariance", "cov")))
+    eigen = pca.grouped_eigen(rows, key, DAYS_PER_YEAR, row="cov")
+    component = F.col("component")
+    by_component = report(
+        eigen,
+        F.concat(F.array(entry("eigenvalue", F.col("eigenvalue"), component)), F.transform("loadings", lambda v, j: entry("eigenvector", v, component, j))),
     )
+
+    counts = vectors.element_value_counts(series, key, "Values", DAYS_PER_YEAR)
+    x, n = F.col("value"), F.col("cnt")
+    sums = counts.groupBy("Measurement").agg(F.sum(n).alias("n"), F.sum(x * n).alias("total"), F.sum(x * x * n).alias("squares"))
+    std = F.sqrt(spread(F.col("squares"), F.col("total"), F.col("n")) / F.col("n"))
+    moments = report(sums, F.array(entry("mean", F.col("total") / F.col("n")), entry("std", std)))
+    tails = quantiles.quantiles_from_counts(counts, key, "value", list(TAIL_LEVELS.values()), names=list(TAIL_LEVELS)).where(F.col("n") > 0)
+    tails = report(tails, F.array(*(entry(name, F.col(name)) for name in TAIL_LEVELS)))
+
+    values = report(sorted_value_sample(spark, sf_dir), F.array(entry("value_sample", F.col("value"), F.col("rank"))))
+    # The missing counts of a sample take at most 366 values, so their positions come from running counts too.
+    missing = missing_count_sample(spark, sf_dir).groupBy("Measurement", "n_missing").agg(F.count(F.lit(1)).alias("cnt"))
+    before = F.sum("cnt").over(Window.partitionBy("Measurement").orderBy("n_missing")) - F.col("cnt")
+    missing = missing.withColumn("_before", before)
+    places = F.transform(F.expr("sequence(_before + 1, _before + cnt)"), lambda k: entry("missing_sample", F.col("n_missing"), k))
+    return reduce(DataFrame.unionByName, [by_day, by_component, moments, tails, values, report(missing, places)])
