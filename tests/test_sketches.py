@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from vectorframe.operators import quantiles, ranking
 from vectorframe.plans import series_stats, timings, weather
 from vectorframe.sources import tables
 
@@ -56,3 +58,24 @@ def test_value_deciles_within_rank_error(spark, sf001):
     got = series_stats.approx_value_quantiles(spark, sf001).toPandas()
     for r in got.itertuples():
         assert _ranks_ok(values[values.Measurement == r.Measurement]["value"].to_numpy(), r.value, r.q, 0.01)
+
+
+def test_exact_quantiles_of_groups_larger_than_the_sketch(spark):
+    # Made-up values over many tasks; the groups have far more rows than the sketch tells apart.
+    df = spark.range(0, 60_000, 1, 24).selectExpr("if(id % 3 = 0, 'a', 'b') AS g", "cast(pow(hash(id) % 5000, 2) AS double) AS v")
+    values = df.toPandas()
+    probs = [0.001, 0.25, 0.5, 0.999]
+    got = {(r.g, r.q): r.value for r in quantiles.exact_quantiles(df, ["g"], "v", probs, accuracy=500).collect()}
+    for g, part in values.groupby("g"):
+        ordered = np.sort(part["v"].to_numpy())
+        for q in probs:
+            assert got[g, q] == ordered[int(np.ceil(round(q * len(ordered), 6))) - 1]
+    whole = np.sort(values["v"].to_numpy())
+    (row,) = quantiles.exact_quantiles(df.limit(60_000), [], "v", [0.5], accuracy=500, nearest=True).collect()
+    assert row.value == whole[30_000 - 1]
+
+
+def test_first_rows_of_a_group_over_many_tasks(spark):
+    df = spark.range(0, 30_000, 1, 80).selectExpr("id", "id % 2 AS g")
+    got = ranking.largest_per_group(df, ["g"], [F.col("id").desc()], 3).orderBy("g", "rank").collect()
+    assert [(r.g, r.rank, r.id) for r in got] == [(0, 1, 29998), (0, 2, 29996), (0, 3, 29994), (1, 1, 29999), (1, 2, 29997), (1, 3, 29995)]

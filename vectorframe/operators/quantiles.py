@@ -65,7 +65,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     keys = list(keys)
     if not keys:
         df = df.withColumn("_all", F.lit(0))
-        return exact_quantiles(df, ["_all"], value, probs, accuracy).drop("_all")
+        return exact_quantiles(df, ["_all"], value, probs, accuracy, nearest).drop("_all")
     eps = 1.0 / accuracy
     lo_p = [max(q - 2 * eps, 0.0) for q in probs]
     hi_p = [min(q + 2 * eps, 1.0) for q in probs]
@@ -87,14 +87,19 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         else:
             target = F.expr(f"(n * {f.numerator} + {f.denominator - 1}) div {f.denominator}")
         parts.append(F.struct(F.lit(float(q)).alias("q"), lo.cast("double").alias("lo"), hi.cast("double").alias("hi"), target.alias("t")))
-    bands = bands.select(*keys, "n", F.explode(F.array(*parts)).alias("_b")).select(*keys, "n", "_b.*")
+    # A group's bands travel in one array, so each row is joined once and only rows inside a band are multiplied.
+    bands = bands.select(*keys, "n", F.array(*parts).alias("_bands"))
     joined = data.join(bands, keys)
-    below = joined.groupBy(*keys, "q").agg(F.sum(F.when(F.col("_v") < F.col("lo"), 1).otherwise(0)).alias("_below"))
-    band_rows = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))).select(*keys, "q", "n", "t", "_v")
-    w = Window.partitionBy(*keys, "q").orderBy("_v")
-    ranked = band_rows.withColumn("_r", F.row_number().over(w))
-    picked = ranked.join(below, keys + ["q"]).where(F.col("_r") == F.col("t") - F.col("_below"))
-    return picked.select(*keys, "q", F.col("_v").alias("value"), "n")
+    lower = [F.sum(F.when(F.col("_v") < F.col("_bands")[k]["lo"], 1).otherwise(0)) for k in range(len(probs))]
+    below = joined.groupBy(*keys).agg(F.array(*lower).alias("_below"))
+    inside = F.filter("_bands", lambda b: (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"]))
+    band_rows = joined.select(*keys, "_v", F.explode(inside).alias("_b")).select(*keys, "_v", F.col("_b.q").alias("q"))
+    ranked = band_rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "q").orderBy("_v")))
+    ranks = bands.join(below, keys).select(*keys, "n", F.explode(F.arrays_zip("_bands", "_below")).alias("_z"))
+    ranks = ranks.select(*keys, "n", F.col("_z._bands.q").alias("q"), (F.col("_z._bands.t") - F.col("_z._below")).alias("_r"))
+    found = ranks.join(ranked, keys + ["q", "_r"], "left")
+    checked = F.when(F.col("_v").isNull(), F.raise_error(F.lit("a quantile's rank lies outside its band"))).otherwise(F.col("_v"))
+    return found.select(*keys, "q", checked.alias("value"), "n")
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], rank_error: float) -> DataFrame:

@@ -45,11 +45,19 @@ def keep_top_categories(df: DataFrame, key: str, k: int) -> DataFrame:
     return df.join(F.broadcast(top), on=key, how="left_semi")
 
 
+# Parts in which the first rows of a group are found before the parts' winners meet.
+GROUP_PARTS = 64
+
+
 def largest_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, with a 1-based rank.
 
-    The rank filter lets Spark plan a ``WindowGroupLimit`` that keeps only k
-    rows per group in each task before the shuffle.
+    The rank filters let Spark keep only k rows per group in each task before a
+    shuffle.  Tasks are first brought together in ``GROUP_PARTS`` parts, so the
+    final sort of a group takes that many times k rows at most, however many
+    tasks there are.
     """
-    w = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= k)
+    parted = df.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(GROUP_PARTS)))
+    first = parted.withColumn(rank, F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(*order))).where(F.col(rank) <= k)
+    last = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("int")
+    return first.drop("_part", rank).withColumn(rank, last).where(F.col(rank) <= k)
