@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from vectorframe.llm.words import IS_SPACE, chunks, column_bytes
 
-Q = 8
+#: Characters in a run.  Shorter runs allow more edits but occur by chance too often.
+Q = 16
 #: Edits allowed per character of a passage.
-EDITS = 0.06
+EDITS = 0.04
 #: Bytes of passages in one index; it takes about 25 times as much memory.
 SLICE_BYTES = 4 << 20
 #: A stretch this long holds at least its share of the shared runs that the lemma asks for.
@@ -38,10 +39,12 @@ MATCH = "doc_id long, item_id long, start int, end int, edits int"
 
 
 def runs(data: np.ndarray) -> np.ndarray:
-    """Every Q bytes in a row, as one number each."""
+    """A key for every Q bytes in a row, made from their two halves."""
     if len(data) < Q:
         return np.zeros(0, np.uint64)
-    return np.ndarray(len(data) - Q + 1, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
+    half = np.ndarray(len(data) - Q // 2 + 1, "<u8", np.ascontiguousarray(data), strides=(1,))
+    keys = half[: -Q // 2] * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (keys ^ (keys >> np.uint64(29))) + half[Q // 2 :]
 
 
 def slot(keys: np.ndarray) -> np.ndarray:
@@ -92,13 +95,16 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) ->
     padded = np.concatenate([np.zeros(max(0, -low), np.uint8), text, np.zeros(width + len(item) + max(0, high), np.uint8)])
     shift = max(0, -low)
     scale = np.int64(1) << 32
-    best = cost * scale + start
+    # Edits and start travel in one number, so that the cheapest alignment brings its start along.
+    best, ramp, skipped = cost * scale + start, steps * scale, np.full(width, np.int64(1) << 61)
+    first, last = low + shift, len(text) + shift
     for i, letter in enumerate(item):
-        at = low + i + steps
-        wrong = (padded[at + shift] != letter) | (at < 0) | (at >= len(text))
-        skipped = np.append(best[1:], np.int64(1 << 60)) + scale
-        best = np.minimum(best + wrong * scale, skipped)
-        best = np.minimum.accumulate(best - steps * scale) + steps * scale
+        wrong = padded[first + i : first + i + width] != letter
+        wrong[max(0, last - first - i) :] = True
+        wrong[: max(0, -low - i)] = True
+        skipped[:-1] = best[1:] + scale
+        best = np.minimum(best + wrong * scale, skipped) - ramp
+        best = np.minimum.accumulate(best) + ramp
         if best.min() >> 32 > most:
             return None
     k = int(np.argmin(best))
@@ -131,14 +137,13 @@ def find_passages(batch: pa.RecordBatch, index: Index, table: np.ndarray) -> lis
     # Each diagonal counts for its band and the one before, so every k + 1 neighbouring diagonals share a band.
     both = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
     groups, counts = np.unique(both, axis=1, return_counts=True) if both.size else (both, np.zeros(0, int))
-    for t, i, b in groups.T[counts >= index.least[groups[1]]]:
+    for t, i, b in groups.T[counts >= index.least[groups[1]]].tolist():
+        if (t, i, b - 1) in found:
+            continue  # the bands overlap, and this one shows the same place again
         wide = int(index.edits[i]) + 1
-        own = data[bounds[t] : bounds[t + 1]]
-        if match := align(index.items[i], own, b * wide - wide, (b + 2) * wide + wide, wide - 1):
+        if match := align(index.items[i], data[bounds[t] : bounds[t + 1]], b * wide, (b + 2) * wide - 1, wide - 1):
             edits, start, end = match
-            key = (t, i, end // len(index.items[i]))
-            if key not in found or edits < found[key][4]:
-                found[key] = (int(t), int(i), start, end, edits)
+            found[t, i, b] = (t, i, start, end, edits)
     return sorted(found.values())
 
 

@@ -141,16 +141,18 @@ def fit_field(sample: DataFrame) -> Field:
     if not counts[-2:].all():
         return field
     squares = np.full(size + 5, 1e-8)
+    context = sample.sparkSession.sparkContext
+    marked = context.broadcast(marks)
     for _ in range(STEPS):
-        shared = sample.sparkSession.sparkContext.broadcast((marks, field.weights.astype(np.float32), field.pairs, field.start))
+        # Executors keep a file of every broadcast for a while, so a step sends no more than it must.
+        shared = context.broadcast((field.weights.astype(np.float32), field.pairs, field.start))
 
         def gradient(batch: pa.RecordBatch) -> np.ndarray:
-            marks, *rest = shared.value
-            field = Field(*rest)
+            field = Field(*shared.value)
             out, pair = np.zeros(size + 5), np.exp(field.pairs)
             for ids, text, toxic in decode(batch):
                 begins = np.append(True, text[1:] != text[:-1])
-                label, scores = word_labels(ids, text, toxic, marks), field.weights[ids].sum(1)
+                label, scores = word_labels(ids, text, toxic, marked.value), field.weights[ids].sum(1)
                 chance, forward, backward = marginals(field, scores, begins)
                 for column in ids.T:
                     out[:size] += np.bincount(column, label - chance, size)
