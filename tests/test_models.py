@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from vectorframe.operators import vectors
 from vectorframe.plans import clustering, digits, series_stats
