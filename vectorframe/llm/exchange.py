@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from vectorframe.llm.words import mix
 
-BLOCK_BYTES = 4 << 20
-#: Blocks per shard: answers are packed in longer rows, at this many times the memory of a block.
-BLOCKS_PER_SHARD = 8
+#: Bytes of text in a block.  Larger blocks send fewer keys, as each sends its distinct ones, but take more memory.
+BLOCK_BYTES = 8 << 20
+#: Blocks per shard: keys are packed in longer rows, at more memory for a shard.
+BLOCKS_PER_SHARD = 4
+#: Column that holds a document's block.
+BLOCK = "exchange_block"
 
 TOP, SIZE = -1, -2
 ASK = "block long, shard int, keys binary, counts binary"
@@ -25,13 +28,13 @@ ANSWER = "block long, keys binary, counts binary"
 
 
 def in_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
-    """docs with a column `block`, and the number of blocks, in proportion to the bytes of text.
+    """docs with the column BLOCK, and the number of blocks, in proportion to the bytes of text.
 
     The block depends on key and text only, so a task that is run again puts every row where it was.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
-    return docs.withColumn("block", F.pmod(F.xxhash64(key, text), F.lit(blocks))), blocks
+    return docs.withColumn(BLOCK, F.pmod(F.xxhash64(key, text), F.lit(blocks))), blocks
 
 
 def ask(block: int, shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:

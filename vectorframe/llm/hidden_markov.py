@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorframe.llm.exchange import ASK, BLOCKS_PER_SHARD, SIZE, TOP, ask, contains, in_blocks, totals, unpack
+from vectorframe.llm.exchange import ASK, BLOCK, BLOCKS_PER_SHARD, SIZE, TOP, ask, contains, in_blocks, totals, unpack
 from vectorframe.llm.sums import summed
 from vectorframe.llm.words import Words, chunks, find_words
 from vectorframe.session import checkpoint_root
@@ -192,9 +192,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
             distinct, which = np.unique(tokens, return_inverse=True)
             parts.append((distinct, np.bincount(which, taught, len(distinct))))
         keys, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return ask(table.column("block")[0].as_py(), shards, keys, np.bincount(which, np.concatenate([c for _, c in parts]), len(keys)))
+        return ask(table.column(BLOCK)[0].as_py(), shards, keys, np.bincount(which, np.concatenate([c for _, c in parts]), len(keys)))
 
-    answers = totals(docs.groupBy("block").applyInArrow(ask_tokens, ASK), top=4 * FREQUENT // shards + 100).checkpoint()
+    answers = totals(docs.groupBy(BLOCK).applyInArrow(ask_tokens, ASK), least=1, top=4 * FREQUENT // shards + 100).checkpoint()
     sizes = [np.frombuffer(r.keys, np.uint64) for r in answers.filter(F.col("block") == SIZE).toLocalIterator()]
     kinds, tokens = (int(sum(s[i] for s in sizes)) for i in (0, 1))
     top = [(np.frombuffer(r.keys, np.uint64), np.frombuffer(r.counts, np.int32)) for r in answers.filter(F.col("block") == TOP).toLocalIterator()]
@@ -212,7 +212,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in chunks(iter(table.to_batches())):
             tokens, first = tokens_of(find_words(batch.column("text"), lower=True))
             distinct, which = np.unique(tokens, return_inverse=True)
-            seen = count[np.searchsorted(known, distinct)]
+            # Words without an answer do not occur in the training texts.
+            seen = np.append(count, 0)[np.where(contains(known, distinct), np.searchsorted(known, distinct), len(known))]
             classes = model.classes(distinct)
             more = np.log10(seen + 1.0)
             rare = np.where(classes == len(model.words), more - np.log10(rare_tokens + rare_kinds + 1.0), 0)
@@ -222,7 +223,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             out.append(pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORES.split(", ")]))
         return pa.Table.from_batches(out)
 
-    scored = docs.groupBy("block").cogroup(answers.filter("block >= 0").groupBy("block")).applyInArrow(score, SCORES)
+    scored = docs.groupBy(BLOCK).cogroup(answers.filter("block >= 0").groupBy("block")).applyInArrow(score, SCORES)
     total = float(np.log10(tokens + kinds + 1.0))
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectorframe.llm.exchange import ASK, BLOCKS_PER_SHARD, ask, contains, in_blocks, totals, unpack
+from vectorframe.llm.exchange import ASK, BLOCK, BLOCKS_PER_SHARD, ask, contains, in_blocks, totals, unpack
 from vectorframe.llm.recompression import rename
 from vectorframe.llm.words import Words, chunks, find_words
 
@@ -69,15 +69,15 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     byte, null stays null with 0 words, and repeated rows repeat each other.
     An empty table gives no rows.
     """
-    docs = docs.drop("dedup_words", "dedup_removed")
-    blocked, blocks = in_blocks(docs.withColumnRenamed("block", "_block") if "block" in docs.columns else docs)
+    docs = docs.drop("dedup_words", "dedup_removed", BLOCK)
+    blocked, blocks = in_blocks(docs)
     shards = -(-blocks // BLOCKS_PER_SHARD)
     schema = T.StructType([*docs.schema, T.StructField("dedup_words", T.LongType()), T.StructField("dedup_removed", T.LongType())])
-    texts = blocked.select("block", "text")
+    texts = blocked.select(BLOCK, "text")
 
     def ask_symbols(table: pa.Table) -> pa.Table:
         names = [symbols(words, hashes, size)[1].names for _, words, hashes in read(table)]
-        return ask(table.column("block")[0].as_py(), shards, *tally(names))
+        return ask(table.column(BLOCK)[0].as_py(), shards, *tally(names))
 
     def ask_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -88,7 +88,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
             single = np.append(0, np.cumsum(~contains(shared, found.names)))
             may_repeat = single[found.high] == single[found.low]
             asked.append(words.windows(hashes, size)[1][may_repeat])
-        return ask(table.column("block")[0].as_py(), shards, *tally(asked))
+        return ask(table.column(BLOCK)[0].as_py(), shards, *tally(asked))
 
     def clean(table: pa.Table, answers: pa.Table) -> pa.Table:
         repeated, out = unpack(answers)[0], []
@@ -99,13 +99,13 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
             for i in np.flatnonzero(removed):
                 of = slice(words.first[i], words.first[i + 1])
                 text[i] = cut(text[i].encode(), words.start[of] - words.bounds[i], words.end[of] - words.bounds[i], remove[of]).decode()
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "block"} | {"text": pa.array(text, pa.string())}
+            columns = {n: batch.column(n) for n in batch.schema.names if n != BLOCK} | {"text": pa.array(text, pa.string())}
             out.append(pa.RecordBatch.from_pydict(columns | {"dedup_words": pa.array(words.counts, pa.int64()), "dedup_removed": pa.array(removed, pa.int64())}))
         return pa.Table.from_batches(out)
 
-    by_block = blocked.groupBy("block")
-    shared = totals(texts.groupBy("block").applyInArrow(ask_symbols, ASK), least=2)
-    repeated = totals(texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(ask_windows, ASK), least=2)
+    by_block = blocked.groupBy(BLOCK)
+    shared = totals(texts.groupBy(BLOCK).applyInArrow(ask_symbols, ASK), least=2)
+    repeated = totals(texts.groupBy(BLOCK).cogroup(shared.groupBy("block")).applyInArrow(ask_windows, ASK), least=2)
     return by_block.cogroup(repeated.groupBy("block")).applyInArrow(clean, schema)
 
 
