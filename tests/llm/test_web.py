@@ -98,6 +98,13 @@ def test_mix_meets_its_targets(spark):
     assert again == {(r.doc_id, r.slot): r.words for r in pieces.collect()}
 
 
+def test_sources_smaller_than_a_slot_meet_their_targets(spark):
+    rows = [(k, "w " * 500, "large") for k in range(200)] + [(1000 + k, "w " * 7, f"small{k:02}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, slot_bits=6).groupBy("source_size", "target", F.when(F.col("doc_id") >= 1000, F.col("doc_id")).alias("of")).agg(F.sum("words").alias("taken")).collect()
+    assert len(found) == 41 and all(abs(r.taken - r.target) <= 0.5 for r in found)
+
+
 def test_every_stretch_of_the_mix_has_the_target_shares(spark):
     docs = spark.createDataFrame([(k, "w " * 50, "ab"[k % 2]) for k in range(400)], "doc_id long, text string, source string")
     slots = [r for r in mixing.mix_sources(docs).filter("words > 0").collect()]

@@ -4,8 +4,9 @@ The mix is a row of 2**m slots, each holding one block of words.  Slot k goes to
 the source whose share of the cumulative targets covers the k-th van der Corput
 point, so every stretch of the mix holds the sources in their target shares.
 The documents of a source, in a seeded shuffled order, form one long row of
-words that is cut into blocks of equal length; the source's slots take its
-blocks in turn and start over when all are used.
+words that is repeated up to the source's target and cut into one block for each
+of its slots.  Every source meets its target to the word; one too small for a
+slot of its own shares a slot with its neighbour.
 
 Everything is DataFrame operations.  Word offsets within a source come from two
 levels of running sums, so a source that holds most of the documents is spread
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)
-#: At most 2**SLOT_BITS slots: the finest share a source can have, and the bound on the schedule's rows.
+#: At most 2**SLOT_BITS slots.  The schedule has a row for each, and one for each source that shares a slot.
 SLOT_BITS = 17
 #: Parts into which the shuffled order of each source is cut to add up word offsets.
 ORDER_PARTS = 4096
@@ -58,10 +59,9 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5, most:
 
 
 def slot_schedule(targets: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
-    """Slots of the mix: (source_rank, block, pass, slot), at most 2**slot_bits rows.
+    """Slots of each source with a target: (source_rank, turns, turn, slot).
 
-    Also returned with each row: `blocks`, the number of blocks of its source.
-    A slot beyond the second pass over a source stays empty.
+    `turns` is the source's number of slots, at least one, and `turn` counts them in the order of the mix.
     """
     everything = Window.partitionBy()
     bits = F.least(F.lit(slot_bits), F.floor(F.log2(F.greatest(F.sum("target").over(everything), F.lit(1.0))))).cast("int")
@@ -69,25 +69,20 @@ def slot_schedule(targets: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
     start = F.coalesce(F.lag("share_end").over(Window.orderBy("source_rank")), F.lit(0.0))
     points = (
         targets.withColumn("bits", bits)
-        .withColumn("blocks", F.greatest(F.lit(1), F.round(F.col("source_size") * slots / F.sum("target").over(everything))).cast("long"))
-        .withColumn("from", F.round(start * slots).cast("long"))
-        .withColumn("to", F.round(F.col("share_end") * slots).cast("long"))
-        .filter("to > from")
+        .withColumn("from", F.least(F.round(start * slots), slots - 1).cast("long"))
+        .withColumn("to", F.greatest(F.round(F.col("share_end") * slots).cast("long"), F.col("from") + 1))
+        .filter("target > 0")
+        .withColumn("turns", F.expr("to - from"))
         .withColumn("point", F.explode(F.expr("sequence(from, to - 1)")))
     )
     # The k-th van der Corput point is k with its bits reversed, so slots follow from the points a share covers.
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), F.col("bits"), F.lit("0"))), 2, 10).cast("long")
     turn = F.row_number().over(Window.partitionBy("source_rank").orderBy("slot")) - 1
-    return (
-        points.withColumn("slot", slot)
-        .withColumn("turn", turn)
-        .filter("turn < 2 * blocks")
-        .select("source_rank", "blocks", F.expr("turn % blocks").alias("block"), F.expr("turn div blocks").alias("pass"), "slot")
-    )
+    return points.withColumn("slot", F.coalesce(slot, F.lit(0))).withColumn("turn", turn).select("source_rank", "turns", "turn", "slot")
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0, slot_bits: int = SLOT_BITS) -> DataFrame:
-    """Pieces of documents in the mix: one row per document, block and slot.
+    """Pieces of documents in the mix: one row per document, pass and slot.
 
     docs: `doc_id`, `text`, `source`; other columns are not read.  Returns `row`
     (a key of the input row), `doc_id`, `size` (words; null text has none),
@@ -101,8 +96,9 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: floa
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     schedule = slot_schedule(targets, slot_bits)
-    known = targets.select(F.col("source").alias("of"), "source_rank", "source_size", "target")
-    blocks = schedule.select("source_rank", "blocks").distinct()
+    wanted = F.greatest(F.round("target"), F.lit(1)).cast("long").alias("wanted")
+    known = targets.select(F.col("source").alias("of"), "source_rank", "source_size", "target", wanted)
+    turns = schedule.select("source_rank", "turns").distinct()
 
     order = F.xxhash64(F.lit(seed), "doc_id", "row")
     placed = sized.join(known, F.col("source").eqNullSafe(F.col("of"))).withColumn("order", order).withColumn("part", F.pmod("order", F.lit(ORDER_PARTS)))
@@ -115,14 +111,15 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: floa
         .join(parts, ["source_rank", "part"])
         .withColumn("end", F.col("end") + F.col("part_start"))
         .withColumn("start", F.col("end") - F.col("size"))
-        .join(blocks, "source_rank", "left")
-    )
-    # Block j of a source holds its words floor(j * source_size / blocks) up to the start of block j + 1.
-    pieces = placed.withColumn(
-        "block", F.explode_outer(F.expr("if(size > 0 and blocks is not null, sequence(((start + 1) * blocks - 1) div source_size, (end * blocks - 1) div source_size), null)"))
+        .join(turns, "source_rank", "left")
     )
-    words = F.expr("least(end, (block + 1) * source_size div blocks) - greatest(start, block * source_size div blocks)")
-    return pieces.join(schedule.drop("blocks"), ["source_rank", "block"], "left").select(
+    # Pass p over a source goes on at word p * source_size of its repeated row, which ends after `wanted` words.
+    passes = placed.withColumn("pass", F.explode_outer(F.expr("if(size > 0 and start < wanted, sequence(0L, (wanted - 1 - start) div source_size), null)")))
+    passes = passes.withColumn("start", F.expr("pass * source_size + start")).withColumn("end", F.expr("least(pass * source_size + end, wanted)"))
+    # Turn t takes the words from floor(t * wanted / turns) up to the start of turn t + 1.
+    pieces = passes.withColumn("turn", F.explode_outer(F.expr("sequence(((start + 1) * turns - 1) div wanted, (end * turns - 1) div wanted)")))
+    words = F.expr("least(end, (turn + 1) * wanted div turns) - greatest(start, turn * wanted div turns)")
+    return pieces.join(schedule.drop("turns"), ["source_rank", "turn"], "left").select(
         "row", "doc_id", "size", "source_size", "target", "slot", "pass", F.when(F.col("slot").isNotNull(), words).otherwise(0).alias("words")
     )
 
