@@ -58,10 +58,23 @@ def test_chains_of_near_copies_are_one_class(spark, monkeypatch):
     expected = _classes(texts)
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert [got[i] for i in range(len(texts))] == expected
-    # Groups too large for one task are split and meet again.
+    # Groups too large for one task are split, and all their parts meet.
     monkeypatch.setattr(near_duplicates, "GROUP_WORDS", 1000)
     split = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
-    assert sum(split[i] == expected[i] for i in range(len(texts))) >= 0.9 * len(texts)
+    assert [split[i] for i in range(len(texts))] == expected
+
+
+def test_variants_linked_only_through_their_original_are_one_class(spark, monkeypatch):
+    texts = [prose(50, 200), prose(51, 200)]
+    for k in range(80):  # four changes far apart leave 0.81 similarity to the original and about 0.66 among variants
+        words = texts[k % 2].split(" ")
+        for place in range(4):
+            words[(k // 2 + 4 + 40 * place) % len(words)] = f"changed{k}x{place}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "GROUP_WORDS", 1000)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == _classes(texts)
 
 
 def test_link_texts_does_not_link_different_texts():

@@ -10,12 +10,16 @@ counting shared shingles through an inverted list, so that only pairs which shar
 much are looked at and each text is linked once.  A banded alignment of the words
 then confirms a link.  Exact copies take part once.  Links of all tasks are joined
 to classes by the alternating star method, which needs no more than the links.
+
+A group too large for one task is split into parts.  The best linked text of each
+part then meets all parts, which joins most of the group.  What still lies outside
+the group's largest class meets every text of the group, so that no link is lost.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +32,13 @@ from vectorframe.session import checkpoint_root
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 10
-#: Words that meet in one task, about; larger groups are split, and what links up in the parts meets again.
+#: Words that meet in one task, about; larger groups are split, and their parts are compared with each other.
 GROUP_WORDS = 1 << 20
 #: Up to this many texts, the list of those with a common sketch is broadcast; more are joined by key.
 MOST_BROADCAST = 500_000
 
 TEXT = "doc_id long, text_hash long, node long, words long, sketches array<long>"
-LINKS = "bucket long, node long, center long"
+LINKS = "bucket long, part long, node long, center long"
 
 
 def text_keys(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -104,7 +108,7 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 
 def link_texts(texts: list[np.ndarray]) -> np.ndarray:
-    """For each text the index of a text that it is linked with, directly or through others."""
+    """For each text the index of the best linked text of those that it is linked with, directly or through others."""
     sets = [shingles(t.astype(np.uint64)) for t in texts]
     sizes = np.array([len(s) for s in sets])
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
@@ -113,11 +117,12 @@ def link_texts(texts: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(ids, kind="stable")
     keys, docs = ids[order], owner[order]
     center, waiting, listed = np.full(len(texts), -1), len(texts), len(texts)
+    hub = np.arange(len(texts))
     first = np.searchsorted(keys, np.arange(ids.max() + 2))
     for seed in range(len(texts)):
         if center[seed] >= 0:
             continue
-        center[seed], queue = seed, [seed]
+        center[seed], queue, best, most = seed, [seed], seed, 0
         waiting -= 1
         while queue and waiting:
             if 2 * waiting < listed:
@@ -129,22 +134,26 @@ def link_texts(texts: list[np.ndarray]) -> np.ndarray:
             found = docs[np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())]
             shared = np.bincount(found, minlength=len(texts))
             close = (center < 0) & (shared >= SIMILARITY * (sizes + sizes[i] - shared))
+            before = waiting
             for j in np.flatnonzero(close):
                 longest = max(len(texts[i]), len(texts[j]))
                 if word_edits(texts[i], texts[j], int((1 - SIMILARITY) * longest)) is not None:
                     center[j] = seed
                     waiting -= 1
                     queue.append(j)
-    return center
+            if before - waiting > most:
+                best, most = i, before - waiting
+        hub[seed] = best
+    return hub[center]
 
 
 def link_group(table: pa.Table) -> pa.Table:
-    """Links of the texts of a group: each with the first text of its component there."""
+    """Links of the texts of a group or a part of it: each with the best linked text of its component there."""
     nodes, which = np.unique(table.column("node").to_numpy(), return_index=True)
     rows = table.column("hashes").take(pa.array(which)).to_pylist()
     center = link_texts([np.frombuffer(r, np.uint32) for r in rows])
-    bucket = np.full(len(nodes), table.column("bucket")[0].as_py())
-    return pa.table({"bucket": bucket, "node": nodes, "center": nodes[center]})
+    bucket, part = (np.full(len(nodes), table.column(c)[0].as_py()) for c in ("bucket", "part"))
+    return pa.table({"bucket": bucket, "part": part, "node": nodes, "center": nodes[center]})
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -166,6 +175,32 @@ def classes(links: DataFrame) -> DataFrame:
         before = state
 
 
+def joined_parts(large: DataFrame, links: DataFrame, found: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The classes `found`, joined by all links between different parts of the same group.
+
+    large: (bucket, part, parts, node, words) of the groups that were split; links: what was linked within parts.
+    """
+    groups = large.select("bucket", "parts").distinct().checkpoint()
+    everywhere = F.explode(F.expr("sequence(0L, parts - 1)"))
+    place = ["bucket", "part", "node"]
+
+    linked = links.filter("node != center").join(groups, "bucket").groupBy("bucket", "parts", "part", "center").agg(F.count("*").alias("n"))
+    hubs = linked.groupBy("bucket", "parts", "part").agg(F.max_by("center", "n").alias("node"))
+    more = link(large.select(place).union(hubs.withColumn("part", everywhere).select(place)))
+    found = classes(found.select("node", F.col("class").alias("center")).union(more.select("node", "center")))
+
+    named = large.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    largest = named.groupBy("bucket", "class").agg(F.sum("words").alias("n")).groupBy("bucket").agg(F.max_by("class", "n").alias("largest"))
+    rest = named.join(largest, "bucket").filter("class != largest").select("bucket", "parts", "node", "words").checkpoint()
+    # Each block of the rest meets each part of its group.
+    blocks = rest.groupBy("bucket").agg(F.ceil(2 * F.sum("words") / GROUP_WORDS).alias("blocks"))
+    pair = (F.col("block") * F.col("parts") + F.col("part")).alias("part")
+    guests = rest.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("bucket", "node"), "blocks")).withColumn("part", everywhere)
+    hosts = large.join(blocks, "bucket").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    more = link(guests.select("bucket", pair, "node").union(hosts.select("bucket", pair, "node")))
+    return classes(found.select("node", F.col("class").alias("center")).union(more.select("node", "center")))
+
+
 def classified(docs: DataFrame) -> DataFrame:
     """near_duplicate_classes with two more columns: text_hash, the xxhash64 of the text, and class, a key of the class."""
     spark = docs.sparkSession
@@ -201,23 +236,18 @@ def classified(docs: DataFrame) -> DataFrame:
 
     wanted = needed.select(F.col("doc_id").alias("of")).distinct()
     sequences = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").mapInArrow(encode, "node long, hashes binary")
-    links, turn = None, 0
-    while True:
-        turn += 1
-        parts = F.ceil(F.col("total") / GROUP_WORDS)
-        placed = members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn), "bucket"), parts))
-        found = placed.select("bucket", "part", "node").join(sequences, "node").groupBy("bucket", "part").applyInArrow(link_group, LINKS).checkpoint()
-        links = found if links is None else links.union(found)
-        # Groups that were split: one text of each component goes on, until a group fits or nothing links up any more.
-        split = members.filter(F.col("total") > GROUP_WORDS).drop("total")
-        kept = split.join(found.filter("node = center").select("bucket", "node"), ["bucket", "node"])
-        totals = kept.groupBy("bucket").agg(F.sum("words").alias("total"))
-        following = kept.join(totals, "bucket").select(members.columns).checkpoint()
-        left = following.count()
-        if not left or left == members.count():
-            break
-        members = following
+
+    def link(placed: DataFrame) -> DataFrame:
+        return placed.select("bucket", "part", "node").join(sequences, "node").groupBy("bucket", "part").applyInArrow(link_group, LINKS).checkpoint()
+
+    # Parts take half of what a task can hold, so that texts of other parts have room beside them.
+    parts = F.when(F.col("total") > GROUP_WORDS, F.ceil(2 * F.col("total") / GROUP_WORDS)).otherwise(1)
+    members = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", "bucket"), "parts"))
+    links = link(members)
     found = classes(links)
+    large = members.filter("parts > 1")
+    if not large.isEmpty():
+        found = joined_parts(large, links, found, link)
     placed = rows.select("doc_id", "text_hash", "node").join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(names, "class").select("doc_id", "text_hash", "class", "class_id", "class_size")
