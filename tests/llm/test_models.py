@@ -150,6 +150,19 @@ def test_benchmark_passages_are_found_with_a_few_edits(spark, edits):
     assert decontamination.benchmark_passages(docs, items.limit(0)).count() == decontamination.benchmark_passages(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_passages_with_all_edits_they_allow_are_found(spark):
+    passages, texts = [prose(70 + k, 60)[:n] for k, n in enumerate((200, 100, 67, 50, 35, 34))], []
+    for passage in passages:
+        letters, edits = list(passage), int(0.06 * len(passage))
+        for k in range(edits):
+            letters[(k + 1) * len(letters) // (edits + 1)] = "#"
+        texts.append(prose(1, 50) + " " + "".join(letters) + " " + prose(2, 50))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_passages(docs, items).collect()}
+    assert found >= {(k, k) for k in range(len(passages))}
+
+
 def test_alignment_matches_a_full_table():
     random_ = np.random.default_rng(1)
     for _ in range(100):

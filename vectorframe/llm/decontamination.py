@@ -1,7 +1,7 @@
 """Find benchmark passages in documents, allowing for a few edits.
 
 By the q-gram lemma, a passage of m characters with at most k edits shares at
-least m - Q + 1 - k * Q runs of Q characters with its original, on diagonals no
+least m - q + 1 - k * q runs of q characters with its original, on diagonals no
 further than k apart.  Shared runs are counted per passage in overlapping bands
 of diagonals; bands that reach the bound are verified by a banded alignment.
 
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from vectorframe.llm.words import IS_SPACE, chunks, column_bytes
 
-#: Characters in a run.  Shorter runs allow more edits but occur by chance too often.
-Q = 16
 #: Edits allowed per character of a passage.
-EDITS = 0.04
+EDITS = 0.06
+#: Characters in a run, by the least length of a passage for which they leave shared runs after all its edits.
+#: Shorter runs occur by chance more often.  A passage shorter than all of these is one run.
+RUNS = {36: 12, 8: 8}
 #: Bytes of passages in one index; it takes about 25 times as much memory.
 SLICE_BYTES = 4 << 20
 #: A stretch this long holds at least its share of the shared runs that the lemma asks for.
@@ -38,13 +39,21 @@ PLAIN = np.array([32 if IS_SPACE[b] else b + 32 if 65 <= b <= 90 else b for b in
 MATCH = "doc_id long, item_id long, start int, end int, edits int"
 
 
-def runs(data: np.ndarray) -> np.ndarray:
-    """A key for every Q bytes in a row, made from their two halves."""
-    if len(data) < Q:
+def run_size(size: int) -> int:
+    """Characters in the runs by which a passage of `size` bytes is found."""
+    return next((run for least, run in RUNS.items() if size >= least), size)
+
+
+def runs(data: np.ndarray, size: int) -> np.ndarray:
+    """A key for every `size` bytes in a row (at most 16), made from the first and the last eight of them."""
+    many = len(data) - size + 1
+    if many <= 0:
         return np.zeros(0, np.uint64)
-    half = np.ndarray(len(data) - Q // 2 + 1, "<u8", np.ascontiguousarray(data), strides=(1,))
-    keys = half[: -Q // 2] * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (keys ^ (keys >> np.uint64(29))) + half[Q // 2 :]
+    eight = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    if size < 8:
+        return eight[:many] & np.uint64((1 << 8 * size) - 1)
+    keys = eight[:many] * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (keys ^ (keys >> np.uint64(29))) + eight[size - 8 : size - 8 + many]
 
 
 def slot(keys: np.ndarray) -> np.ndarray:
@@ -53,8 +62,9 @@ def slot(keys: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Passages, the sorted runs they hold and where: runs[i] stands at places first[i] to first[i + 1] of (item, offset)."""
+    """Passages, the sorted runs of `run` bytes they hold and where: runs[i] stands at places first[i] to first[i + 1] of (item, offset)."""
 
+    run: int
     ids: list[int]
     items: list[np.ndarray]
     edits: np.ndarray
@@ -68,13 +78,13 @@ class Index:
     def of(cls, rows: list[tuple[int, str]]) -> Index:
         items = [PLAIN[np.frombuffer(text.encode(), np.uint8)] for _, text in rows]
         size = np.array([len(x) for x in items])
-        # Short passages are allowed no more edits than leave them one shared run.
-        edits = np.minimum((EDITS * size).astype(int), (size - Q) // Q)
-        keys = np.concatenate([runs(x) for x in items])
-        item, offset = np.repeat(np.arange(len(items)), size - Q + 1), np.concatenate([np.arange(n - Q + 1) for n in size])
+        run = run_size(int(size.min()))
+        edits = (EDITS * size).astype(int)
+        keys = np.concatenate([runs(x, run) for x in items])
+        item, offset = np.repeat(np.arange(len(items)), size - run + 1), np.concatenate([np.arange(n - run + 1) for n in size])
         order = np.argsort(keys, kind="stable")
         distinct, first = np.unique(keys[order], return_index=True)
-        return cls([i for i, _ in rows], items, edits, size - Q + 1 - edits * Q, distinct, np.append(first, len(keys)), item[order], offset[order])
+        return cls(run, [i for i, _ in rows], items, edits, size - run + 1 - edits * run, distinct, np.append(first, len(keys)), item[order], offset[order])
 
     def table(self) -> np.ndarray:
         seen = np.zeros(1 << TABLE_BITS, bool)
@@ -115,7 +125,7 @@ def find_passages(batch: pa.RecordBatch, index: Index, table: np.ndarray) -> lis
     """(row, item, first byte, end byte, edits) of every passage in the texts of a batch."""
     data, bounds = column_bytes(batch.column("text"))
     data = PLAIN[data]
-    keys = runs(data)
+    keys = runs(data, index.run)
     near = np.flatnonzero(table[slot(keys)])
     place = np.minimum(np.searchsorted(index.runs, keys[near]), len(index.runs) - 1)
     shared = index.runs[place] == keys[near]
@@ -148,13 +158,17 @@ def find_passages(batch: pa.RecordBatch, index: Index, table: np.ndarray) -> lis
 
 
 def slices(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """Indexes of all passages, each over at most SLICE_BYTES of them."""
+    """Indexes of all passages, each over at most SLICE_BYTES of them that have runs of the same size."""
     rows, size = [], 0
     spark = benchmark.sparkSession
-    for row in benchmark.filter(F.octet_length("text") >= Q).select("item_id", "text").orderBy("item_id", "text").toLocalIterator():
-        if rows and size + len(row.text) > SLICE_BYTES:
+    length = F.octet_length("text")
+    run = F.coalesce(*(F.when(length >= least, run) for least, run in RUNS.items()), length).alias("run")
+    last = None
+    for row in benchmark.filter(length >= min(RUNS)).select("item_id", "text", run).orderBy("run", "item_id", "text").toLocalIterator():
+        if rows and (size + len(row.text) > SLICE_BYTES or row.run != last):
             yield spark.sparkContext.broadcast(Index.of(rows))
             rows, size = [], 0
+        last = row.run
         rows.append((row.item_id, row.text))
         size += len(row.text)
     if rows:
@@ -165,9 +179,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in docs: doc_id, item_id, start and end (characters) and edits.
 
     docs: `doc_id`, `text`; benchmark: `item_id`, `text`; other columns are not
-    read.  Case and kinds of space are not told apart.  Passages shorter than Q
-    bytes are not searched for.  Null texts hold nothing, repeated rows each
-    give their matches, and empty tables give no rows.
+    read.  Case and kinds of space are not told apart.  Passages shorter
+    than eight bytes are not searched for.  Null texts hold nothing, repeated rows each give their
+    matches, and empty tables give no rows.
     """
 
     def search(shared: Broadcast):
