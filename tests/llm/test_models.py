@@ -151,7 +151,7 @@ def test_benchmark_passages_are_found_with_a_few_edits(spark, edits):
 
 
 def test_benchmark_passages_with_all_edits_they_allow_are_found(spark):
-    passages, texts = [prose(70 + k, 60)[:n] for k, n in enumerate((200, 100, 67, 50, 35, 34))], []
+    passages, texts = [prose(70 + k, 60)[:n] for k, n in enumerate((200, 100, 67, 50, 35, 34, 20))], []
     for passage in passages:
         letters, edits = list(passage), int(0.06 * len(passage))
         for k in range(edits):
@@ -163,6 +163,14 @@ def test_benchmark_passages_with_all_edits_they_allow_are_found(spark):
     assert found >= {(k, k) for k in range(len(passages))}
 
 
+def test_short_benchmark_passages_are_found_beside_long_ones(spark):
+    passages = ["Why is 7 odd?", "6 x 7 =", "Who wrote Emma in 18", prose(80, 60)[:200]]
+    docs = spark.createDataFrame([(k, f"{prose(1, 50)} {p} {prose(2, 50)}") for k, p in enumerate(passages)], "doc_id long, text string")
+    items = spark.createDataFrame([*enumerate(passages), (9, "")], "item_id long, text string")
+    found = decontamination.benchmark_passages(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(k, k, 0) for k in range(4)]
+
+
 def test_alignment_matches_a_full_table():
     random_ = np.random.default_rng(1)
     for _ in range(100):

@@ -133,7 +133,8 @@ def find_passages(batch: pa.RecordBatch, index: Index, table: np.ndarray) -> lis
     # A passage has a stretch with its share of the runs, and all its runs are within its length of that.
     share = float((index.least / (np.array([len(x) for x in index.items]) + index.edits)).min())
     ahead = np.searchsorted(near, near + STRETCH) - np.arange(len(near))
-    dense = near[ahead >= max(1, int(share * STRETCH) // 2)]
+    # A passage shorter than a stretch may have fewer runs in all than longer ones have in a stretch.
+    dense = near[ahead >= max(1, min(int(share * STRETCH) // 2, int(index.least.min())))]
     reach = max(len(x) for x in index.items) * 2
     close = np.searchsorted(dense, near + reach) > np.searchsorted(dense, near - reach)
     near, place = near[close], place[close]
@@ -164,7 +165,7 @@ def slices(benchmark: DataFrame) -> Iterator[Broadcast]:
     length = F.octet_length("text")
     run = F.coalesce(*(F.when(length >= least, run) for least, run in RUNS.items()), length).alias("run")
     last = None
-    for row in benchmark.filter(length >= min(RUNS)).select("item_id", "text", run).orderBy("run", "item_id", "text").toLocalIterator():
+    for row in benchmark.filter(length > 0).select("item_id", "text", run).orderBy("run", "item_id", "text").toLocalIterator():
         if rows and (size + len(row.text) > SLICE_BYTES or row.run != last):
             yield spark.sparkContext.broadcast(Index.of(rows))
             rows, size = [], 0
@@ -179,8 +180,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in docs: doc_id, item_id, start and end (characters) and edits.
 
     docs: `doc_id`, `text`; benchmark: `item_id`, `text`; other columns are not
-    read.  Case and kinds of space are not told apart.  Passages shorter
-    than eight bytes are not searched for.  Null texts hold nothing, repeated rows each give their
+    read.  Case and kinds of space are not told apart.  Short passages, which allow
+    no edit, are found as they are, also within words; empty ones are not
+    searched for.  Null texts hold nothing, repeated rows each give their
     matches, and empty tables give no rows.
     """
 
