@@ -10,6 +10,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import prose
 from vectorframe.llm import decontamination, hidden_markov, kneser_ney, quality_outliers, toxicity
@@ -69,6 +70,18 @@ def test_scores_of_odd_rows(odd_docs, no_docs):
     assert hidden_markov.score_texts(no_docs).count() == 0
 
 
+def test_every_training_round_reads_all_texts(spark, monkeypatch):
+    read, summed = [], hidden_markov.summed
+
+    def watched(rows, *rest, **more):
+        read.append(rows.agg(F.sum(F.octet_length("classes"))).first()[0] // 4)
+        return summed(rows, *rest, **more)
+
+    monkeypatch.setattr(hidden_markov, "summed", watched)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('word', id % 50, ' more') AS text")
+    assert {hidden_markov.score_texts(docs).first().train_tokens} == set(read)
+
+
 def test_chain_recursion_matches_a_loop():
     random_ = np.random.default_rng(5)
     a, b, c, d = random_.uniform(0.1, 2, (4, 3000))

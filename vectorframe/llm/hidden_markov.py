@@ -5,9 +5,8 @@ own class, all other words share one.  Hidden states emit classes; a rarer word
 then has its smoothed share of the rare words, the same in every state.  The
 probabilities of all known words and one unknown word add up to 1.
 
-Baum-Welch counts train the model.  The first rounds find distinct states on a
-sample of texts; the last one takes its counts from every training text, summed
-over the partitions.  Scores come from the scaled forward recursion over whole
+Baum-Welch counts train the model.  Every round takes them from all training
+texts, summed over the partitions.  Scores come from the scaled forward recursion over whole
 texts.  Word counts cover all training texts and reach the documents through
 the exchange of `exchange.py`, so no task holds the vocabulary.
 """
@@ -29,8 +28,8 @@ from vectorframe.session import checkpoint_root
 
 STATES = 8
 FREQUENT = 1 << 16
-#: Texts from which the first rounds learn, at most (chosen by hash), and the number of these rounds.
-SAMPLE_TEXTS, ROUNDS = 2000, 20
+#: Training rounds, each over all training texts.
+ROUNDS = 21
 #: Training cuts texts into stretches of this many tokens; scoring does not.
 STRETCH = 64
 #: Added to every expected count.
@@ -111,8 +110,8 @@ def refit(model: Model, counts: np.ndarray) -> Model:
     return Model(model.words, start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
 
 
-def train(texts: DataFrame, words: np.ndarray, share: float) -> Model:
-    """Fit the model to (doc_id, text) rows.  share: share of them that the first rounds use."""
+def train(texts: DataFrame, words: np.ndarray) -> Model:
+    """Fit the model to the texts of all rows."""
     random, size = np.random.default_rng(7), len(words) + 1
     flat = np.full(STATES, 1 / STATES)
     stay = np.where(np.eye(STATES, dtype=bool), 0.93, 0.07 / (STATES - 1))
@@ -128,24 +127,24 @@ def train(texts: DataFrame, words: np.ndarray, share: float) -> Model:
             packed = (Model(known.value, flat, stay, stay).classes(tokens), first.astype(np.int32))
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed], ["classes", "first"])
 
-    def next_model(encoded: DataFrame, merge: int = 0) -> Model:
+    def next_model(encoded: DataFrame) -> Model:
         shared = context.broadcast(model)
 
         def part(batch: pa.RecordBatch) -> np.ndarray:
             rows = ((np.frombuffer(r["classes"], np.int32), np.frombuffer(r["first"], np.int32).astype(np.int64)) for r in batch.to_pylist())
             return sum((expected_counts(shared.value, *row) for row in rows), np.zeros(length))
 
-        counts = summed(encoded, part, length, merge)
+        counts = summed(encoded, part, length, merge=context.defaultParallelism)
         shared.destroy()
         return refit(model, counts)
 
-    encoded = "classes binary, first binary"
-    chosen = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = chosen.repartition(context.defaultParallelism).mapInArrow(encode, encoded).persist()
+    encoded = texts.mapInArrow(encode, "classes binary, first binary").persist()
+    # Each task sends one array of counts a round, so few tasks read many partitions.
+    joined = encoded.coalesce(4 * context.defaultParallelism)
     for _ in range(ROUNDS):
-        model = next_model(sample)
-    sample.unpersist()
-    return next_model(texts.mapInArrow(encode, encoded), merge=context.defaultParallelism)
+        model = next_model(joined)
+    encoded.unpersist()
+    return model
 
 
 def log_likelihood(model: Model, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -203,9 +202,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     most = most[counts[most] > 1]
     rare_tokens, rare_kinds = tokens - int(counts[most].sum(dtype=np.int64)), kinds - len(most)
 
-    texts = docs.filter("not held_out").select("doc_id", "text")
-    ends = int(counts[keys == END].sum())
-    shared = spark.sparkContext.broadcast(train(texts, np.sort(keys[most]), SAMPLE_TEXTS / max(1, ends)))
+    texts = docs.filter("not held_out").select("text")
+    shared = spark.sparkContext.broadcast(train(texts, np.sort(keys[most])))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         model, (known, count), out = shared.value, unpack(answers), []
