@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from conftest import prose
+from texts import prose
 from vectorframe.llm import near_duplicates, substring_dedup
 from vectorframe.llm.near_duplicates import link_texts, word_edits
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from conftest import prose
+from texts import prose
 
 
 def test_stages_take_effect_and_clean_documents_stay(spark, tmp_path):

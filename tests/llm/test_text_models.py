@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import prose
+from texts import prose
 from vectorframe.llm import decontamination, hidden_markov, kneser_ney, quality_outliers, toxicity
 
 
