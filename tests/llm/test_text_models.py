@@ -9,11 +9,13 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-
 from texts import prose
-from vectorframe.llm import decontamination, hidden_markov, kneser_ney, quality_outliers, toxicity
+
+from vectorframe.llm import decontamination, exchange, hidden_markov, kneser_ney, quality_outliers, toxicity
+from vectorframe.llm.words import find_words
 
 
 def _tokens(text):
@@ -51,8 +53,60 @@ def test_expected_counts_match_all_paths():
             between[a, b] += chance
         for w, s in zip(text, p):
             seen[w, s] += chance
+    total = math.log10(sum(start[p[0]] * emits[0, p[0]] * math.prod(moves[a, b] * emits[w, b] for a, b, w in zip(p, p[1:], text[1:])) for p in chances))
     got = hidden_markov.expected_counts(model, np.array(text, np.int32), np.array([0, 4]))
-    assert np.allclose(got, np.concatenate([starts, between.ravel(), seen.ravel()]))
+    assert np.allclose(got, np.concatenate([starts, between.ravel(), seen.ravel(), [total]]))
+
+
+def test_counts_of_stretches_equal_those_of_whole_texts(monkeypatch):
+    random_ = np.random.default_rng(6)
+    start, moves, emits = random_.dirichlet([1, 1, 1]), random_.dirichlet([3, 1, 1], 3), random_.dirichlet(np.ones(30), 3).T
+    model = hidden_markov.Model(np.arange(29, dtype=np.uint64), start, moves, emits)
+    classes, first = random_.integers(0, 30, 1000).astype(np.int32), np.array([0, 3, 3, 131, 700, 1000])
+    cut = hidden_markov.expected_counts(model, classes, first)
+    monkeypatch.setattr(hidden_markov, "STRETCH", 1000)
+    whole = hidden_markov.expected_counts(model, classes, first)
+    assert np.allclose(cut[:3], whole[:3], atol=1e-5) and math.isclose(cut[:3].sum(), 4, rel_tol=1e-5)
+    assert np.allclose(cut, whole, rtol=1e-2, atol=1e-2) and math.isclose(cut[-1], whole[-1], rel_tol=1e-4)
+
+
+def test_word_totals_pass_32_bits(spark):
+    keys = np.array([5, 9], np.uint64)
+    asks = [exchange.ask(block, 1, keys, np.array([2_000_000_000, 1])).to_pylist()[0] for block in (0, 1)]
+    rows = spark.createDataFrame([tuple(r.values()) for r in asks], exchange.ASK)
+    for answer in exchange.totals(rows).toArrow().to_batches():
+        assert [x.tolist() for x in exchange.unpack(pa.Table.from_batches([answer.slice(0, 1)]))] == [[5, 9], [4_000_000_000, 2]]
+
+
+def score_by_loops(model, tokens, rare):
+    """log10 probability of the token hashes: the forward recursion for one text, a token at a time."""
+    total, state = 0.0, model.start
+    for t, token in enumerate(tokens):
+        k = int(np.searchsorted(model.words, token))
+        k = k if k < len(model.words) and model.words[k] == token else len(model.words)
+        state = (state @ model.moves if t else state) * model.emits[k]
+        total += math.log10(state.sum()) + (rare(token) if k == len(model.words) else 0)
+        state = state / state.sum()
+    return total
+
+
+def test_scores_equal_a_recursion_by_hand(spark, monkeypatch):
+    made, train = [], hidden_markov.train
+    monkeypatch.setattr(hidden_markov, "train", lambda *a: made.append(train(*a)) or made[-1])
+    docs = spark.createDataFrame([(k, prose(k, 60) + f" once{k}") for k in range(40)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in hidden_markov.score_texts(docs).collect()}
+    taught = Counter()
+    hashes = {}
+    for k in range(40):
+        words = find_words(pa.array([prose(k, 60) + f" once{k}"]), lower=True)
+        hashes[k] = hidden_markov.tokens_of(words)[0].tolist()
+        if zlib.crc32(str(k).encode()) % 7 != 2:
+            taught.update(hashes[k])
+    known = set(made[0].words.tolist())
+    rare = {t: n for t, n in taught.items() if t not in known}
+    share = lambda token: math.log10((rare.get(token, 0) + 1) / (sum(rare.values()) + len(rare) + 1))
+    for k in range(40):
+        assert math.isclose(found[k], score_by_loops(made[0], hashes[k], share), rel_tol=1e-6)
 
 
 def test_scores_of_odd_rows(odd_docs, no_docs):

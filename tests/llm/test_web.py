@@ -115,6 +115,18 @@ def test_every_stretch_of_the_mix_has_the_target_shares(spark):
     assert max(shares) - min(shares) < 0.01
 
 
+def test_mix_does_not_depend_on_splits_and_order(spark, odd_docs):
+    more = spark.range(100, 400).selectExpr("id AS doc_id", "repeat('w ', int(id % 37)) AS text", "'en' AS lang", "concat('s', id % 4) AS source")
+    docs = odd_docs.unionByName(more, allowMissingColumns=True)
+    taken, mixed = [], []
+    for rows in (docs.coalesce(1), docs.repartition(7), docs.orderBy(F.desc("text"))):
+        pieces = mixing.mix_sources(rows).groupBy("row", "doc_id", "size").agg(F.sum("words").alias("taken"))
+        taken.append(sorted(map(str, pieces.drop("row").collect())))
+        mixed.append(sorted(map(str, mixing.mixed_documents(rows).collect())))
+    assert taken[0] == taken[1] == taken[2] and mixed[0] == mixed[1] == mixed[2]
+    assert sum("doc_id=0," in row for row in mixed[0]) >= 3
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     assert mixing.mix_sources(odd_docs).select("row").distinct().count() == odd_docs.count()
     mixed = mixing.mixed_documents(odd_docs)

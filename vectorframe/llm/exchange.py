@@ -48,39 +48,39 @@ def ask(block: int, shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.Tab
 
 
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All keys of the rows, sorted, and their counts."""
+    """All keys of the answers, sorted, and their totals, if they were asked for."""
     join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    keys, counts = join("keys", np.uint64), join("counts", np.int32)
+    keys, counts = join("keys", np.uint64), join("counts", np.int64)
     order = np.argsort(keys)
-    return keys[order], counts[order]
+    return keys[order], counts[order] if len(counts) else counts
 
 
-def totals(asks: DataFrame, least: int = 0, top: int = 0) -> DataFrame:
-    """Answer each block with its keys whose total over all blocks is at least `least`.
+def totals(asks: DataFrame, least: int = 0, top: int = 0, counts: bool = True) -> DataFrame:
+    """Answer each block with its keys whose total over all blocks is at least `least`, and with the totals if `counts`.
 
     top: each shard adds a row for block TOP with its `top` most frequent keys,
     and one for block SIZE whose two keys are its number of keys with a total
     above 0 and the sum of the totals.
     """
 
-    fit = lambda x: np.minimum(x, 2**31 - 1).astype(np.int32)
-
     def add(table: pa.Table) -> pa.Table:
         packed = table.column("keys").to_pylist()
         keys = np.frombuffer(b"".join(packed), np.uint64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
+        own = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
         distinct, which = np.unique(keys, return_inverse=True)
-        sums = np.bincount(which, counts, len(distinct)).astype(np.int64)
-        total = fit(sums)[which]
+        # Sums of 32-bit counts are exact in 64-bit floats up to 2**53.
+        sums = np.bincount(which, own, len(distinct)).astype(np.int64)
+        total = sums[which]
         known = total >= least
         ends = np.cumsum([len(p) // 8 for p in packed])
         split = lambda x: pa.array([p[k].tobytes() for p, k in zip(np.split(x, ends[:-1]), np.split(known, ends[:-1]))], pa.binary())
-        answers = pa.Table.from_arrays([table.column("block").combine_chunks(), split(keys), split(total)], names=["block", "keys", "counts"])
+        answers = [table.column("block").combine_chunks(), split(keys), split(total) if counts else pa.array([b""] * table.num_rows, pa.binary())]
+        answers = pa.Table.from_arrays(answers, names=["block", "keys", "counts"])
         if not top:
             return answers
         most = np.argsort(-sums, kind="stable")[:top]
         size = np.array([(sums > 0).sum(), sums.sum()], np.uint64)
-        more = {"block": [TOP, SIZE], "keys": [distinct[most].tobytes(), size.tobytes()], "counts": [fit(sums[most]).tobytes(), fit(size * 0).tobytes()]}
+        more = {"block": [TOP, SIZE], "keys": [distinct[most].tobytes(), size.tobytes()], "counts": [sums[most].tobytes(), bytes(16)]}
         return pa.concat_tables([answers, pa.table(more, answers.schema)])
 
     return asks.groupBy("shard").applyInArrow(add, ANSWER)

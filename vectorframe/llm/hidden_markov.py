@@ -6,7 +6,7 @@ then has its smoothed share of the rare words, the same in every state.  The
 probabilities of all known words and one unknown word add up to 1.
 
 Baum-Welch counts train the model.  Every round takes them from all training
-texts, summed over the partitions.  Scores come from the scaled forward recursion over whole
+texts, summed over the partitions, until the likelihood hardly rises.  Scores come from the scaled forward recursion over whole
 texts.  Word counts cover all training texts and reach the documents through
 the exchange of `exchange.py`, so no task holds the vocabulary.
 """
@@ -28,10 +28,15 @@ from vectorframe.session import checkpoint_root
 
 STATES = 8
 FREQUENT = 1 << 16
-#: Training rounds, each over all training texts.
+#: Training rounds at most, each over all training texts.
 ROUNDS = 21
-#: Training cuts texts into stretches of this many tokens; scoring does not.
-STRETCH = 64
+#: Training ends when a round raises the log-likelihood by less than this part of it.
+GAIN = 0.001
+#: Training cuts texts into stretches of this many tokens, which read OVERLAP more on both sides; scoring does not.
+STRETCH = 128
+OVERLAP = 8
+#: The most frequent words, after which the model starts with states of their own.
+COMMON = 64
 #: Added to every expected count.
 PRIOR = 0.01
 END = np.uint64(0xE0D0F7E87)
@@ -61,63 +66,93 @@ def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of starts, moves and emissions, as one flat array.
+    """Baum-Welch counts of starts, moves and emissions, and the log10 probability of all tokens, as one flat array.
 
-    Texts are cut into stretches of STRETCH tokens that advance together; a
-    stretch inside a text starts from the model's start distribution.
+    Texts are cut into stretches of STRETCH tokens that advance together.  A
+    stretch also reads OVERLAP tokens before and after its own, after which the
+    state hardly depends on what lies further away.
     """
     size, states = len(model.words) + 1, len(model.start)
-    lengths = np.diff(first)
-    cuts = -(-lengths // STRETCH)
-    begin = np.repeat(first[:-1], cuts) + STRETCH * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
-    length = np.minimum(np.repeat(first[1:], cuts) - begin, STRETCH)
+    start, pairs, table = (x.astype(np.float32) for x in (model.start, model.moves, model.emits))
+    ones = np.ones((states, 1), np.float32)
+    cuts = -(-np.diff(first) // STRETCH)
+    nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+    own = np.repeat(first[:-1], cuts) + STRETCH * nth
+    last = np.repeat(first[1:], cuts)
+    own_end = np.minimum(own + STRETCH, last)
+    begin = own - OVERLAP * (nth > 0)
+    length = np.minimum(own_end + OVERLAP, last) - begin
     order = np.argsort(-length, kind="stable")
-    begin, length = begin[order], length[order]
-    alive = [int(np.searchsorted(-length, -t, side="left")) for t in range(int(length[0]) if len(length) else 0)]
-    forward, seen = [], []
+    begin, length, own, own_end, nth = (x[order] for x in (begin, length, own, own_end, nth))
+    alive = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left").tolist()
+
+    forward, seen, counted, chances = [], [], [], 0.0
     for t, n in enumerate(alive):
-        seen.append(model.emits[classes[begin[:n] + t]])
-        now = (model.start if t == 0 else forward[-1][:n] @ model.moves) * seen[-1]
-        forward.append(now / now.sum(1, keepdims=True))
+        at = begin[:n] + t
+        counted.append((at >= own[:n]) & (at < own_end[:n]))
+        seen.append(table[classes[at]])
+        now = (start if t == 0 else forward[-1][:n] @ pairs) * seen[-1]
+        scale = now @ ones
+        forward.append(now / scale)
+        chances += np.log10(scale[counted[-1]]).sum(dtype=float)
     starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((size, states))
-    after = np.ones((len(length), states))
+    after = np.ones((len(length), states), np.float32)
     where, chance = [], []
     for t in range(len(alive) - 1, -1, -1):
         n = alive[t]
         state = forward[t] * after[:n]
-        state /= state.sum(1, keepdims=True)
+        state *= counted[t][:, None] / (state @ ones)
         where.append(classes[begin[:n] + t])
         chance.append(state)
         if t == 0:
-            starts = state.sum(0)
+            starts = state[nth[:n] == 0].sum(0, dtype=float)
         else:
             ahead = seen[t] * after[:n]
+            back = ahead @ pairs.T
             before = forward[t - 1][:n]
-            scale = ((before @ model.moves) * ahead).sum(1, keepdims=True)
-            moves += model.moves * (before.T @ (ahead / scale))
-            back = ahead @ model.moves.T
-            after[:n] = back / back.sum(1, keepdims=True)
+            moves += before.T @ (ahead * (counted[t][:, None] / ((before * back) @ ones)))
+            after[:n] = back / (back @ ones)
     if where:
         where, chance = np.concatenate(where), np.concatenate(chance)
         emits = np.stack([np.bincount(where, chance[:, s], size) for s in range(states)], 1)
-    return np.concatenate([starts, moves.ravel(), emits.ravel()])
+    return np.concatenate([starts, (moves * model.moves).ravel(), emits.ravel(), [chances]])
+
+
+def first_counts(classes: np.ndarray, first: np.ndarray, common: np.ndarray, size: int) -> np.ndarray:
+    """Emission counts to start from, laid out as in `expected_counts`.
+
+    The most frequent word of a text, which tells its language, picks half of a
+    token's state, and whether the word before it is a `common` one the rest.
+    """
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    keys, uses = np.unique(text * size + classes, return_counts=True)
+    uses[keys % size == size - 1] = 0
+    order = np.lexsort((keys, -uses, keys // size))
+    most = keys[order][np.append(True, np.diff(keys[order] // size) > 0)[: len(keys)]] % size
+    language = np.zeros(len(first) - 1, np.int64)
+    language[np.diff(first) > 0] = (most * 2654435761 >> 7) % (STATES // 2)
+    after_common = np.append(False, common[classes[:-1]])[: len(classes)]
+    after_common[first[:-1][first[:-1] < len(classes)]] = False
+    emits = np.bincount(classes * STATES + 2 * language[text] + after_common, minlength=size * STATES)
+    return np.concatenate([np.zeros(STATES + STATES**2), emits, [0.0]])
 
 
 def refit(model: Model, counts: np.ndarray) -> Model:
     states = len(model.start)
-    start, moves, emits = np.split(counts + PRIOR, [states, states + states**2])
+    start, moves, emits = np.split(counts[:-1] + PRIOR, [states, states + states**2])
     moves, emits = moves.reshape(states, states), emits.reshape(-1, states)
     return Model(model.words, start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
 
 
-def train(texts: DataFrame, words: np.ndarray) -> Model:
-    """Fit the model to the texts of all rows."""
-    random, size = np.random.default_rng(7), len(words) + 1
+def train(texts: DataFrame, words: np.ndarray, common: np.ndarray) -> Model:
+    """Fit the model to the texts of all rows, until a round no longer raises their likelihood by GAIN.
+
+    words: sorted hashes of the words that are classes of their own; common: those of the most frequent ones.
+    """
+    size = len(words) + 1
     flat = np.full(STATES, 1 / STATES)
     stay = np.where(np.eye(STATES, dtype=bool), 0.93, 0.07 / (STATES - 1))
-    model = Model(words, flat, stay, random.dirichlet(np.full(size, 1.0), STATES).T)
-    length = STATES * (1 + STATES + size)
-
+    length = STATES * (1 + STATES + size) + 1
     context = texts.sparkSession.sparkContext
     known = context.broadcast(words)
 
@@ -127,22 +162,29 @@ def train(texts: DataFrame, words: np.ndarray) -> Model:
             packed = (Model(known.value, flat, stay, stay).classes(tokens), first.astype(np.int32))
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed], ["classes", "first"])
 
-    def next_model(encoded: DataFrame) -> Model:
-        shared = context.broadcast(model)
-
+    def added(count) -> np.ndarray:
         def part(batch: pa.RecordBatch) -> np.ndarray:
             rows = ((np.frombuffer(r["classes"], np.int32), np.frombuffer(r["first"], np.int32).astype(np.int64)) for r in batch.to_pylist())
-            return sum((expected_counts(shared.value, *row) for row in rows), np.zeros(length))
+            return sum((count(*row) for row in rows), np.zeros(length))
 
-        counts = summed(encoded, part, length, merge=context.defaultParallelism)
-        shared.destroy()
-        return refit(model, counts)
+        return summed(joined, part, length)
 
     encoded = texts.mapInArrow(encode, "classes binary, first binary").persist()
-    # Each task sends one array of counts a round, so few tasks read many partitions.
-    joined = encoded.coalesce(4 * context.defaultParallelism)
+    # Each task sends one array of counts a round, so there are no more tasks than cores.
+    joined = encoded.coalesce(context.defaultParallelism)
+    is_common = np.append(np.isin(words, common), False)
+    counts = added(lambda classes, first: first_counts(classes, first, is_common, size))
+    emits = counts[STATES + STATES**2 : -1].reshape(-1, STATES)
+    emits = emits + 0.1 * emits.mean(1, keepdims=True) + PRIOR
+    model, before = Model(words, flat, stay, emits / emits.sum(0)), -np.inf
     for _ in range(ROUNDS):
-        model = next_model(joined)
+        shared = context.broadcast(model)
+        counts = added(lambda classes, first: expected_counts(shared.value, classes, first))
+        shared.destroy()
+        model = refit(model, counts)
+        gain, before = counts[-1] - before, counts[-1]
+        if gain <= GAIN * abs(before):
+            break
     encoded.unpersist()
     return model
 
@@ -196,14 +238,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     answers = totals(docs.groupBy(BLOCK).applyInArrow(ask_tokens, ASK), least=1, top=4 * FREQUENT // shards + 100).checkpoint()
     sizes = [np.frombuffer(r.keys, np.uint64) for r in answers.filter(F.col("block") == SIZE).toLocalIterator()]
     kinds, tokens = (int(sum(s[i] for s in sizes)) for i in (0, 1))
-    top = [(np.frombuffer(r.keys, np.uint64), np.frombuffer(r.counts, np.int32)) for r in answers.filter(F.col("block") == TOP).toLocalIterator()]
-    keys, counts = (np.concatenate([np.zeros(0, kind), *(t[i] for t in top)]) for i, kind in ((0, np.uint64), (1, np.int32)))
+    top = [(np.frombuffer(r.keys, np.uint64), np.frombuffer(r.counts, np.int64)) for r in answers.filter(F.col("block") == TOP).toLocalIterator()]
+    keys, counts = (np.concatenate([np.zeros(0, kind), *(t[i] for t in top)]) for i, kind in ((0, np.uint64), (1, np.int64)))
     most = np.argsort(-counts, kind="stable")[:FREQUENT]
     most = most[counts[most] > 1]
-    rare_tokens, rare_kinds = tokens - int(counts[most].sum(dtype=np.int64)), kinds - len(most)
+    rare_tokens, rare_kinds = tokens - int(counts[most].sum()), kinds - len(most)
 
     texts = docs.filter("not held_out").select("text")
-    shared = spark.sparkContext.broadcast(train(texts, np.sort(keys[most])))
+    shared = spark.sparkContext.broadcast(train(texts, np.sort(keys[most]), keys[most[:COMMON]]))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         model, (known, count), out = shared.value, unpack(answers), []

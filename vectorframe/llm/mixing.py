@@ -81,18 +81,19 @@ def slot_schedule(targets: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
     return points.withColumn("slot", F.coalesce(slot, F.lit(0))).withColumn("turn", turn).select("source_rank", "turns", "turn", "slot")
 
 
-def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0, slot_bits: int = SLOT_BITS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0, slot_bits: int = SLOT_BITS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pieces of documents in the mix: one row per document, pass and slot.
 
-    docs: `doc_id`, `text`, `source`; other columns are not read.  Returns `row`
-    (a key of the input row), `doc_id`, `size` (words; null text has none),
+    docs: `doc_id`, `text`, `source`; other columns are not read, but for those to
+    `keep`.  Returns these, `row` (a number of the input row in this run), `doc_id`, `size` (words; null text has none),
     `source_size`, `target`, `slot`, `pass` and `words` (words of this piece).
     A document that no slot takes has one row with a null slot and 0 words, as
     have documents without words.  Repeated rows are separate documents.  An
-    empty table gives no rows.  The same rows give the same mix on every run.
+    empty table gives no rows.  The same rows give the same mix on every run,
+    however they are split and ordered: rows of equal id and text may swap places.
     """
     sized = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        *keep, F.monotonically_increasing_id().alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"), "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     schedule = slot_schedule(targets, slot_bits)
@@ -100,8 +101,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: floa
     known = targets.select(F.col("source").alias("of"), "source_rank", "source_size", "target", wanted)
     turns = schedule.select("source_rank", "turns").distinct()
 
-    order = F.xxhash64(F.lit(seed), "doc_id", "row")
-    placed = sized.join(known, F.col("source").eqNullSafe(F.col("of"))).withColumn("order", order).withColumn("part", F.pmod("order", F.lit(ORDER_PARTS)))
+    placed = sized.join(known, F.col("source").eqNullSafe(F.col("of"))).withColumn("part", F.pmod("order", F.lit(ORDER_PARTS)))
     parts = placed.groupBy("source_rank", "part").agg(F.sum("size").alias("part_size"))
     running = Window.partitionBy("source_rank").orderBy("part")
     parts = parts.select("source_rank", "part", (F.sum("part_size").over(running) - F.col("part_size")).alias("part_start"))
@@ -120,7 +120,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: floa
     pieces = passes.withColumn("turn", F.explode_outer(F.expr("sequence(((start + 1) * turns - 1) div wanted, (end * turns - 1) div wanted)")))
     words = F.expr("least(end, (turn + 1) * wanted div turns) - greatest(start, turn * wanted div turns)")
     return pieces.join(schedule.drop("turns"), ["source_rank", "turn"], "left").select(
-        "row", "doc_id", "size", "source_size", "target", "slot", "pass", F.when(F.col("slot").isNotNull(), words).otherwise(0).alias("words")
+        *keep, "row", "doc_id", "size", "source_size", "target", "slot", "pass", F.when(F.col("slot").isNotNull(), words).otherwise(0).alias("words")
     )
 
 
@@ -136,7 +136,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Keeps the columns of docs and adds `mix_pass`, `mix_slot` (its first slot in
     the pass: sort by it to read the mix in order) and `mix_words` (words taken).
     """
-    taken = mix_sources(docs).filter("words > 0").groupBy(F.col("row").alias("mix_row"), F.col("pass").alias("mix_pass"))
-    taken = taken.agg(F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words"))
-    keyed = docs.drop("mix_pass", "mix_slot", "mix_words").withColumn("mix_row", F.monotonically_increasing_id())
-    return keyed.join(taken, "mix_row").drop("mix_row")
+    docs = docs.drop("mix_pass", "mix_slot", "mix_words", "mix_key")
+    keyed = docs.withColumn("mix_key", F.xxhash64(*docs.columns))
+    taken = mix_sources(keyed, keep=("mix_key",)).filter("words > 0").groupBy("mix_key", "row", F.col("pass").alias("mix_pass"))
+    taken = taken.agg(F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words")).drop("row")
+    # Rows equal in every column share a key and meet as one; each of them has its own rows in `taken`.
+    distinct = keyed.groupBy("mix_key").agg(*(F.first(c).alias(c) for c in docs.columns))
+    return distinct.join(taken, "mix_key").drop("mix_key")

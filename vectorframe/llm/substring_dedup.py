@@ -104,8 +104,8 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         return pa.Table.from_batches(out)
 
     by_block = blocked.groupBy(BLOCK)
-    shared = totals(texts.groupBy(BLOCK).applyInArrow(ask_symbols, ASK), least=2)
-    repeated = totals(texts.groupBy(BLOCK).cogroup(shared.groupBy("block")).applyInArrow(ask_windows, ASK), least=2)
+    shared = totals(texts.groupBy(BLOCK).applyInArrow(ask_symbols, ASK), least=2, counts=False)
+    repeated = totals(texts.groupBy(BLOCK).cogroup(shared.groupBy("block")).applyInArrow(ask_windows, ASK), least=2, counts=False)
     return by_block.cogroup(repeated.groupBy("block")).applyInArrow(clean, schema)
 
 
