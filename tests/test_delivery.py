@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from oracle import compare, duckdb_connection
 from vectorframe.functions.series import register_sql_functions
 from vectorframe.operators import quality
+from vectorframe.operators.batches import fingerprint
 from vectorframe.plans import delivery, weather
 from vectorframe.sources import tables
 from vectorframe.sources.files import write_partitioned
@@ -31,8 +32,9 @@ def test_upsert_twice_then_with_a_new_delivery(spark, sf0001, tmp_path):
 
 def test_upsert_after_an_interrupted_commit(spark, sf0001, tmp_path):
     target = str(tmp_path / "latest")
-    # A commit that stopped before it was logged has left part of its rows behind.
-    tables.weather(spark, sf0001).limit(5).write.parquet(quality.VersionedTable(spark, target).version_path(0))
+    # A run that stopped part-way has left some of its rows behind.
+    rows = delivery.valid_weather(spark, sf0001)
+    quality.add_delivery(rows.limit(5), target, fingerprint(rows))
     got = delivery.latest_series_upsert(spark, sf0001, target).toPandas()
     assert compare(got, duckdb_connection(sf0001).sql(delivery.LATEST_SERIES_UPSERT_SQL).df()) == []
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from vectorframe.operators import quality
+from vectorframe.operators.batches import fingerprint
 from vectorframe.sources.tables import ELEMENT_CODES_SCHEMA, WEATHER_SCHEMA
 
 T0 = dt.datetime(2013, 5, 1, 12, 0, 0)
@@ -39,29 +40,29 @@ def test_reasons_in_order(spark):
 def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     old = _rows(spark, [("ZX1", "TMAX", 2000, GOOD, T0), ("ZX2", "TMAX", 2001, GOOD, T0)])
     new = _rows(spark, [("ZX1", "TMAX", 2000, OTHER, T1), ("ZX2", "TMAX", 2001, OTHER, T0)])
-    a = quality.LatestTable(spark, str(tmp_path / "a"))
-    a.merge(old, tag="1")
-    a.merge(new, tag="2")
-    a.merge(new, tag="2")
-    a.merge(old)
-    b = quality.LatestTable(spark, str(tmp_path / "b"))
-    b.merge(new)
-    b.merge(old)
-    ra = sorted(tuple(r) for r in a.read().collect())
-    rb = sorted(tuple(r) for r in b.read().collect())
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    for rows, batch in ((old, 1), (new, 2), (new, 2), (old, 3)):
+        quality.add_delivery(rows, a, batch)
+    for rows, batch in ((new, 1), (old, 2)):
+        quality.add_delivery(rows, b, batch)
+    ra = sorted(tuple(r) for r in quality.current_series(spark, a).collect())
+    rb = sorted(tuple(r) for r in quality.current_series(spark, b).collect())
     assert ra == rb and len(ra) == 2
     by_station = {r[0]: r for r in ra}
     assert by_station["ZX1"][3] == OTHER  # later delivery wins
     assert by_station["ZX2"][3] == OTHER  # same time: greater bytes win
 
 
-def test_compaction_keeps_the_same_rows(spark, tmp_path):
-    batches = [_rows(spark, [("ZX1", "TMAX", 2000 + k % 3, GOOD if k % 2 else OTHER, T0 if k < 3 else T1)]) for k in range(7)]
-    small = quality.LatestTable(spark, str(tmp_path / "small"), compact_every=2)
-    never = quality.LatestTable(spark, str(tmp_path / "never"), compact_every=100)
-    for k, b in enumerate(batches):
-        small.merge(b, tag=str(k))
-        never.merge(b, tag=str(k))
-    assert sorted(map(tuple, small.read().collect())) == sorted(map(tuple, never.read().collect()))
-    base, deltas = small.table.layers()
-    assert base is not None and len(deltas) < 2
+def test_fingerprint_depends_on_rows_alone(spark):
+    rows = _rows(spark, [("ZX1", "TMAX", 2000 + k, GOOD, T0) for k in range(20)])
+    assert fingerprint(rows) == fingerprint(rows.repartition(5)) != fingerprint(rows.union(rows.limit(1)))
+    assert fingerprint(rows.limit(0)) != fingerprint(rows.limit(1))
+
+
+def test_validated_rows_lie_in_tables_of_their_own(spark, tmp_path):
+    df = _rows(spark, [("ZX1", " tmax ", 2000, GOOD, T0), ("ZX1", "TMAX", 1870, GOOD, T0)])
+    for _ in range(2):
+        quality.write_validated(df, _codes(spark), str(tmp_path))
+    assert [r.Measurement for r in spark.read.parquet(str(tmp_path / "valid")).collect()] == ["TMAX"]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "quarantined")).collect()] == ["bad_year"]
+    assert tuple(spark.read.parquet(str(tmp_path / "counts")).first()) == (1, 1)

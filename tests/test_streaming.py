@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from oracle import compare, duckdb_connection
-from vectorframe.operators.quality import VersionedTable
-from vectorframe.plans import delivery, weather
+from vectorframe.operators import batches
+from vectorframe.plans import delivery, series_stats, weather
 from vectorframe.streaming import jobs
 from vectorframe.sources import tables
 
@@ -69,16 +70,37 @@ def test_batch_aggregates_in_batches(spark, sf0001, tmp_path):
 
 
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    one = spark.createDataFrame([(1,)], "n INT")
+    path, one = str(tmp_path / "t"), spark.createDataFrame([(1,)], "n INT")
 
-    def add(current):
-        return one if current is None else current.unionByName(one)
+    def add(batch_id):
+        known = batches.read_result(spark, path, before=batch_id)
+        batches.write_result(one if known is None else known.unionByName(one), path, batch_id)
 
-    table.commit(add, tag="batch-0")
-    table.commit(add, tag="batch-1")
-    table.commit(add, tag="batch-1")
-    assert table.read().count() == 2
+    for batch_id in (0, 0, 1, 2, 2):
+        add(batch_id)
+    assert batches.read_result(spark, path).count() == 3
+    for batch_id in (0, 1, 1):
+        batches.write_batch(one, str(tmp_path / "b"), batch_id)
+    assert batches.read_batches(spark, str(tmp_path / "b"), "n INT").count() == 2
+    assert batches.read_batches(spark, str(tmp_path / "none"), "n INT").count() == 0 and batches.read_result(spark, str(tmp_path / "none")) is None
+
+
+def test_covariance_in_batches_equals_one_pass(spark, sf0001, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target = jobs.StreamTarget(str(tmp_path / "ck"), str(tmp_path / "result"))
+    table = pq.read_table(tables.table_path(sf0001, "weather_series"))
+    # A batch without core codes, two of unequal size, a stop, and the rest.
+    pq.write_table(table.filter(pc.equal(table["Measurement"], "none")), str(landing / "weather_series-000.parquet"))
+    pq.write_table(table.slice(0, 40), str(landing / "weather_series-001.parquet"))
+    pq.write_table(table.slice(40, 150), str(landing / "weather_series-002.parquet"))
+    jobs.streaming_measurement_statistics(spark, str(landing), target, max_files_per_trigger=1)
+    pq.write_table(table.slice(190), str(landing / "weather_series-003.parquet"))
+    got = jobs.streaming_measurement_statistics(spark, str(landing), target, max_files_per_trigger=1)
+    expected = series_stats.pairwise_covariance(spark, sf0001)
+    assert got.columns == expected.columns and compare(got.toPandas(), expected.toPandas(), rel=1e-9) == []
+    parts = jobs.read_components(spark, target).select("Measurement", "component", "eigenvalue").toPandas()
+    assert compare(parts, series_stats.grouped_pca(spark, sf0001).select("Measurement", "component", "eigenvalue").toPandas(), rel=1e-6) == []
 
 
 @pytest.mark.parametrize("layout", ["file", "deliveries", "folder"])

@@ -16,10 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from vectorframe.functions.codes import FIRST_YEAR, LAST_YEAR, normalise_code
 from vectorframe.functions.series import DAYS_PER_YEAR
+from vectorframe.operators.batches import read_batches, write_batch
 from vectorframe.sources.tables import WEATHER_SCHEMA
 
 WEATHER_COLUMNS = [f.name for f in WEATHER_SCHEMA.fields]
@@ -62,22 +62,20 @@ def validate_weather(weather: DataFrame, codes: DataFrame) -> tuple[DataFrame, D
 
 
 def write_validated(weather: DataFrame, codes: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write valid and quarantined rows below ``path`` in one pass; return both and the table of their counts.
+    """Write the tables ``valid``, ``quarantined`` and ``counts`` below ``path`` and return them.
 
-    Both kinds are partitions of one table, so the delivery is read once and
-    nothing is held in between.  A rerun replaces all three tables.
+    The delivery is read once for each of the first two; nothing is held in
+    between.  A rerun replaces all three.
     """
     spark = weather.sparkSession
-    tagged = tag_weather_rows(weather, codes)
-    measurement = F.when(F.col("reason").isNull(), F.col("_code")).otherwise(F.col("Measurement"))
-    rows = tagged.withColumn("Measurement", measurement).select(*WEATHER_COLUMNS, "reason", F.col("reason").isNull().alias("valid"))
-    seen = Observation()
-    counted = rows.observe(seen, F.count(F.when(F.col("valid"), 1)).alias("valid"), F.count(F.when(~F.col("valid"), 1)).alias("quarantined"))
-    counted.write.mode("overwrite").partitionBy("valid").parquet(f"{path}/rows")
-    counts = spark.createDataFrame([(seen.get["valid"], seen.get["quarantined"])], "valid LONG, quarantined LONG")
+    written, found = {}, {}
+    for name, rows in zip(("valid", "quarantined"), validate_weather(weather, codes)):
+        seen = Observation()
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path}/{name}")
+        written[name], found[name] = spark.read.schema(rows.schema).parquet(f"{path}/{name}"), seen.get["rows"]
+    counts = spark.createDataFrame([tuple(found.values())], "valid LONG, quarantined LONG")
     counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/counts")
-    written = spark.read.schema(rows.schema).parquet(f"{path}/rows")
-    return written.where("valid").select(*WEATHER_COLUMNS), written.where("not valid").select(*WEATHER_COLUMNS, "reason"), spark.read.parquet(f"{path}/counts")
+    return written["valid"], written["quarantined"], spark.read.parquet(f"{path}/counts")
 
 
 def exact_dedup(df: DataFrame) -> DataFrame:
@@ -115,133 +113,11 @@ def revision_report(valid: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFr
     )
 
 
-LOG_SCHEMA = "version LONG, tag STRING, kind STRING"
-
-
-class VersionedTable:
-    """A table kept as numbered Parquet versions plus an append-only commit log, on any Spark file system.
+def add_delivery(rows: DataFrame, path: str, batch: int | str) -> None:
+    """Add valid, normalised rows to the current series at ``path``, reduced to one row per key first."""
+    write_batch(latest_versions(rows), path, batch)
 
-    Each commit writes its version's folder in full and then appends one log
-    record (version, tag, kind).  Readers use only logged versions, so a
-    commit that stopped part-way is invisible and is simply redone: rewriting
-    a version folder that no log record names overwrites it.  A ``tag`` (for
-    example a streaming batch id) that is already logged makes a repeated
-    commit a no-op, which gives exactly-once results for non-idempotent
-    updates such as running counts.  A version is a full ``base`` snapshot or,
-    for tables that reduce on read, a ``delta`` to combine with the base.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/data/v={version}"
-
-    def log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path()).collect()
-        except AnalysisException:
-            return []
-
-    def state(self) -> tuple[int | None, set[str]]:
-        """(highest logged version or None, tags already committed)."""
-        log = self.log()
-        if not log:
-            return None, set()
-        return max(r["version"] for r in log), {r["tag"] for r in log if r["tag"] is not None}
-
-    def layers(self) -> tuple[int | None, list[int]]:
-        """(current base version or None, delta versions logged after it, in order)."""
-        log = sorted(self.log(), key=lambda r: r["version"])
-        bases = [r["version"] for r in log if r["kind"] in (None, "base")]
-        base = bases[-1] if bases else None
-        deltas = [r["version"] for r in log if r["kind"] == "delta" and (base is None or r["version"] > base)]
-        return base, deltas
-
-    def read(self, schema=None) -> DataFrame | None:
-        base, _ = self.layers()
-        if base is None:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.version_path(base))
-
-    def _append(self, frame: DataFrame, kind: str, tag: str | None) -> int:
-        version, _ = self.state()
-        nxt = 0 if version is None else version + 1
-        frame.write.mode("overwrite").parquet(self.version_path(nxt))
-        record = self.spark.createDataFrame([(nxt, tag, kind)], LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._log_path())
-        return nxt
-
-    def commit(self, update, tag: str | None = None) -> int | None:
-        """Write ``update(current base or None)`` as the next base version and log it; skip a logged ``tag``."""
-        version, tags = self.state()
-        if tag is not None and tag in tags:
-            return version
-        return self._append(update(self.read()), "base", tag)
-
-    def read_layers(self) -> DataFrame | None:
-        """Rows of the base and of all deltas after it, for tables that reduce on read."""
-        base, deltas = self.layers()
-        paths = [self.version_path(v) for v in ([] if base is None else [base]) + deltas]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def add_rows(self, frame: DataFrame, reduce, tag: str | None = None, compact_every: int = 16) -> None:
-        """Log ``frame`` as a delta; every ``compact_every`` deltas, ``reduce`` all rows into a new base."""
-        self.append_delta(frame, tag)
-        if len(self.layers()[1]) >= compact_every:
-            self.commit(lambda _: reduce(self.read_layers()))
-
-    def append_delta(self, frame: DataFrame, tag: str | None = None) -> int | None:
-        """Log ``frame`` as a delta version; skip a logged ``tag``."""
-        version, tags = self.state()
-        if tag is not None and tag in tags:
-            return version
-        return self._append(frame, "delta", tag)
-
-
-class LatestTable:
-    """Current rows per key, kept as a base snapshot plus reduced deltas in a ``VersionedTable``.
-
-    The reduction keeps the greatest (loaded_at, Values, ...) per key; it is
-    idempotent, commutative and associative, so merging the same rows twice,
-    rows that are not newer, or batches in any order leaves the same table,
-    and base plus deltas can be reduced at read time.  A merge writes only the
-    batch (reduced by key); every ``compact_every`` deltas the table is
-    reduced into a new base, so the full rewrite is paid once per that many
-    batches instead of on every batch.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = SERIES_KEY, columns: Sequence[str] = WEATHER_COLUMNS, compact_every: int = 16):
-        self.spark = spark
-        self.table = VersionedTable(spark, path)
-        self.key = list(key)
-        self.columns = list(columns)
-        self.compact_every = compact_every
-
-    def read(self) -> DataFrame | None:
-        base, deltas = self.table.layers()
-        paths = ([] if base is None else [self.table.version_path(base)]) + [self.table.version_path(v) for v in deltas]
-        if not paths:
-            return None
-        rows = self.spark.read.schema(WEATHER_SCHEMA).parquet(*paths).select(*self.columns)
-        return rows if not deltas else latest_versions(rows, self.key, self.columns)
-
-    def merge(self, rows: DataFrame, tag: str | None = None) -> int | None:
-        """Merge ``rows`` (already valid and normalised); returns the version now current."""
-        version = self.table.append_delta(latest_versions(rows.select(*self.columns), self.key, self.columns), tag)
-        _, deltas = self.table.layers()
-        if len(deltas) >= self.compact_every:
-            version = self.compact()
-        return version
-
-    def compact(self) -> int | None:
-        """Reduce base and deltas into a new base version."""
-        current = self.read()
-        if current is None:
-            return None
-        return self.table.commit(lambda _: current)
+def current_series(spark: SparkSession, path: str) -> DataFrame:
+    """One row per station, code and year: the latest of all deliveries at ``path``, in whatever order they came."""
+    return latest_versions(read_batches(spark, path, WEATHER_SCHEMA))

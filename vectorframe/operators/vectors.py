@@ -316,6 +316,16 @@ def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim:
     if not keys:
         with_key = df.withColumn("_one_group", F.lit(0))
         return vector_cross_products(with_key, ["_one_group"], vector, dim, centred, max_open_keys).drop("_one_group")
+    return cross_product_rows(cross_product_sums(df, keys, vector, dim, centred, max_open_keys), keys, dim, centred)
+
+
+def cross_product_sums(df: DataFrame, keys: Sequence[str], vector: str, dim: int, centred: bool = False, max_open_keys: int = 8) -> DataFrame:
+    """What `vector_cross_products` adds up, in packed form: (keys, chunk, ``_sum``), chunks of 2 d values.
+
+    Packed sums of several tables add up element by element (`merge_vectors` by
+    keys and chunk).  Of symmetric matrices they hold the upper triangles only.
+    """
+    keys = list(keys)
     # A local sort (no shuffle) makes each task meet its groups one after another,
     # so it holds one group's d x d accumulators at a time and emits one partial per group.
     source = df.select(*keys, vector).sortWithinPartitions(*keys)
@@ -323,7 +333,6 @@ def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim:
     out_schema = T.StructType(
         _key_fields(source, keys) + [T.StructField("chunk", T.IntegerType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))]
     )
-    # Of symmetric matrices only the upper triangles travel, packed into chunks of 2 d values.
     upper = np.triu_indices(dim)
     tri, width, matrices = len(upper[0]), 2 * dim, 3 if centred else 2
     chunks = -(-(2 * tri + (dim * dim if centred else 0)) // width)
@@ -384,9 +393,15 @@ def vector_cross_products(df: DataFrame, keys: Sequence[str], vector: str, dim:
             yield out
 
     out_arrow = to_arrow_schema(out_schema)
-    merged = merge_vectors(source.mapInArrow(fold, out_schema), keys + ["chunk"])
+    return merge_vectors(source.mapInArrow(fold, out_schema), keys + ["chunk"])
+
+
+def cross_product_rows(merged: DataFrame, keys: Sequence[str], dim: int, centred: bool = False) -> DataFrame:
+    """The matrices of `vector_cross_products` from packed sums; each group's are unpacked on one executor."""
+    keys, upper = list(keys), np.triu_indices(dim)
+    tri, width = len(upper[0]), 2 * dim
     rows_schema = T.StructType(
-        _key_fields(source, keys)
+        _key_fields(merged, keys)
         + [T.StructField("i", T.IntegerType()), T.StructField("products", T.ArrayType(T.DoubleType())), T.StructField("_pairs", T.ArrayType(T.DoubleType()))]
         + ([T.StructField("raw", T.ArrayType(T.DoubleType())), T.StructField("total", T.DoubleType())] if centred else [])
     )

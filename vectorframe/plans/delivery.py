@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vectorframe.functions.codes import FIRST_YEAR, LAST_YEAR, normalise_code
 from vectorframe.functions.series import DAYS_PER_YEAR, count_missing, decode_series
 from vectorframe.operators import quality
+from vectorframe.operators.batches import fingerprint
 from vectorframe.plans.decode_sql import DAILY_VALUES_CTE
 from vectorframe.session import job_path
 from vectorframe.sources import tables
@@ -33,7 +34,7 @@ PARTITION_STATE = "KA"
 def validate_weather_rows(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Write valid rows (normalised codes), quarantined rows (with a reason) and the counts of both; return the valid ones.
 
-    The tables lie below ``target``: ``rows`` (partitioned by ``valid``) and ``counts``.
+    The tables lie below ``target``: ``valid``, ``quarantined`` and ``counts``.
     """
     target = target or job_path(spark, "weather_validated", sf_dir)
     valid, _, counts = quality.write_validated(tables.weather(spark, sf_dir), tables.element_codes(spark, sf_dir), target)
@@ -62,9 +63,10 @@ def latest_series_upsert(spark: SparkSession, sf_dir: str, target: str | None =
     The table lies at ``target`` and outlasts the run: later deliveries update
     it, and merging the same rows again changes nothing.
     """
-    table = quality.LatestTable(spark, target or job_path(spark, "latest_series", sf_dir))
-    table.merge(valid_weather(spark, sf_dir))
-    return table.read()
+    target = target or job_path(spark, "latest_series", sf_dir)
+    rows = valid_weather(spark, sf_dir)
+    quality.add_delivery(rows, target, fingerprint(rows))
+    return quality.current_series(spark, target)
 
 
 _LATEST_SQL = f"""SELECT * EXCLUDE (_rn) FROM (

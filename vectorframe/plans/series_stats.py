@@ -163,27 +163,25 @@ def approx_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wide.select("Measurement", F.explode(pairs).alias("_p")).select("Measurement", "_p.q", "_p.value")
 
 
-def sorted_value_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per core code: the defined values of a reproducible 1% record sample, with their rank in sorted order.
+def ranked(counts: DataFrame, value: str) -> DataFrame:
+    """(Measurement, rank, value): every value as often as ``cnt`` says, ranked from 1 in ascending order.
 
-    Equal values are interchangeable, so ranks are generated from per-value
-    counts and running totals: no group is sorted row by row, and a heavily
-    repeated value is expanded in chunks of at most ``RANK_CHUNK`` ranks.
+    Equal values are interchangeable, so ranks follow from running counts: no
+    group is sorted row by row, and no array holds more than ``RANK_CHUNK`` ranks.
     """
+    run = Window.partitionBy("Measurement").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    based = counts.withColumn("_before", F.sum("cnt").over(run) - F.col("cnt"))
+    chunks = based.withColumn("_chunk", F.explode(F.expr(f"sequence(0L, (cnt - 1) div {RANK_CHUNK})")))
+    first = F.col("_before") + F.col("_chunk") * RANK_CHUNK + 1
+    last = F.col("_before") + F.least(F.col("cnt"), (F.col("_chunk") + 1) * RANK_CHUNK)
+    return chunks.select("Measurement", F.explode(F.sequence(first, last)).alias("rank"), value)
+
+
+def sorted_value_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per core code: the defined values of a reproducible 1% record sample, with their rank in sorted order."""
     w = tables.weather(spark, sf_dir)
     rows = sampled(w.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values")))
-    counts = vectors.element_value_counts(rows.select("Measurement", "Values"), ["Measurement"], "Values", DAYS_PER_YEAR)
-    run = Window.partitionBy("Measurement").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    based = counts.withColumn("_before", F.sum("cnt").over(run) - F.col("cnt"))
-    chunks = based.select(
-        "Measurement", "value", "_before", "cnt",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(cnt - 1) div {RANK_CHUNK}"))).alias("_chunk"),
-    )
-    lo = F.col("_before") + F.col("_chunk") * RANK_CHUNK + 1
-    hi = F.col("_before") + F.least(F.col("cnt"), (F.col("_chunk") + 1) * RANK_CHUNK)
-    return chunks.select("Measurement", F.explode(F.sequence(lo, hi)).alias("rank"), "value").select(
-        "Measurement", F.col("rank").cast("long"), "value"
-    )
+    return ranked(vectors.element_value_counts(rows.select("Measurement", "Values"), ["Measurement"], "Values", DAYS_PER_YEAR), "value")
 
 
 def weather_series_sample_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -252,7 +250,11 @@ FROM grid g LEFT JOIN prods p ON p."Measurement" = g."Measurement" AND p.i = g.i
 
 def covariance_rows(weather: DataFrame, keys: Sequence[str] = ("Measurement",)) -> DataFrame:
     """(keys, i, cov, pairs) with one array per matrix row: centred products / pair count (null when no pair)."""
-    rows = _cross(weather, keys, centred=True)
+    return with_covariance(_cross(weather, keys, centred=True), keys)
+
+
+def with_covariance(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, i, cov, pairs) from matrix rows of centred products."""
     cov = F.zip_with("products", "pairs", lambda p, c: F.when(c > 0, p / c))
     return rows.select(*keys, "i", cov.alias("cov"), "pairs")
 
@@ -346,7 +348,7 @@ def measurement_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     series = core_series(w)
 
     def entry(name: str, value: Column, i: Column | None = None, j: Column | None = None) -> Column:
-        place = [(F.lit(None) if k is None else k).cast("int").alias(n) for n, k in (("i", i), ("j", j))]
+        place = [(F.lit(None) if k is None else k).cast("long").alias(n) for n, k in (("i", i), ("j", j))]
         return F.struct(F.lit(name).alias("statistic"), *place, value.cast("double").alias("value"))
 
     def report(df: DataFrame, entries: Column) -> DataFrame:
@@ -382,7 +384,5 @@ def measurement_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     values = report(sorted_value_sample(spark, sf_dir), F.array(entry("value_sample", F.col("value"), F.col("rank"))))
     # The missing counts of a sample take at most 366 values, so their positions come from running counts too.
     missing = missing_count_sample(spark, sf_dir).groupBy("Measurement", "n_missing").agg(F.count(F.lit(1)).alias("cnt"))
-    before = F.sum("cnt").over(Window.partitionBy("Measurement").orderBy("n_missing")) - F.col("cnt")
-    missing = missing.withColumn("_before", before)
-    places = F.transform(F.expr("sequence(_before + 1, _before + cnt)"), lambda k: entry("missing_sample", F.col("n_missing"), k))
-    return reduce(DataFrame.unionByName, [by_day, by_component, moments, tails, values, report(missing, places)])
+    missing = report(ranked(missing, "n_missing"), F.array(entry("missing_sample", F.col("n_missing"), F.col("rank"))))
+    return reduce(DataFrame.unionByName, [by_day, by_component, moments, tails, values, missing])

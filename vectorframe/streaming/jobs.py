@@ -2,15 +2,15 @@
 
 Sources are file streams over a landing folder (new Parquet files are new
 deliveries), read with the declared schema.  Progress lives in the query's
-checkpoint, so a stopped job resumes where it left off.  Results are kept in
-``VersionedTable`` folders: every micro-batch commits the next version tagged
-with its batch id, so a batch replayed after a failure is not applied twice.
+checkpoint, so a stopped job resumes where it left off.  Results are plain
+Parquet folders named by batch id (see ``operators/batches.py``), so a batch
+replayed after a failure is not applied twice.
 
 * Running aggregates (counts, histograms, day sums, latency moments) are
   Structured Streaming aggregations; Spark keeps their state in its state
   store and each batch writes the complete, small result.
-* The latest-series table and the daily load volumes keep state that is not
-  a plain aggregate; each batch is reduced and merged into that state.
+* The latest-series table, the daily load volumes and the covariances keep state
+  that is not a plain aggregate; each batch is reduced and merged into that state.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vectorframe.functions.codes import CORE_CODES
 from vectorframe.functions.series import DAYS_PER_YEAR, count_missing, is_valid_series
-from vectorframe.operators import quality, vectors
+from vectorframe.operators import batches, pca, quality, vectors
 from vectorframe.plans import delivery, series_stats
 from vectorframe.plans.decode_sql import MISSING_PER_ROW_CTE
 from vectorframe.session import job_path
@@ -67,13 +67,12 @@ def _run(query: StreamingQuery) -> None:
 
 
 def write_complete(result: DataFrame, target: StreamTarget, until_done: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode; each batch commits the whole (small) result as a new version."""
-    table = quality.VersionedTable(result.sparkSession, target.result)
+    """Run a streaming aggregation in complete mode; each batch replaces the whole (small) result."""
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        table.commit(lambda current: batch, tag=f"batch-{batch_id}")
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batches.write_result(batch, target.result, batch_id)
 
-    writer = result.writeStream.outputMode("complete").foreachBatch(commit).option("checkpointLocation", target.checkpoint)
+    writer = result.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", target.checkpoint)
     query = writer.trigger(availableNow=True).start() if until_done else writer.start()
     if until_done:
         _run(query)
@@ -90,9 +89,9 @@ def merge_batches(source: DataFrame, target: StreamTarget, merge: Callable[[Data
 
 
 def read_result(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    current = quality.VersionedTable(spark, target.result).read()
+    current = batches.read_result(spark, target.result)
     if current is None:
-        raise RuntimeError(f"no batch has been committed to {target.result}")
+        raise RuntimeError(f"no batch has been written to {target.result}")
     return current
 
 
@@ -162,23 +161,56 @@ def streaming_latest_series(spark: SparkSession, sf_dir: str, target: StreamTarg
     """Validate each batch of deliveries, quarantine invalid rows and upsert valid ones into the latest-series table."""
     target = target or StreamTarget.of(spark, "latest_series", sf_dir)
     codes = tables.element_codes(spark, sf_dir)
-    latest = quality.LatestTable(spark, f"{target.result}/latest")
-    quarantine = f"{target.result}/quarantine"
+    latest, quarantine = f"{target.result}/latest", f"{target.result}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         tagged = quality.tag_weather_rows(batch, codes).persist()
         try:
-            # One folder per batch id: a replayed batch rewrites its own quarantine rows instead of adding copies.
-            quality.quarantined_rows(tagged).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-            latest.merge(quality.valid_rows(tagged), tag=f"batch-{batch_id}")
+            batches.write_batch(quality.quarantined_rows(tagged), quarantine, batch_id)
+            quality.add_delivery(quality.valid_rows(tagged), latest, batch_id)
         finally:
             tagged.unpersist()
 
     merge_batches(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger), target, merge)
-    current = latest.read()
-    if current is None:
-        raise RuntimeError("no batch has been committed")
-    return current
+    return quality.current_series(spark, latest)
+
+
+def streaming_measurement_statistics(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running day covariance of each core code, with its principal components in a second table.
+
+    Returns (Measurement, i, j, cov, pairs) as ``pairwise_covariance`` does for a
+    whole table; ``read_components`` gives the components.  A batch is multiplied
+    out once and its sums are added to those of the batches before it.  These sums,
+    some 2 MB a code, are all that is kept of the series, so a batch costs the same
+    after a year as on the first day.
+    """
+    target = target or StreamTarget.of(spark, "measurement_statistics", sf_dir)
+    key = ["Measurement"]
+    sums_path, covariance_path = f"{target.result}/sums", f"{target.result}/covariance"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        core = batch.where(F.col("Measurement").isin(list(CORE_CODES)) & is_valid_series("Values"))
+        sums = vectors.cross_product_sums(core, key, "Values", DAYS_PER_YEAR, centred=True)
+        known = batches.read_result(spark, sums_path, before=batch_id)
+        if known is not None:
+            sums = vectors.merge_vectors(known.unionByName(sums), [*key, "chunk"], column="_sum")
+        batches.write_result(sums, sums_path, batch_id)
+        sums = batches.read_result(spark, sums_path)
+        covariance = series_stats.with_covariance(vectors.cross_product_rows(sums, key, DAYS_PER_YEAR, centred=True), key)
+        batches.write_result(covariance, covariance_path, batch_id)
+        components = pca.grouped_eigen(batches.read_result(spark, covariance_path), key, DAYS_PER_YEAR, row="cov")
+        batches.write_result(components.drop("trace"), f"{target.result}/components", batch_id)
+
+    merge_batches(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger), target, merge)
+    covariance = batches.read_result(spark, covariance_path)
+    if covariance is None:
+        raise RuntimeError(f"no batch has been written to {target.result}")
+    return vectors.rows_to_pairs(covariance, key, ["cov", "pairs"])
+
+
+def read_components(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """Components of the newest covariance that ``streaming_measurement_statistics`` keeps, as ``grouped_pca`` gives them."""
+    return batches.read_result(spark, f"{target.result}/components")
 
 
 def streaming_load_volume_by_day(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -191,11 +223,7 @@ def streaming_load_volume_by_day(spark: SparkSession, sf_dir: str, target: Strea
     """
     target = target or StreamTarget.of(spark, "load_volume", sf_dir)
     codes = tables.element_codes(spark, sf_dir)
-    counts_table = quality.VersionedTable(spark, f"{target.result}/day_year_counts")
-    stations_table = quality.VersionedTable(spark, f"{target.result}/day_stations")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("load_date", "Year").agg(F.sum("rows").alias("rows"), F.sum("valid").alias("valid"))
+    counts_path, stations_path = f"{target.result}/day_year_counts", f"{target.result}/day_stations"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         tagged = quality.tag_weather_rows(batch, codes).withColumn("load_date", utc_date("loaded_at"))
@@ -204,12 +232,15 @@ def streaming_load_volume_by_day(spark: SparkSession, sf_dir: str, target: Strea
         )
         stations = tagged.select("load_date", "Station").distinct()
 
-        # A batch only adds its own reduced rows; the state is reduced on reading and now and then on disk.
-        counts_table.add_rows(counts, add_up, tag=f"batch-{batch_id}")
-        stations_table.add_rows(stations, DataFrame.distinct, tag=f"batch-{batch_id}")
+        # A batch only adds its own reduced rows; they are combined on reading.
+        batches.write_batch(counts, counts_path, batch_id)
+        batches.write_batch(stations, stations_path, batch_id)
 
     merge_batches(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger), target, merge)
-    return load_volume_from_state(add_up(counts_table.read_layers()), stations_table.read_layers().distinct())
+    counts = batches.read_batches(spark, counts_path, "load_date date, Year long, rows long, valid long")
+    counts = counts.groupBy("load_date", "Year").agg(F.sum("rows").alias("rows"), F.sum("valid").alias("valid"))
+    stations = batches.read_batches(spark, stations_path, "load_date date, Station string").distinct()
+    return load_volume_from_state(counts, stations)
 
 
 def utc_date(ts: str) -> Column:
@@ -248,6 +279,8 @@ STREAMING_MISSING_HISTOGRAMS_SQL = (
 SELECT "Measurement", n_missing::INTEGER AS n_missing, count(*)::BIGINT AS records FROM missing_per_row GROUP BY 1, 2"""
 )
 
+STREAMING_MEASUREMENT_STATISTICS_SQL = series_stats.PAIRWISE_COVARIANCE_SQL
+
 STREAMING_POSITION_MEANS_SQL = series_stats.POSITION_MEANS_SQL
 
 STREAMING_LATEST_SERIES_SQL = delivery.LATEST_SERIES_UPSERT_SQL
