@@ -71,6 +71,57 @@ def seeded_start(points: DataFrame, k: int, order: Sequence[Column], features: s
     return np.array([r[0] for r in rows], dtype=np.float64)
 
 
+def oversampled_start(points: DataFrame, k: int, dim: int, key: str, seed: int = 0, rounds: int = 4, features: str = "features") -> np.ndarray:
+    """k starting centroids that lie apart, found in a few passes (fewer if there are fewer different points).
+
+    Each round draws points with a chance in proportion to their squared distance
+    from what was drawn before, about 2 k of them.  All points then vote for their
+    nearest draw, and the weighted draws are reduced to k on the driver.  Draws
+    depend on ``key`` and ``seed`` only.
+    """
+    uniform = lambda n: F.pmod(F.xxhash64(F.lit(seed), F.lit(n), key), F.lit(1 << 52)) / float(1 << 52)
+    first = points.orderBy(uniform(0), key).limit(1).select(features).collect()
+    drawn = np.array([r[0] for r in first], dtype=np.float64).reshape(-1, dim)
+    for n in range(1, rounds + 1 if len(drawn) else 1):
+        away = points.withColumn("_d2", assign_udf([drawn], dim)(F.col(features))[0]["d2"])
+        cost = away.agg(F.sum("_d2")).first()[0]
+        if not cost:
+            break
+        more = away.where(uniform(n) < 2 * k * F.col("_d2") / cost).select(features).collect()
+        drawn = np.unique(np.concatenate([drawn, np.array([r[0] for r in more], dtype=np.float64).reshape(-1, dim)]), axis=0)
+    if len(drawn) <= k:
+        return drawn
+    votes = points.groupBy(assign_udf([drawn], dim)(F.col(features))[0]["cluster"].alias("c")).count().where("c IS NOT NULL").collect()
+    weights = np.zeros(len(drawn))
+    for row in votes:
+        weights[row["c"]] = row["count"]
+    return reduce_weighted(drawn, weights, k, np.random.default_rng(seed))
+
+
+def reduce_weighted(x: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, tries: int = 10) -> np.ndarray:
+    """k centroids of a few weighted points: the best of several seeded starts, each moved until it rests."""
+    best, least = x[:k], np.inf
+    for _ in range(tries):
+        centroids = x[[random.choice(len(x), p=weights / weights.sum())]]
+        while len(centroids) < k:
+            chance = weights * nearest(x, centroids)[1]
+            if not chance.sum():
+                break
+            centroids = np.vstack([centroids, x[random.choice(len(x), p=chance / chance.sum())]])
+        for _ in range(50):
+            of, _ = nearest(x, centroids)
+            mass = np.bincount(of, weights, len(centroids))
+            moved = np.stack([np.bincount(of, weights * column, len(centroids)) for column in x.T], 1) / np.maximum(mass, 1e-300)[:, None]
+            moved[mass == 0] = centroids[mass == 0]
+            if np.allclose(moved, centroids, rtol=1e-12, atol=0):
+                break
+            centroids = moved
+        error = (weights * nearest(x, centroids)[1]).sum()
+        if error < least:
+            best, least = centroids, error
+    return best
+
+
 @dataclass
 class StepResult:
     """One Lloyd step of one model: sizes, error before the move and centroids after it."""

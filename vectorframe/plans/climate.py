@@ -38,17 +38,34 @@ def monthly_station_values(spark: SparkSession, sf_dir: str, target: str | None
     has total 0 and null mean, min and max.
     """
     target = target or job_path(spark, "monthly_values", sf_dir)
-    days = current_series(spark, sf_dir).select("Station", "Measurement", "Year", decode_series("Values").alias("v"))
+    monthly_values(current_series(spark, sf_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def monthly_values(series: DataFrame) -> DataFrame:
+    """(Station, Measurement, Year, month, defined, total, mean, min, max) of each series."""
+    days = series.select("Station", "Measurement", "Year", decode_series("Values").alias("v"))
     starts = np.cumsum((1, *MONTH_DAYS)).tolist()
     months = F.array(*(F.struct(F.lit(m + 1).alias("month"), F.slice("v", starts[m], n).alias("v")) for m, n in enumerate(MONTH_DAYS)))
     known = F.filter("_m.v", lambda x: x.isNotNull()).alias("known")
     rows = days.select("Station", "Measurement", "Year", F.explode(months).alias("_m")).select("Station", "Measurement", "Year", "_m.month", known)
     total, defined = F.aggregate("known", F.lit(0.0), lambda acc, x: acc + x), F.size("known")
-    rows.select(
+    return rows.select(
         "Station", "Measurement", "Year", "month", defined.alias("defined"), total.alias("total"), F.try_divide(total, defined).alias("mean"),
         F.array_min("known").alias("min"), F.array_max("known").alias("max"),
-    ).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    )
+
+
+def station_normals(series: DataFrame) -> DataFrame:
+    """(Station, Measurement, month, years, n_values, normal): the mean of all defined values of a month, over all years.
+
+    series: one current row per station, code and year.  Months without a defined value have no row.
+    """
+    defined = monthly_values(series).where("defined > 0")
+    sums = defined.groupBy("Station", "Measurement", "month").agg(
+        F.count(F.lit(1)).alias("years"), F.sum("defined").cast("long").alias("n_values"), F.sum("total").alias("total")
+    )
+    return sums.select("Station", "Measurement", "month", "years", "n_values", (F.col("total") / F.col("n_values")).alias("normal"))
 
 
 def by_year(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectorframe.operators import features, kmeans
-from vectorframe.plans import digits
+from vectorframe.operators import features, kmeans, quality
+from vectorframe.plans import climate, delivery, digits
+from vectorframe.session import job_path
 from vectorframe.sources import tables
 
 SEED = 42
@@ -229,3 +230,50 @@ def digit_kmeans_purity(spark: SparkSession, sf_dir: str, k: int = DIGIT_CLUSTER
         else:
             rows.append((c, n, labelled, None, None))
     return _steps_frame(spark, rows, PURITY_SCHEMA)
+
+
+ZONE_CODES = ("PRCP", "TMAX", "TMIN")
+ZONE_STARTS = 10
+MOST_STEPS = 200
+
+
+def station_climate_zones(spark: SparkSession, sf_dir: str, k: int = 8, target: str | None = None) -> DataFrame:
+    """Stations in at most eight zones of like yearly course: (Station, zone, distance to the zone's centre).
+
+    A station is described by its monthly normals of three codes, each
+    standardised over all stations that have all of them.  Several starts share
+    each pass; the best is then moved until no station changes its zone.  Below
+    ``target`` lie the tables ``stations``, which is returned, and ``centres``,
+    each zone's centre in the normals' own units.
+    """
+    target = target or job_path(spark, "climate_zones", sf_dir)
+    rows = delivery.valid_weather(spark, sf_dir).where(F.col("Measurement").isin(list(ZONE_CODES)))
+    normals = climate.station_normals(quality.latest_versions(rows))
+    names = [f"{code}_{month:02}" for code in ZONE_CODES for month in range(1, 13)]
+    name = F.format_string("%s_%02d", "Measurement", "month")
+    wide = normals.withColumn("name", name).groupBy("Station").pivot("name", names).agg(F.first("normal"))
+    dim = len(names)
+    whole = points = wide.dropna(subset=names).select("Station", F.array(*names).alias("features")).persist()
+    try:
+        mean = features.position_means(whole, "features", dim).mean
+        std = features.population_std(whole, "features", mean)
+        points = whole.select("Station", features.standardize("features", mean, std).alias("features")).persist()
+        starts = [kmeans.oversampled_start(points, k, dim, "Station", seed) for seed in range(ZONE_STARTS)]
+        centroids = np.zeros((0, dim))
+        if len(starts[0]):
+            run = kmeans.lloyd(points, starts, dim, STEPS, persist=False)
+            centroids = min(run.steps[-1], key=lambda step: step.sse).centroids
+            for _ in range(MOST_STEPS):
+                moved = kmeans.lloyd_step(points, [centroids], dim)[0].centroids
+                if np.allclose(moved, centroids, rtol=1e-12, atol=1e-12):
+                    break
+                centroids = moved
+        centres = [(zone, *(centre * (std + features.STD_EPSILON) + mean).tolist()) for zone, centre in enumerate(centroids)]
+        units = ", ".join(f"{name} double" for name in names)
+        spark.createDataFrame(centres, f"zone int, {units}").coalesce(1).write.mode("overwrite").parquet(f"{target}/centres")
+        zones = kmeans.assign_points(points, centroids, dim).select("Station", F.col("cluster").alias("zone"), "distance")
+        zones.write.mode("overwrite").parquet(f"{target}/stations")
+    finally:
+        points.unpersist()
+        whole.unpersist()
+    return spark.read.parquet(f"{target}/stations")

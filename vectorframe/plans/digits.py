@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorframe.operators import features, pca, vectors
+from vectorframe.operators import features, kmeans, pca, vectors
 from vectorframe.session import job_path
 from vectorframe.sources import tables
 
@@ -162,6 +162,22 @@ def digit_pca_scatter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("id", "label", F.col("_s")[0].alias("pc1"), F.col("_s")[1].alias("pc2"))
 
 
+def digit_label_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable image with the label whose mean image is nearest (the smallest on ties), and the distance.
+
+    Missing pixels take their position's mean.  Without any labelled image, both are null.
+    """
+    images = tables.digit_images(spark, sf_dir)
+    imputed = imputed_images(images, DigitPreparation(0, features.position_means(usable(images), "features", PIXELS).mean, np.zeros(PIXELS)))
+    sums = vectors.vector_sums_wide(imputed.where(F.col("label").isNotNull()), ["label"], "features", PIXELS).orderBy("label").collect()
+    if not sums:
+        return imputed.select("id", "label", F.lit(None).cast("int").alias("predicted"), F.lit(None).cast("double").alias("distance"))
+    means = np.array([r["total"] for r in sums]) / np.array([r["defined"] for r in sums])
+    labels = F.array(*(F.lit(r["label"]) for r in sums))
+    near = kmeans.assign_points(imputed, means, PIXELS)
+    return near.select("id", "label", F.get(labels, F.col("cluster")).alias("predicted"), "distance")
+
+
 def pixel_sums_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per label and pixel position: sum and number of the defined raw pixel values of usable labelled images."""
     rows = usable(tables.digit_images(spark, sf_dir)).where(F.col("label").isNotNull())
