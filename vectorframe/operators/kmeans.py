@@ -71,13 +71,12 @@ def seeded_start(points: DataFrame, k: int, order: Sequence[Column], features: s
     return np.array([r[0] for r in rows], dtype=np.float64)
 
 
-def oversampled_start(points: DataFrame, k: int, dim: int, key: str, seed: int = 0, rounds: int = 4, features: str = "features") -> np.ndarray:
-    """k starting centroids that lie apart, found in a few passes (fewer if there are fewer different points).
+def spread_draws(points: DataFrame, k: int, dim: int, key: str, seed: int = 0, rounds: int = 4, features: str = "features") -> tuple[np.ndarray, np.ndarray]:
+    """Some points that lie apart, and how many of all points are nearest to each.
 
     Each round draws points with a chance in proportion to their squared distance
-    from what was drawn before, about 2 k of them.  All points then vote for their
-    nearest draw, and the weighted draws are reduced to k on the driver.  Draws
-    depend on ``key`` and ``seed`` only.
+    from what was drawn before, about 2 k of them.  Draws depend on ``key`` and
+    ``seed`` only.
     """
     uniform = lambda n: F.pmod(F.xxhash64(F.lit(seed), F.lit(n), key), F.lit(1 << 52)) / float(1 << 52)
     first = points.orderBy(uniform(0), key).limit(1).select(features).collect()
@@ -89,13 +88,17 @@ def oversampled_start(points: DataFrame, k: int, dim: int, key: str, seed: int =
             break
         more = away.where(uniform(n) < 2 * k * F.col("_d2") / cost).select(features).collect()
         drawn = np.unique(np.concatenate([drawn, np.array([r[0] for r in more], dtype=np.float64).reshape(-1, dim)]), axis=0)
-    if len(drawn) <= k:
-        return drawn
     votes = points.groupBy(assign_udf([drawn], dim)(F.col(features))[0]["cluster"].alias("c")).count().where("c IS NOT NULL").collect()
     weights = np.zeros(len(drawn))
     for row in votes:
         weights[row["c"]] = row["count"]
-    return reduce_weighted(drawn, weights, k, np.random.default_rng(seed))
+    return drawn, weights
+
+
+def oversampled_start(points: DataFrame, k: int, dim: int, key: str, seed: int = 0, features: str = "features") -> np.ndarray:
+    """k starting centroids that lie apart, found in a few passes (fewer if there are fewer different points)."""
+    drawn, weights = spread_draws(points, k, dim, key, seed, features=features)
+    return drawn if len(drawn) <= k else reduce_weighted(drawn, weights, k, np.random.default_rng(seed))
 
 
 def reduce_weighted(x: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, tries: int = 10) -> np.ndarray:

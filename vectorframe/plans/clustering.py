@@ -258,9 +258,10 @@ def station_climate_zones(spark: SparkSession, sf_dir: str, k: int = 8, target:
         mean = features.position_means(whole, "features", dim).mean
         std = features.population_std(whole, "features", mean)
         points = whole.select("Station", features.standardize("features", mean, std).alias("features")).persist()
-        starts = [kmeans.oversampled_start(points, k, dim, "Station", seed) for seed in range(ZONE_STARTS)]
-        centroids = np.zeros((0, dim))
-        if len(starts[0]):
+        drawn, weights = kmeans.spread_draws(points, k, dim, "Station")
+        centroids = drawn
+        if len(drawn) > k:
+            starts = [kmeans.reduce_weighted(drawn, weights, k, np.random.default_rng(seed), tries=1) for seed in range(ZONE_STARTS)]
             run = kmeans.lloyd(points, starts, dim, STEPS, persist=False)
             centroids = min(run.steps[-1], key=lambda step: step.sse).centroids
             for _ in range(MOST_STEPS):
