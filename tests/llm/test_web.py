@@ -101,13 +101,28 @@ def test_mix_meets_its_targets(spark):
 def test_sources_smaller_than_a_slot_meet_their_targets(spark):
     rows = [(k, "w " * 500, "large") for k in range(200)] + [(1000 + k, "w " * 7, f"small{k:02}") for k in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = mixing.mix_sources(docs, slot_bits=6).groupBy("source_size", "target", F.when(F.col("doc_id") >= 1000, F.col("doc_id")).alias("of")).agg(F.sum("words").alias("taken")).collect()
+    found = mixing.mix_sources(docs, block_words=2400).groupBy("source_size", "target", F.when(F.col("doc_id") >= 1000, F.col("doc_id")).alias("of")).agg(F.sum("words").alias("taken")).collect()
     assert len(found) == 41 and all(abs(r.taken - r.target) <= 0.5 for r in found)
 
 
+def test_slots_follow_the_van_der_corput_points(spark):
+    sizes = spark.createDataFrame([("a", 4000), ("b", 150), ("c", 1), ("d", 900), ("e", 0)], "source string, source_size long")
+    for block_words in (8000, 100, 3):
+        covers = mixing.with_slots(mixing.source_targets(sizes), block_words)
+        turns = covers.withColumn("turn", F.explode(F.expr("sequence(0L, turns - 1)")))
+        found = turns.select("source", "bits", "first_point", "end_point", "turn", mixing.slot_of_turn().alias("slot")).collect()
+        by_source = defaultdict(list)
+        for r in sorted(found, key=lambda r: r.turn):
+            by_source[r.source, r.bits, r.first_point, r.end_point].append(r.slot)
+        assert {key[0] for key in by_source} == set("abcd")
+        for (_, bits, first, end), slots in by_source.items():
+            point = lambda k: int(f"{k:0{bits}b}"[::-1], 2) if bits else 0
+            assert slots == [k for k in range(2**bits) if first <= point(k) < end]
+
+
 def test_every_stretch_of_the_mix_has_the_target_shares(spark):
     docs = spark.createDataFrame([(k, "w " * 50, "ab"[k % 2]) for k in range(400)], "doc_id long, text string, source string")
-    slots = [r for r in mixing.mix_sources(docs).filter("words > 0").collect()]
+    slots = [r for r in mixing.mix_sources(docs, block_words=2).filter("words > 0").collect()]
     last, shares = max(r.slot for r in slots), []
     for k in range(10):
         part = [r for r in slots if k <= 10 * r.slot / (last + 1) < k + 1]

@@ -1,6 +1,6 @@
 """Mix sources to target weights with a low-discrepancy schedule of equal-word blocks.
 
-The mix is a row of 2**m slots, each holding one block of words.  Slot k goes to
+The mix is a row of 2**m slots, each holding one block of up to BLOCK_WORDS words.  Slot k goes to
 the source whose share of the cumulative targets covers the k-th van der Corput
 point, so every stretch of the mix holds the sources in their target shares.
 The documents of a source, in a seeded shuffled order, form one long row of
@@ -8,19 +8,20 @@ words that is repeated up to the source's target and cut into one block for each
 of its slots.  Every source meets its target to the word; one too small for a
 slot of its own shares a slot with its neighbour.
 
-Everything is DataFrame operations.  Word offsets within a source come from two
+Everything is DataFrame operations.  A block's slot follows from its number by a
+formula, so no schedule is kept however many slots there are.  Word offsets within a source come from two
 levels of running sums, so a source that holds most of the documents is spread
 over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)
-#: At most 2**SLOT_BITS slots.  The schedule has a row for each, and one for each source that shares a slot.
-SLOT_BITS = 17
+#: Most words in a slot's block, but for sources that share a slot.  The number of slots grows with the words of the mix.
+BLOCK_WORDS = 1024
 #: Parts into which the shuffled order of each source is cut to add up word offsets.
 ORDER_PARTS = 4096
 
@@ -58,30 +59,37 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5, most:
     )
 
 
-def slot_schedule(targets: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
-    """Slots of each source with a target: (source_rank, turns, turn, slot).
+def with_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Add `bits` (the mix has 2**bits slots) and the points `first_point` to `end_point` - 1 that a source's share covers.
 
-    `turns` is the source's number of slots, at least one, and `turn` counts them in the order of the mix.
+    `turns` is their number, the source's slots: at least one, and null for a source without a target.
     """
-    everything = Window.partitionBy()
-    bits = F.least(F.lit(slot_bits), F.floor(F.log2(F.greatest(F.sum("target").over(everything), F.lit(1.0))))).cast("int")
-    slots = F.pow(F.lit(2.0), F.col("bits"))
+    blocks = F.sum("target").over(Window.partitionBy()) / F.lit(float(block_words))
+    slots = F.expr("shiftleft(1L, bits)")
     start = F.coalesce(F.lag("share_end").over(Window.orderBy("source_rank")), F.lit(0.0))
-    points = (
-        targets.withColumn("bits", bits)
-        .withColumn("from", F.least(F.round(start * slots), slots - 1).cast("long"))
-        .withColumn("to", F.greatest(F.round(F.col("share_end") * slots).cast("long"), F.col("from") + 1))
-        .filter("target > 0")
-        .withColumn("turns", F.expr("to - from"))
-        .withColumn("point", F.explode(F.expr("sequence(from, to - 1)")))
+    return (
+        targets.withColumn("bits", F.greatest(F.when(blocks > 1, F.ceil(F.log2(blocks))), F.lit(0)).cast("int"))
+        .withColumn("first_point", F.least(F.round(start * slots).cast("long"), slots - 1))
+        .withColumn("end_point", F.greatest(F.round(F.col("share_end") * slots).cast("long"), F.col("first_point") + 1))
+        .withColumn("turns", F.when(F.col("target") > 0, F.col("end_point") - F.col("first_point")))
     )
-    # The k-th van der Corput point is k with its bits reversed, so slots follow from the points a share covers.
-    slot = F.conv(F.reverse(F.lpad(F.bin("point"), F.col("bits"), F.lit("0"))), 2, 10).cast("long")
-    turn = F.row_number().over(Window.partitionBy("source_rank").orderBy("slot")) - 1
-    return points.withColumn("slot", F.coalesce(slot, F.lit(0))).withColumn("turn", turn).select("source_rank", "turns", "turn", "slot")
 
 
-def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0, slot_bits: int = SLOT_BITS, keep: tuple[str, ...] = ()) -> DataFrame:
+def slot_of_turn() -> Column:
+    """The slot of a source's block number `turn`, from the columns of `with_slots`.
+
+    The k-th van der Corput point is k with its bits reversed.  Of the slots whose
+    points the source covers, this is the one of rank `turn`.  It is found bit by
+    bit, the highest first: a point's lowest `level` bits are known by then, and so
+    is how many covered points go on with a 0.
+    """
+    zeros = "shiftright(end_point - at.point - 1, level + 1) - shiftright(first_point - at.point - 1, level + 1)"
+    one = f"named_struct('turn', at.turn - ({zeros}), 'point', at.point + shiftleft(1L, level), 'slot', at.slot + shiftleft(1L, bits - 1 - level))"
+    start = "named_struct('turn', turn, 'point', 0L, 'slot', 0L)"
+    return F.expr(f"if(turn is null, null, aggregate(sequence(0, bits), {start}, (at, level) -> if(at.turn < {zeros}, at, {one})).slot)")
+
+
+def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0, block_words: int = BLOCK_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pieces of documents in the mix: one row per document, pass and slot.
 
     docs: `doc_id`, `text`, `source`; other columns are not read, but for those to
@@ -96,10 +104,9 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: floa
         *keep, F.monotonically_increasing_id().alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"), "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    schedule = slot_schedule(targets, slot_bits)
     wanted = F.greatest(F.round("target"), F.lit(1)).cast("long").alias("wanted")
-    known = targets.select(F.col("source").alias("of"), "source_rank", "source_size", "target", wanted)
-    turns = schedule.select("source_rank", "turns").distinct()
+    slots = with_slots(targets, block_words)
+    known = slots.select(F.col("source").alias("of"), "source_rank", "source_size", "target", wanted, "bits", "first_point", "end_point", "turns")
 
     placed = sized.join(known, F.col("source").eqNullSafe(F.col("of"))).withColumn("part", F.pmod("order", F.lit(ORDER_PARTS)))
     parts = placed.groupBy("source_rank", "part").agg(F.sum("size").alias("part_size"))
@@ -111,7 +118,6 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: floa
         .join(parts, ["source_rank", "part"])
         .withColumn("end", F.col("end") + F.col("part_start"))
         .withColumn("start", F.col("end") - F.col("size"))
-        .join(turns, "source_rank", "left")
     )
     # Pass p over a source goes on at word p * source_size of its repeated row, which ends after `wanted` words.
     passes = placed.withColumn("pass", F.explode_outer(F.expr("if(size > 0 and start < wanted, sequence(0L, (wanted - 1 - start) div source_size), null)")))
@@ -119,7 +125,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, most: floa
     # Turn t takes the words from floor(t * wanted / turns) up to the start of turn t + 1.
     pieces = passes.withColumn("turn", F.explode_outer(F.expr("sequence(((start + 1) * turns - 1) div wanted, (end * turns - 1) div wanted)")))
     words = F.expr("least(end, (turn + 1) * wanted div turns) - greatest(start, turn * wanted div turns)")
-    return pieces.join(schedule.drop("turns"), ["source_rank", "turn"], "left").select(
+    return pieces.withColumn("slot", slot_of_turn()).select(
         *keep, "row", "doc_id", "size", "source_size", "target", "slot", "pass", F.when(F.col("slot").isNotNull(), words).otherwise(0).alias("words")
     )
 
