@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from oracle import compare, duckdb_connection
+from vectorframe.functions.codes import CORE_CODES
 from vectorframe.operators import batches
 from vectorframe.plans import delivery, series_stats, weather
 from vectorframe.streaming import jobs
@@ -103,6 +107,43 @@ def test_covariance_in_batches_equals_one_pass(spark, sf0001, tmp_path):
     assert compare(parts, series_stats.grouped_pca(spark, sf0001).select("Measurement", "component", "eigenvalue").toPandas(), rel=1e-6) == []
 
 
+def test_station_normals_follow_revisions(spark, sf0001, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target = jobs.StreamTarget(str(tmp_path / "ck"), str(tmp_path / "result"))
+    pq.write_table(pq.read_table(tables.table_path(sf0001, "element_codes")), str(landing / "element_codes.parquet"))
+    table = pq.read_table(tables.table_path(sf0001, "weather_series"))
+    # Newest deliveries first: older versions that come later must change nothing.
+    pq.write_table(table.slice(200), str(landing / "weather_series-000.parquet"))
+    jobs.streaming_station_normals(spark, str(landing), target, max_files_per_trigger=1)
+    pq.write_table(table.slice(0, 90), str(landing / "weather_series-001.parquet"))
+    pq.write_table(table.slice(90, 110), str(landing / "weather_series-002.parquet"))
+    got = jobs.streaming_station_normals(spark, str(landing), target, max_files_per_trigger=1).toPandas()
+    current = duckdb_connection(sf0001).sql(delivery.LATEST_SERIES_UPSERT_SQL).df()
+    assert compare(got, _normals(current)) == []
+
+    # Made-up revisions: every series of one station is withdrawn, each of its days being missing now.
+    core = current[current["Measurement"].isin(CORE_CODES)]
+    gone = core["Station"].iloc[0]
+    withdrawn = core[core["Station"] == gone].assign(Values=np.full(365, np.nan, "<f2").tobytes(), loaded_at=pd.Timestamp("2020-01-01", tz="UTC"))
+    pq.write_table(pa.Table.from_pandas(withdrawn[table.column_names], table.schema, preserve_index=False), str(landing / "weather_series-003.parquet"))
+    got = jobs.streaming_station_normals(spark, str(landing), target).toPandas()
+    assert compare(got, _normals(current[current["Station"] != gone])) == [] and gone not in set(got["Station"])
+
+
+def _normals(current):
+    month = np.repeat(np.arange(1, 13), [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31])
+    rows = []
+    for (station, code), series in current[current["Measurement"].isin(CORE_CODES)].groupby(["Station", "Measurement"]):
+        x = np.stack([np.frombuffer(v, "<f2").astype(float) for v in series["Values"]])
+        for m in range(1, 13):
+            part = x[:, month == m]
+            known = ~np.isnan(part)
+            if known.any():
+                rows.append((station, code, m, int(known.any(1).sum()), int(known.sum()), part[known].mean()))
+    return pd.DataFrame(rows, columns=["Station", "Measurement", "month", "years", "n_values", "normal"])
+
+
 @pytest.mark.parametrize("layout", ["file", "deliveries", "folder"])
 def test_stream_reads_every_layout_and_no_other_table(spark, sf0001, tmp_path, layout):
     table = pq.read_table(tables.table_path(sf0001, "weather_series"))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vectorframe.functions.codes import CORE_CODES
 from vectorframe.functions.series import DAYS_PER_YEAR, count_missing, is_valid_series
 from vectorframe.operators import batches, pca, quality, vectors
-from vectorframe.plans import delivery, series_stats
+from vectorframe.plans import climate, delivery, series_stats
 from vectorframe.plans.decode_sql import MISSING_PER_ROW_CTE
 from vectorframe.session import job_path
 from vectorframe.sources import tables
@@ -175,6 +175,36 @@ def streaming_latest_series(spark: SparkSession, sf_dir: str, target: StreamTarg
     return quality.current_series(spark, latest)
 
 
+def streaming_station_normals(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Monthly normals of every station's core codes over its current series, kept up to date batch by batch.
+
+    Returns (Station, Measurement, month, years, n_values, normal).  A revised
+    series replaces its earlier version, so normals are not running sums: a batch
+    recomputes those of the stations and codes that it delivers, from their
+    current series, and leaves all others as they are.
+    """
+    target = target or StreamTarget.of(spark, "station_normals", sf_dir)
+    codes = tables.element_codes(spark, sf_dir)
+    latest, normals = f"{target.result}/latest", f"{target.result}/normals"
+    key, months = ["Station", "Measurement"], "months array<struct<month int, years long, n_values long, normal double>>"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        valid = quality.valid_rows(quality.tag_weather_rows(batch, codes))
+        quality.add_delivery(valid.where(F.col("Measurement").isin(list(CORE_CODES))), latest, batch_id)
+        delivered = spark.read.schema(tables.SCHEMAS["weather_series"]).parquet(f"{latest}/batch={batch_id}").select(*key).distinct()
+        series = batches.read_batches(spark, latest, tables.SCHEMAS["weather_series"]).join(delivered, key, "left_semi")
+        found = climate.station_normals(quality.latest_versions(series)).groupBy(*key).agg(
+            F.sort_array(F.collect_list(F.struct("month", "years", "n_values", "normal"))).alias("months")
+        )
+        # A revision may leave a station without any value: its normals are then replaced by none.
+        changed = delivered.join(found, key, "left").withColumn("made_by", F.lit(batch_id).cast("long"))
+        batches.write_batch(changed, normals, batch_id)
+
+    merge_batches(table_stream(spark, sf_dir, "weather_series", max_files_per_trigger), target, merge)
+    kept = batches.read_batches(spark, normals, f"Station string, Measurement string, {months}, made_by long")
+    return kept.groupBy(*key).agg(F.max_by("months", "made_by").alias("months")).select(*key, F.inline("months"))
+
+
 def streaming_measurement_statistics(spark: SparkSession, sf_dir: str, target: StreamTarget | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running day covariance of each core code, with its principal components in a second table.
 
