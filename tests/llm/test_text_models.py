@@ -180,6 +180,20 @@ def test_perplexity_tells_foreign_words(spark, odd_docs, no_docs):
     assert all(r.kept for r in kneser_ney.judge_perplexity(docs, labels.limit(0)).collect())
 
 
+def test_half_of_all_trusted_texts_train_the_model(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "BLOCK_BYTES", 50_000)
+    rows = [(k, prose(k, 6), "en") for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "1 quality")
+    taught = docs.where("pmod(xxhash64(doc_id), 1048576) < 524288")
+    assert 2800 < taught.count() < 3200
+    model = kneser_ney.train(taught.select("text"))
+    two, one, word, first = kneser_ney.trigrams(find_words(kneser_ney.pa.array([text for _, text, _ in rows]), lower=True))
+    expected = np.exp(-np.add.reduceat(kneser_ney.log_probabilities(model, two, one, word), first[:-1]) / np.diff(first))
+    found = {r.doc_id: r.perplexity for r in kneser_ney.judge_perplexity(docs, labels).collect()}
+    assert np.allclose([found[k] for k in range(6000)], expected, rtol=1e-4)
+
+
 def test_probabilities_add_up_to_one(spark):
     words = "a b a c a b b c".split()
     model = kneser_ney.train(spark.createDataFrame([(" ".join(words),), ("b c a",)], "text string"))
