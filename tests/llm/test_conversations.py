@@ -63,6 +63,21 @@ def test_pieces_give_the_whole_output_for_any_template(window):
     assert learned == [said.strip() if role == "assistant" else "" for role, said in turns]
 
 
+def test_turns_far_back_count(spark):
+    def quoting(messages):
+        """A template that repeats the first text in every turn, and marks the first turn once there are ten."""
+        return "!" * (len(messages) >= 10) + "".join(f"{messages[0]['content']}: {m['content']}\n" for m in messages)
+
+    # Made-up turns.
+    rows = [(1, k, ["user", "assistant"][k % 2], f"text {k}") for k in range(14)]
+    formatted = format_conversations(table(spark, rows), quoting)
+    text = ""
+    for r in formatted.collect():
+        text = text[: len(text) - r.replaced] + r.piece
+    assert text == quoting([{"role": role, "content": said} for _, _, role, said in rows])
+    assert [r.position for r in rewritten_conversations(formatted).collect()] == [9]
+
+
 def test_rewritten_history_is_found(spark):
     def forgetful(messages):
         """A template that drops what earlier turns have in parentheses."""
