@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from vectorframe.operators import vectors
+from vectorframe.operators import features, kmeans, vectors
 from vectorframe.plans import clustering, digits, series_stats
 from vectorframe.sources import tables
 
@@ -219,3 +221,34 @@ def test_station_regions_match_brute_force(spark, sf001):
     got = clustering.station_position_clusters(spark, sf001).orderBy("cluster").toPandas()
     assert got["n_points"].tolist() == n.tolist()
     assert np.allclose(got[["x", "y"]].to_numpy(), moved, rtol=1e-9)
+
+
+def test_long_batches_of_images_are_handled_in_small_pieces():
+    images = np.random.default_rng(1).random((6000, 784))
+    column = pa.ListArray.from_arrays(np.arange(0, images.size + 1, 784, dtype=np.int32), images.ravel())
+    assign = kmeans.assign_udf([images[:3]], 784).func
+    tracemalloc.start()
+    found = assign(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < images.nbytes / 4
+    assert [row[0]["cluster"] for row in found.to_pylist()] == kmeans.nearest(images, images[:3])[0].tolist()
+
+
+def test_imputed_and_standardised_vectors_need_no_python(spark):
+    df = spark.createDataFrame([(1, [1.0, None, 5.0]), (2, [float("nan"), 4.0, 5.0]), (3, [1.0]), (4, None)], "id int, v array<double>")
+    means, stds = np.array([1.0, 3.0, 4.0]), np.array([1.0, 2.0, 0.5])
+    full = df.select("id", features.impute("v", means).alias("v"))
+    out = full.select("id", "v", features.standardize("v", means, stds, eps=0).alias("z"))
+    assert "Python" not in out._jdf.queryExecution().toString()
+    rows = {r.id: (r.v, r.z) for r in out.collect()}
+    assert rows == {1: ([1, 3, 5], [0, 0, 2]), 2: ([1, 4, 5], [0, 0.5, 2]), 3: (None, None), 4: (None, None)}
+
+
+def test_sums_over_several_pieces(spark, monkeypatch):
+    x = np.random.default_rng(2).random((50, 4))
+    df = spark.createDataFrame([(k % 3, row) for k, row in enumerate(x.tolist())], "g int, v array<double>").coalesce(1)
+    monkeypatch.setattr(vectors, "PIECE_VALUES", 28)
+    assert sum(len(piece) for piece in vectors.pieces(iter([pa.array(range(50))]), 4)) == 50
+    sums = {r.g: r.total for r in vectors.vector_sums_wide(df, ["g"], "v", 4).collect()}
+    assert all(np.allclose(sums[g], x[g::3].sum(0)) for g in range(3))

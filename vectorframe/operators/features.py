@@ -2,13 +2,14 @@
 
 Fitting reduces the whole table to per-position statistics (d numbers each)
 with the vector accumulators; only those model-sized arrays reach the
-driver.  Applying a fitted model is an Arrow-batched UDF that transforms a
-whole batch with one NumPy expression, so rows never pass through Python one
-at a time and no table is joined with the model.
+driver.  Imputation and standardisation are column expressions that hold the
+model's numbers, so no table is joined with it and no row passes through Python;
+scores are matrix products in Arrow batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectorframe.operators.vectors import list_matrix, vector_sums_wide
+from vectorframe.operators.vectors import list_matrix, pieces, vector_sums_wide
 
 # Added to a standard deviation before dividing, so a constant position maps to 0.
 STD_EPSILON = 1e-10
@@ -56,19 +57,15 @@ def position_means(df: DataFrame, vector: str, dim: int) -> PositionStats:
     return PositionStats(rows, mean, defined)
 
 
-def impute(vector: Column | str, means: np.ndarray) -> Column:
-    """Replace null or NaN elements by the position's mean; vectors of another length become null."""
-    fill = np.asarray(means, dtype=np.float64)
-    dim = len(fill)
+def _elementwise(vector: Column | str, numbers: np.ndarray, apply: Callable[[Column, Column], Column]) -> Column:
+    """``apply`` to each element and the number at its position; vectors of another length become null."""
+    c = F.col(vector) if isinstance(vector, str) else vector
+    return F.when(F.size(c) == len(numbers), F.zip_with(c, F.lit(np.asarray(numbers, dtype=np.float64)), apply))
 
-    def apply(values: pa.Array) -> pa.Array:
-        ok, x = list_matrix(values, dim)
-        missing = np.isnan(x)
-        if missing.any():
-            x = np.where(missing, fill, x)
-        return _list_array(x, ok)
 
-    return F.arrow_udf(apply, T.ArrayType(T.DoubleType()))(F.col(vector) if isinstance(vector, str) else vector)
+def impute(vector: Column | str, means: np.ndarray) -> Column:
+    """Replace null or NaN elements by the position's mean; vectors of another length become null."""
+    return _elementwise(vector, means, lambda x, mean: F.coalesce(F.nanvl(x, mean), mean))
 
 
 def population_std(df: DataFrame, vector: str, means: np.ndarray) -> np.ndarray:
@@ -84,15 +81,8 @@ def population_std(df: DataFrame, vector: str, means: np.ndarray) -> np.ndarray:
 
 def standardize(vector: Column | str, means: np.ndarray, stds: np.ndarray, eps: float = STD_EPSILON) -> Column:
     """(x - mean) / (std + eps) per position of complete vectors."""
-    centre = np.asarray(means, dtype=np.float64)
-    scale = np.asarray(stds, dtype=np.float64) + eps
-    dim = len(centre)
-
-    def apply(values: pa.Array) -> pa.Array:
-        ok, x = list_matrix(values, dim)
-        return _list_array((x - centre) / scale, ok)
-
-    return F.arrow_udf(apply, T.ArrayType(T.DoubleType()))(F.col(vector) if isinstance(vector, str) else vector)
+    centred = _elementwise(vector, means, lambda x, mean: x - mean)
+    return F.zip_with(centred, F.lit(np.asarray(stds, dtype=np.float64) + eps), lambda x, scale: x / scale)
 
 
 def project(vector: Column | str, components: np.ndarray) -> Column:
@@ -101,8 +91,8 @@ def project(vector: Column | str, components: np.ndarray) -> Column:
     dim = basis.shape[1]
 
     def apply(values: pa.Array) -> pa.Array:
-        ok, x = list_matrix(values, dim)
-        return _list_array(x @ basis.T, ok)
+        scores = [_list_array(x @ basis.T, ok) for ok, x in (list_matrix(piece, dim) for piece in pieces([values], dim))]
+        return pa.concat_arrays(scores) if scores else pa.array([], pa.list_(pa.float64()))
 
     return F.arrow_udf(apply, T.ArrayType(T.DoubleType()))(F.col(vector) if isinstance(vector, str) else vector)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectorframe.operators.vectors import merge_vectors, list_matrix
+from vectorframe.operators.vectors import list_matrix, merge_vectors, pieces
 
 
 def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +44,10 @@ def assign_udf(models: Sequence[np.ndarray], dim: int):
     models = [np.asarray(m, dtype=np.float64) for m in models]
 
     def assign(features: pa.Array) -> pa.Array:
+        parts = [assign_piece(piece) for piece in pieces([features], dim)]
+        return pa.concat_arrays(parts) if parts else assign_piece(features)
+
+    def assign_piece(features: pa.Array) -> pa.Array:
         ok, x = list_matrix(features, dim)
         n = len(ok)
         clusters, dists = [], []
@@ -153,7 +157,7 @@ def lloyd_step(points: DataFrame, models: Sequence[np.ndarray], dim: int, featur
 
     def fold(batches):
         acc = [np.zeros((len(m), width)) for m in models]
-        for batch in batches:
+        for batch in pieces(batches, dim):
             ok, x = list_matrix(batch.column(features), dim)
             if not len(x):
                 continue

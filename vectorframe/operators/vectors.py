@@ -17,7 +17,7 @@ merge.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ from vectorframe.functions.series import decode_float16_matrix
 
 # Upper bound on keys a task accumulates before it emits its partials early.
 MAX_OPEN_KEYS = 64
+# Vector elements handled at a time: a batch of 10,000 images takes 63 MB, and each intermediate result as much again.
+PIECE_VALUES = 1 << 18
 
 
 def list_matrix(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +55,14 @@ def list_matrix(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return ok, flat.reshape(-1, dim)
 
 
+def pieces(batches: Iterable[pa.RecordBatch | pa.Array], dim: int) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows in slices of at most about ``PIECE_VALUES`` vector elements, so that what is computed from one stays small."""
+    rows = max(1, PIECE_VALUES // max(1, dim))
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _key_ids(batch: pa.RecordBatch, keys: Sequence[str], rows: np.ndarray):
     """Group ids for the selected ``rows`` of the batch and the distinct key tuples in id order (nulls are keys too)."""
     n = int(rows.sum())
@@ -132,19 +142,19 @@ def _merge_round(partial: DataFrame, keys: Sequence[str], column: str, name: str
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            values = batch.column(column)
-            width = int(pc.list_value_length(values)[0].as_py())
-            ok, x = list_matrix(values, width)
-            ids, tuples = _key_ids(batch, keys, ok)
-            order, sorted_ids, starts = _segments(ids)
-            sums = np.add.reduceat(x[order], starts, axis=0)
-            for s_index, start in enumerate(starts):
-                t = tuples[sorted_ids[start]]
-                acc = state.get(t)
-                if acc is None:
-                    state[t] = sums[s_index].copy()
-                else:
-                    acc += sums[s_index]
+            width = int(pc.list_value_length(batch.column(column))[0].as_py())
+            for piece in pieces([batch], width):
+                ok, x = list_matrix(piece.column(column), width)
+                ids, tuples = _key_ids(piece, keys, ok)
+                order, sorted_ids, starts = _segments(ids)
+                sums = np.add.reduceat(x[order], starts, axis=0)
+                for s_index, start in enumerate(starts):
+                    t = tuples[sorted_ids[start]]
+                    acc = state.get(t)
+                    if acc is None:
+                        state[t] = sums[s_index].copy()
+                    else:
+                        acc += sums[s_index]
         if state:
             tuples = list(state)
             width = len(state[tuples[0]])
@@ -193,7 +203,7 @@ def vector_partial_sums(
             state.clear()
             return pa.RecordBatch.from_arrays(arrays, schema=out_arrow)
 
-        for batch in batches:
+        for batch in pieces(batches, dim):
             ok, x = list_matrix(batch.column(vector), dim)
             if not len(x):
                 continue
@@ -361,7 +371,7 @@ def cross_product_sums(df: DataFrame, keys: Sequence[str], vector: str, dim: int
             state.clear()
             return out
 
-        for batch in batches:
+        for batch in pieces(batches, dim):
             ok, x = list_matrix(batch.column(vector), dim)
             if not len(x):
                 continue
@@ -481,7 +491,7 @@ def element_value_counts(df: DataFrame, keys: Sequence[str], vector: str, dim: i
             held[0] = 0
             return pa.RecordBatch.from_arrays(arrays, schema=out_arrow)
 
-        for batch in batches:
+        for batch in pieces(batches, dim):
             ok, x = list_matrix(batch.column(vector), dim)
             if not len(x):
                 continue
