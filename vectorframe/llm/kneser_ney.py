@@ -103,7 +103,7 @@ def fit(texts: DataFrame) -> tuple[DataFrame, float]:
     p2 = p2.checkpoint()
     p3, b3 = smoothed(three.select(F.col("k3").alias("gram"), "c3", F.col("k2").alias("rest"), "n"), "c3", p2)
     values = [rows.select(F.lit(kind).alias("kind"), "gram", F.log("p").cast("float").alias("log")) for kind, rows in ((PROBABILITY, p1), (PROBABILITY, p2), (PROBABILITY, p3), (BACK_OFF, b2), (BACK_OFF, b3))]
-    return reduce(DataFrame.unionAll, values), float(np.log(unknown))
+    return reduce(DataFrame.unionAll, values), np.log(unknown)
 
 
 def in_order(keys: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
