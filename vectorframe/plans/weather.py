@@ -301,8 +301,8 @@ def daily_values_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one row per day of every valid series as a Parquet table and return that table."""
     path = job_path(spark, "daily_values", sf_dir)
     w = tables.weather(spark, sf_dir)
-    # Every input row becomes 365 output rows, so a narrow scan is spread over all cores first.
-    write_daily_values(daily_rows(tables.spread_if_narrow(w)), path)
+    # Every input row becomes 365 output rows, so the packed series are dealt evenly to all cores first.
+    write_daily_values(daily_rows(tables.spread_evenly(w)), path)
     return spark.read.parquet(path)
 
 
@@ -313,8 +313,18 @@ SELECT "Station", "Measurement", "Year", loaded_at, day::INTEGER AS day, value F
 
 
 def write_daily_values(daily: DataFrame, path: str) -> None:
-    """Write daily rows as a Parquet table (replaced on rerun); each task writes the days of its own records."""
-    daily.write.mode("overwrite").parquet(path)
+    """Write daily rows as a Parquet table (replaced on rerun); each task writes the days of its own records.
+
+    Times are stored as 64-bit microseconds: Spark's default, 12 bytes long, takes
+    a quarter more time for the whole table and has no statistics to filter by.
+    """
+    settings, kind = daily.sparkSession.conf, "spark.sql.parquet.outputTimestampType"
+    before = settings.get(kind)
+    settings.set(kind, "TIMESTAMP_MICROS")
+    try:
+        daily.write.mode("overwrite").parquet(path)
+    finally:
+        settings.set(kind, before)
 
 
 # What the summary of each element code holds: column to functions.

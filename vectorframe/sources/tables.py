@@ -133,3 +133,18 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, NARROW_SPLITS + 1) else df
+
+
+# Tasks for each core where every row becomes many: with equal shares, no core waits long for the last task.
+TASKS_PER_CORE = 2
+
+
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Deal the rows of a plain scan in equal shares to a multiple of the cluster's cores.
+
+    For jobs that make far more rows than they read.  Splits follow files and
+    row groups: a few more of them than cores take twice as long as one for
+    each core.  Larger scans keep at least as many tasks as they have splits.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * max(TASKS_PER_CORE, -(-df.rdd.getNumPartitions() // cores)))
