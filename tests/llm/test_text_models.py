@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pathlib
 import random
 import zlib
 from collections import Counter
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from texts import prose
 
+from vectorframe import session
 from vectorframe.llm import decontamination, exchange, hidden_markov, kneser_ney, quality_outliers, toxicity
 from vectorframe.llm.words import find_words
 
@@ -194,6 +196,18 @@ def test_half_of_all_trusted_texts_train_the_model(spark, monkeypatch):
     assert np.allclose([found[k] for k in range(6000)], expected, rtol=1e-4)
 
 
+def test_model_takes_less_room_than_its_texts(spark):
+    pick = random.Random(5)
+    # Words made up for the test: most runs of three are seen once.
+    rows = [(k, " ".join(f"word{pick.randrange(3000)}" for _ in range(400)), "en") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    folder = pathlib.Path(session.checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(path.stat().st_size for path in folder.rglob("*") if path.is_file())
+    before = size()
+    assert kneser_ney.judge_perplexity(docs, docs.selectExpr("doc_id", "1 quality")).count() == 300
+    assert size() - before < sum(len(text) for _, text, _ in rows)
+
+
 def test_probabilities_add_up_to_one(spark):
     words = "a b a c a b b c".split()
     model = kneser_ney.train(spark.createDataFrame([(" ".join(words),), ("b c a",)], "text string"))

@@ -1,12 +1,14 @@
 """Judge text quality by its perplexity under a Kneser-Ney model of trusted text.
 
 A trigram model with interpolated modified Kneser-Ney smoothing is trained on
-documents labelled as good.  Counts, continuation counts and the smoothed
-probabilities are tables keyed by hashed n-grams, built by aggregation and by
-joins on the shorter n-gram.  The model grows with the trusted texts, so no task
-holds it: each block of documents asks for the n-grams that it contains.  Half
-of the trusted documents train the model.  A document is kept if its perplexity
-is not above a high quantile of that of the other half in its language.
+documents labelled as good.  The model is a table of counts, keyed by hashed
+n-grams and dealt into shards of the key space; probabilities are worked out
+from the counts where they are needed.  The model grows with the trusted texts,
+so no task holds it: each block of documents asks for the n-grams that it
+contains.  Keys and counts travel as sorted, compressed arrays, and blocks are
+scored in a few rounds, so the files between steps stay small beside the texts.
+Half of the trusted documents train the model.  A document is kept if its
+perplexity is not above a high quantile of that of the other half in its language.
 """
 
 from __future__ import annotations
@@ -16,13 +18,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorframe.llm.exchange import ASK, BLOCK, BLOCKS_PER_SHARD, ask, contains, in_blocks
+from vectorframe.llm.exchange import BLOCK, BLOCKS_PER_SHARD, in_blocks
 from vectorframe.llm.words import Words, chunks, find_words, mix
-from vectorframe.session import checkpoint_root
+from vectorframe.session import checkpoint_root, short_lived_shuffles
 
 #: Quantile of trusted perplexities beyond which a document is rejected.
 QUANTILE = 0.995
@@ -30,11 +31,23 @@ QUANTILE = 0.995
 LEAST_TEXTS = 30
 #: Up to this many languages, their thresholds are broadcast; more are joined by key.
 MOST_BROADCAST = 10_000
+#: Up to this many ids of training texts are broadcast; with more, texts are shuffled to meet them.
+MOST_IDS = 4_000_000
+#: Rounds in which blocks are scored: only one round's texts and n-grams are on disk at a time.
+ROUNDS = 8
+#: Words whose n-grams are sent together.
+WORDS_AT_ONCE = 1 << 20
 BEGIN, END = np.uint64(0xB3619), np.uint64(0xE0D)
 
-#: What a value of the model is: an n-gram's log probability, or the log weight with which a context backs off.
-PROBABILITY, BACK_OFF = -1, -2
-ANSWER = "block long, kind long, keys binary, logs binary"
+#: Bits of an n-gram's key.  Fewer bits take less room; an unknown n-gram passes for one of a thousand million with probability 4e-6.
+KEY_BITS = 48
+#: Counts of an n-gram: its uses; as a single word, the different words before it; as a context, the uses of
+#: what follows it and the numbers of n-grams that continue it once, twice and more often.
+USES, BEFORE, TOTAL, ONCE, TWICE, MORE = range(6)
+#: Numbers of trigrams and of bigrams with a count of 1 to 4, the same of words, and the number and sum of words' counts.
+SEEN = 14
+TEXT_GRAMS = "shard int, n long, n_words long, words binary, grams binary"
+GRAMS = "block long, shard int, n long, keys binary, counts binary, seen binary"
 SCORES = "doc_id long, lang string, n_words long, log_perplexity double"
 
 
@@ -43,7 +56,32 @@ def key(*words: np.ndarray) -> np.ndarray:
     out = words[0]
     for word in words[1:]:
         out = mix(out * np.uint64(0x9E3779B97F4A7C15) + word)
-    return out
+    return out >> np.uint64(64 - KEY_BITS)
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of keys, so sorted keys of a shard lie close together."""
+    return (keys * np.uint64(shards)) >> np.uint64(KEY_BITS)
+
+
+def packed(rows: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, compressed.  Bytes of equal weight lie together, so small numbers take little room."""
+    return pa.compress(np.ascontiguousarray(rows.view(np.uint8).reshape(len(rows), -1).T), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, count: int, width: int, kind: type = np.int64) -> np.ndarray:
+    """The array of `count` rows of `width` numbers that `packed` made these bytes of."""
+    planes = np.frombuffer(pa.decompress(data, count * width * 8, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width * 8, count).T).view(kind)
+
+
+def steps(keys: np.ndarray) -> bytes:
+    """Sorted keys, packed as the differences between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def from_steps(data: bytes, count: int) -> np.ndarray:
+    return np.cumsum(unpacked(data, count, 1, np.uint64).ravel(), dtype=np.uint64)
 
 
 def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,110 +96,221 @@ def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return two, one, tokens, first
 
 
-def discounts(counts: DataFrame) -> Column:
-    """Discount for column n by the modified Kneser-Ney estimates from the numbers of n-grams seen 1 to 4 times."""
-    seen = counts.agg(*(F.sum((F.col("n") == k).cast("long")) for k in (1, 2, 3, 4))).first()
-    n = [max(1, x or 0) for x in seen]
-    y = n[0] / (n[0] + 2 * n[1])
-    d = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)]
-    return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+def dealt(block: int, shards: int, keys: np.ndarray, counts: np.ndarray | None = None, seen: np.ndarray | None = None) -> pa.Table:
+    """One row for each shard with its part of the sorted, distinct keys and their counts.  seen: goes with the first row."""
+    of, first = np.unique(shard_of(keys, shards), return_index=True)
+    parts = np.split(keys, first[1:]) if len(of) else []
+    columns = {
+        "block": pa.array([block] * len(of), pa.int64()),
+        "shard": pa.array(of.astype(np.int32)),
+        "n": pa.array([len(p) for p in parts], pa.int64()),
+        "keys": pa.array([steps(p) for p in parts], pa.binary()),
+        "counts": pa.array([b""] * len(of) if counts is None else [packed(p) for p in np.split(counts, first[1:])][: len(of)], pa.binary()),
+        "seen": pa.array([seen.tobytes() if seen is not None and k == 0 else b"" for k in range(len(of))], pa.binary()),
+    }
+    return pa.table(columns)
+
 
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where each distinct key begins in it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))[: len(keys)]
 
-def smoothed(counts: DataFrame, context: str, shorter: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(n-gram probabilities, context back-off weights) from counts (gram, context, rest, n).
 
-    shorter: probabilities of the n-grams without their first word, by their key `rest`.
-    """
-    taken = counts.withColumn("taken", discounts(counts))
-    contexts = taken.groupBy(context).agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("back"))
-    grams = taken.join(contexts, context).join(shorter.select(F.col("gram").alias("rest"), F.col("p").alias("lower")), "rest")
-    grams = grams.withColumn("p", (F.col("n") - F.col("taken")) / F.col("total") + F.col("back") * F.col("lower"))
-    return grams.select("gram", "p"), contexts.select(F.col(context).alias("gram"), F.col("back").alias("p"))
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of one use of each distinct key, by key, and the number of its uses."""
+    order, first = runs(keys)
+    return order[first], np.diff(np.append(first, len(keys)))
+
+
+def added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sums of their counts."""
+    order, first = runs(keys)
+    return keys[order[first]], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def fit(texts: DataFrame) -> tuple[DataFrame, float]:
-    """Model of (text) rows: its values (kind, gram, log), and the log probability of an unknown word."""
+def opened(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of all rows, by shard.  With one row for each shard, keys are distinct and in order."""
+    rows = sorted(zip(*(table.column(name).to_pylist() for name in ("shard", "n", "keys", "counts"))), key=lambda row: row[0])
+    keys = [from_steps(k, n) for _, n, k, _ in rows]
+    counts = [unpacked(c, n, MORE + 1) for _, n, _, c in rows]
+    return np.concatenate(keys or [np.zeros(0, np.uint64)]), np.concatenate(counts or [np.zeros((0, MORE + 1), np.int64)])
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Distinct keys in order: for 64-bit numbers, sorting is several times faster than NumPy's own way."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
+class Places:
+    """Finds many keys among sorted, distinct ones.  Hashes are spread evenly, so a key's first bits tell about where it is."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length()
+        self.shift = np.uint64(KEY_BITS - bits)
+        self.starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+        self.keys = np.append(keys, ~np.uint64(0))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Index of each key, or the number of known keys if it is not among them."""
+        at = self.starts[keys >> self.shift]
+        late = np.flatnonzero(self.keys[at] < keys)
+        while len(late):
+            at[late] += 1
+            late = late[self.keys[at[late]] < keys[late]]
+        return np.where(self.keys[at] == keys, at, len(self.keys) - 1)
+
+
+def one_to_four(counts: np.ndarray) -> list[int]:
+    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+
+
+def discounts(seen: np.ndarray) -> np.ndarray:
+    """Discounts of counts 0, 1, 2 and more by the modified Kneser-Ney estimates from the numbers of n-grams seen 1 to 4 times."""
+    n = [max(1, int(x)) for x in seen]
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.array([0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)])
+
+
+def fit(texts: DataFrame, shards: int) -> tuple[DataFrame, dict]:
+    """Model of (text) rows: its counts, one GRAMS row for each shard, and the discounts and sums that hold for all."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in chunks(batches):
-            two, one, word, _ = trigrams(find_words(batch.column("text"), lower=True))
-            keys = [key(two, one, word), key(two, one), key(one, word), one, word]
-            yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)) for k in keys], ["k3", "c3", "k2", "c2", "k1"])
-
-    seen = texts.mapInArrow(grams, "k3 long, c3 long, k2 long, c2 long, k1 long")
-    # Longest n-grams count their uses; shorter ones count the different words they follow.
-    three = seen.groupBy("k3", "c3", "k2", "c2", "k1").agg(F.count("*").alias("n")).checkpoint()
-    # Each table is used several times below; written once, none of them is counted again.
-    two = three.groupBy("k2", "c2", "k1").agg(F.count("*").alias("n")).checkpoint()
-    one = two.groupBy("k1").agg(F.count("*").alias("n")).checkpoint()
-    total, kinds = one.agg(F.sum("n"), F.count("*")).first()
-    taken = one.withColumn("taken", discounts(one))
-    back = (taken.agg(F.sum("taken")).first()[0] or 0.0) / max(1, total or 0)
-    unknown = (back if total else 1.0) / (kinds + 1)
-    p1 = taken.select(F.col("k1").alias("gram"), ((F.col("n") - F.col("taken")) / F.lit(total or 1) + unknown).alias("p"))
-    p2, b2 = smoothed(two.select(F.col("k2").alias("gram"), "c2", F.col("k1").alias("rest"), "n"), "c2", p1)
-    p2 = p2.checkpoint()
-    p3, b3 = smoothed(three.select(F.col("k3").alias("gram"), "c3", F.col("k2").alias("rest"), "n"), "c3", p2)
-    values = [rows.select(F.lit(kind).alias("kind"), "gram", F.log("p").cast("float").alias("log")) for kind, rows in ((PROBABILITY, p1), (PROBABILITY, p2), (PROBABILITY, p3), (BACK_OFF, b2), (BACK_OFF, b3))]
-    return reduce(DataFrame.unionAll, values), np.log(unknown)
-
-
-def in_order(keys: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], logs[order]
+            parts.append(np.stack(trigrams(find_words(batch.column("text"), lower=True))[:3]))
+            size += parts[-1].shape[1]
+            if size >= WORDS_AT_ONCE:
+                yield grams_of(np.concatenate(parts, axis=1))
+                parts, size = [], 0
+        if size:
+            yield grams_of(np.concatenate(parts, axis=1))
+
+    def grams_of(grams: np.ndarray) -> pa.RecordBatch:
+        # A bigram's uses meet in one shard, and with them those of every trigram that ends with it.
+        pairs, rows = key(grams[1], grams[2]), []
+        order = np.argsort(pairs)
+        of, first = np.unique(shard_of(pairs[order], shards), return_index=True)
+        for s, part in zip(of, np.split(grams[:, order], first[1:], axis=1)):
+            part = part[:, np.argsort(part[1])]
+            words = distinct(part.ravel())
+            index = np.searchsorted(words, part)
+            rows.append((int(s), part.shape[1], len(words), steps(words), packed(np.ascontiguousarray(index.T))))
+        types = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(column, t) for column, t in zip(zip(*rows), types)], ["shard", "n", "n_words", "words", "grams"])
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = [from_steps(words, m)[unpacked(grams, n, 3)] for _, n, m, words, grams in zip(*(c.to_pylist() for c in table.columns))]
+        two, one, word = np.concatenate(parts).T
+        # Trigrams count their uses; shorter n-grams count the different words they follow.
+        at, uses = counted(key(two, one, word))
+        two, one, word = two[at], one[at], word[at]
+        at, follows = counted(key(one, word))
+
+        def rows(columns: dict[int, np.ndarray]) -> np.ndarray:
+            none = np.zeros(len(next(iter(columns.values()))), np.int64)
+            return np.stack([columns.get(k, none) for k in range(MORE + 1)], axis=1)
+
+        context = lambda n: rows({TOTAL: n, ONCE: n == 1, TWICE: n == 2, MORE: n > 2})
+        keys = [key(two, one, word), key(two, one), key(one, word)[at], key(one[at]), key(word[at])]
+        counts = [rows({USES: uses}), context(uses), rows({USES: follows}), context(follows), rows({BEFORE: np.ones_like(follows)})]
+        seen = np.array(one_to_four(uses) + one_to_four(follows) + [0] * 6)
+        return dealt(0, shards, *added(np.concatenate(keys), np.concatenate(counts)), seen)
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts = added(*opened(table))
+        seen = np.sum([np.frombuffer(x, np.int64) for x in table.column("seen").to_pylist() if x] + [np.zeros(SEEN, np.int64)], axis=0)
+        before = counts[:, BEFORE]
+        seen[8:] = one_to_four(before) + [int((before > 0).sum()), int(before.sum())]
+        return dealt(0, shards, keys, counts, seen)
+
+    sent = texts.mapInArrow(send, TEXT_GRAMS).groupBy("shard").applyInArrow(count, GRAMS)
+    model = sent.groupBy("shard").applyInArrow(merge, GRAMS).checkpoint()
+    seen = np.sum([np.frombuffer(row.seen, np.int64) for row in model.select("seen").toLocalIterator()] + [np.zeros(SEEN, np.int64)], axis=0)
+    one, kinds, total = discounts(seen[8:12]), int(seen[12]), int(seen[13])
+    taken = one[1] * seen[8] + one[2] * seen[9] + one[3] * (kinds - seen[8] - seen[9])
+    unknown = (taken / total if total else 1.0) / (kinds + 1)
+    return model, {"discounts": (one, discounts(seen[4:8]), discounts(seen[:4])), "total": max(1, total), "unknown": unknown}
 
 
 def train(texts: DataFrame) -> dict:
     """The whole model of a few texts, for `log_probabilities`."""
-    values, unknown = fit(texts)
-    found = values.toArrow()
-    kind, keys, logs = (found.column(name).to_numpy() for name in ("kind", "gram", "log"))
-    return {"unknown": unknown} | {k: in_order(keys[kind == k].view(np.uint64), logs[kind == k]) for k in (PROBABILITY, BACK_OFF)}
+    model, sums = fit(texts, 1)
+    return looked_up(sums, *opened(model.toArrow()))
+
+
+def looked_up(sums: dict, keys: np.ndarray, counts: np.ndarray) -> dict:
+    """The model of the n-grams at hand, for `log_probabilities`.  The last value of each array is that of an unknown n-gram."""
+    less = lambda n, discount: np.append(n - discount[np.minimum(n, 3)], 0.0)
+    one, *longer = sums["discounts"]
+    total = np.append(counts[:, TOTAL], 0)
+    follows = np.maximum(total, 1)
+    back = [np.where(total > 0, np.append(counts[:, ONCE:] @ discount[1:], 0.0) / follows, 1.0) for discount in longer]
+    return {
+        "places": Places(keys),
+        "word": less(counts[:, BEFORE], one) / sums["total"] + sums["unknown"],
+        "total": follows,
+        "longer": [(less(counts[:, USES], discount), b) for discount, b in zip(longer, back)],
+    }
 
 
 def log_probabilities(model: dict, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Natural log probability of each word after the two before it.
+    """Natural log probability of each word after the two before it, by a model from `looked_up`."""
+    find = model["places"].find
+    p = model["word"][find(key(word))]
+    for (uses, back), context, gram in zip(model["longer"], (key(one), key(two, one)), (key(one, word), key(two, one, word))):
+        at = find(context)
+        p = uses[find(gram)] / model["total"][at] + back[at] * p
+    return np.log(p)
+
+
+def answer(asks: pa.Table, model: pa.Table) -> pa.Table:
+    """For each block that asked, those of its n-grams that the model's shard has, with their counts."""
+    known, counts = opened(model)
+    places, out = Places(known), [asks.slice(0, 0)]
+    for block, shard, n, keys in zip(*(asks.column(name).to_pylist() for name in ("block", "shard", "n", "keys"))):
+        asked = from_steps(keys, n)
+        at = places.find(asked)
+        at = at[at < len(known)]
+        if len(at):
+            out.append(pa.table([[block], [shard], [len(at)], [steps(known[at])], [packed(counts[at])], [b""]], asks.schema))
+    return pa.concat_tables(out)
+
+
+def perplexities(docs: DataFrame, taught: DataFrame) -> DataFrame:
+    """SCORES of all docs by a model of those whose `doc_id` is in `taught`."""
+    blocks_of, blocks = in_blocks(docs.select("doc_id", "lang", "text"))
+    shards = -(-blocks // BLOCKS_PER_SHARD)
+    if taught.count() <= MOST_IDS:
+        taught = F.broadcast(taught)
+    model, sums = fit(docs.select("doc_id", "text").join(taught, "doc_id").select("text"), shards)
 
-    model: sorted keys and logs for PROBABILITY and BACK_OFF, and the log probability of an unknown word.
-    """
+    def ask_grams(table: pa.Table) -> pa.Table:
+        parts = []
+        for batch in chunks(iter(table.to_batches())):
+            two, one, word, _ = trigrams(find_words(batch.column("text"), lower=True))
+            parts.append(distinct(np.concatenate([key(two, one, word), key(two, one), key(one, word), key(one), key(word)])))
+        return dealt(table.column(BLOCK)[0].as_py(), shards, distinct(np.concatenate(parts)))
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        known, out = looked_up(sums, *opened(answers)), []
+        for batch in chunks(iter(table.to_batches())):
+            two, one, word, first = trigrams(find_words(batch.column("text"), lower=True))
+            total = np.add.reduceat(log_probabilities(known, two, one, word), first[:-1])
+            count = np.diff(first)
+            out.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(count - 1), pa.array(-total / count)], ["doc_id", "lang", "n_words", "log_perplexity"]))
+        return pa.Table.from_batches(out)
 
-    def find(kind: int, keys: np.ndarray, missing: np.ndarray | float) -> np.ndarray:
-        known, logs = model[kind]
-        if not len(known):
-            return np.broadcast_to(missing, keys.shape)
-        return np.where(contains(known, keys), logs[np.minimum(np.searchsorted(known, keys), len(known) - 1)], missing)
-
-    p = find(PROBABILITY, word, model["unknown"])
-    p = find(PROBABILITY, key(one, word), find(BACK_OFF, one, 0.0) + p)
-    return find(PROBABILITY, key(two, one, word), find(BACK_OFF, key(two, one), 0.0) + p)
-
-
-def look_up(asks: DataFrame, values: DataFrame, shards: int) -> DataFrame:
-    """Answer each block (`ask`) with those of the model's values whose n-grams it asked for."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task's values travel in one row for each kind and shard.
-        parts = [tuple(batch.column(name).to_numpy() for name in ("kind", "gram", "log")) for batch in batches]
-        if parts:
-            kind, keys, logs = (np.concatenate(part) for part in zip(*parts))
-            for k in (PROBABILITY, BACK_OFF):
-                yield from ask(k, shards, keys[kind == k].view(np.uint64), logs[kind == k].view(np.int32)).to_batches()
-
-    def answer(table: pa.Table) -> pa.Table:
-        block, keys, logs = (table.column(name).to_pylist() for name in ("block", "keys", "counts"))
-        rows = []
-        for kind in (PROBABILITY, BACK_OFF):
-            join = lambda parts, dtype: np.frombuffer(b"".join(p for b, p in zip(block, parts) if b == kind), dtype)
-            known, values = in_order(join(keys, np.uint64), join(logs, np.float32))
-            for b, asked in zip(block, keys):
-                if b >= 0:
-                    asked = np.frombuffer(asked, np.uint64)
-                    asked = asked[contains(known, asked)]
-                    rows.append((b, kind, asked.tobytes(), values[np.searchsorted(known, asked)].tobytes()))
-        types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-        return pa.table([pa.array([row[i] for row in rows], t) for i, t in enumerate(types)], ["block", "kind", "keys", "logs"])
-
-    return asks.unionAll(values.mapInArrow(pack, ASK)).groupBy("shard").applyInArrow(answer, ANSWER)
+    scored, rounds = [], min(ROUNDS, blocks)
+    for k in range(rounds):
+        part = blocks_of.filter(F.col(BLOCK) % rounds == k)
+        asks = part.groupBy(BLOCK).applyInArrow(ask_grams, GRAMS)
+        answers = asks.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(answer, GRAMS)
+        # A block without any known n-gram gets no answer, and is scored all the same.
+        scored.append(part.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(score, SCORES).checkpoint())
+    return reduce(DataFrame.unionAll, scored)
 
 
 def judge_perplexity(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -178,34 +327,8 @@ def judge_perplexity(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     checkpoint_root(docs.sparkSession)
     taught = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 19)
     trusted = labels.filter("quality = 1 and doc_id is not null").select("doc_id", taught.alias("taught")).distinct()
-    values, unknown = fit(docs.select("doc_id", "text").join(trusted.filter("taught"), "doc_id").select("text"))
-    blocks_of, blocks = in_blocks(docs.select("doc_id", "lang", "text"))
-    shards = -(-blocks // BLOCKS_PER_SHARD)
-
-    def ask_grams(table: pa.Table) -> pa.Table:
-        parts = []
-        for batch in chunks(iter(table.to_batches())):
-            two, one, word, _ = trigrams(find_words(batch.column("text"), lower=True))
-            parts.append(np.unique(np.concatenate([key(two, one, word), key(two, one), key(one, word), one, word])))
-        keys = np.unique(np.concatenate(parts))
-        return ask(table.column(BLOCK)[0].as_py(), shards, keys, np.zeros(len(keys)))
-
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        model, out = {"unknown": unknown}, []
-        for kind in (PROBABILITY, BACK_OFF):
-            mine = answers.filter(pc.equal(answers.column("kind"), kind))
-            join = lambda name, dtype: np.frombuffer(b"".join(mine.column(name).to_pylist()), dtype)
-            model[kind] = in_order(join("keys", np.uint64), join("logs", np.float32))
-        for batch in chunks(iter(table.to_batches())):
-            two, one, word, first = trigrams(find_words(batch.column("text"), lower=True))
-            total = np.add.reduceat(log_probabilities(model, two, one, word), first[:-1])
-            count = np.diff(first)
-            out.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(count - 1), pa.array(-total / count)], ["doc_id", "lang", "n_words", "log_perplexity"]))
-        return pa.Table.from_batches(out)
-
-    answers = look_up(blocks_of.groupBy(BLOCK).applyInArrow(ask_grams, ASK), values, shards)
-    # Every block has asked, so every answer meets its documents.
-    scored = blocks_of.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(score, SCORES).checkpoint()
+    with short_lived_shuffles(docs.sparkSession):
+        scored = perplexities(docs, trusted.filter("taught").select("doc_id"))
     unseen = scored.join(trusted.filter("not taught"), "doc_id").filter("n_words > 0")
     limit = F.percentile_approx("log_perplexity", quantile, 10_000).alias("limit")
     common = unseen.agg(limit).first().limit

@@ -12,6 +12,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,19 @@ def job_path(spark: SparkSession, job: str, source: str) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{(configured or checkpoint_root(spark)).rstrip('/')}/{job}-{digest}"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes the shuffle files of each query as the query ends.
+
+    Otherwise they stay until the driver happens to collect its garbage.  For
+    jobs of several steps that each write their result before the next begins.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
