@@ -218,6 +218,35 @@ def test_probabilities_add_up_to_one(spark):
         assert math.isclose(p.sum(), 1, rel_tol=1e-5)
 
 
+def test_each_ngram_of_a_text_is_looked_up_once(spark, monkeypatch):
+    model = kneser_ney.train(spark.createDataFrame([("a b a c a b b c",), ("b c a",)], "text string"))
+    grams = kneser_ney.trigrams(find_words(pa.array(["a b c a b", "", "b", None, "c a unknown b c"])))
+    expected = kneser_ney.log_probabilities(model, *grams[:3])
+    looked, find = [], kneser_ney.Places.find
+    monkeypatch.setattr(kneser_ney.Places, "find", lambda places, keys: looked.append(len(keys)) or find(places, keys))
+    assert np.allclose(kneser_ney.log_probabilities(model, *grams), expected, rtol=1e-12)
+    # A word, a bigram and a trigram for each token, and the two contexts that begin all texts.
+    assert sum(looked) == 3 * len(expected) + 2
+
+
+def test_tallies_add_up_large_counts():
+    random_ = np.random.default_rng(8)
+    keys, kinds = random_.integers(0, 50, 2000).astype(np.uint64) << np.uint64(40), random_.integers(0, 6, 2000)
+    counts = random_.choice([1, 2, 8191, 8192, 16382, 3_000_000], 2000)
+    expected = np.zeros((6, 50), int)
+    np.add.at(expected, (kinds, (keys >> np.uint64(40)).astype(int)), counts)
+    found, sums = kneser_ney.added([kneser_ney.tallies(keys[:900], kinds[:900], counts[:900]), kneser_ney.tallies(keys[900:], kinds[900:], counts[900:])])
+    assert np.array_equal(found, np.unique(keys)) and np.array_equal(sums, expected)
+    unpacked = kneser_ney.unpacked(kneser_ney.packed(*sums), len(found), 6)
+    assert np.array_equal(unpacked, expected)
+
+
+@pytest.mark.parametrize("words", [1000, 1 << 21, 1 << 30])
+def test_rows_of_numbers_are_sorted_for_any_number_of_words(words):
+    numbers = np.random.default_rng(9).integers(words - 20, words, (3, 5000))
+    assert np.array_equal(np.transpose(kneser_ney.in_order(words, *numbers)), sorted(map(tuple, numbers.T)))
+
+
 def test_outliers_are_rejected_and_plain_texts_kept(spark, odd_docs, no_docs):
     rows = [(k, prose(k, 100), "en", "a") for k in range(200)]
     rows += [(900 + k, " ".join(w + "###" for w in prose(k, 100).split()), "en", "a") for k in range(5)] + [(990, "same words here " * 30, "en", "a")]
