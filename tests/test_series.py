@@ -48,6 +48,15 @@ def test_one_hot_sums_to_one(spark):
     assert all(len(r.v) == 367 for r in rows if r.v is not None)
 
 
+def test_one_hot_marks_only_places_that_exist(spark):
+    index = [0.0, 2.0, 3.0, -1.0, 1.5, 1e12, float("nan"), None]
+    found = spark.createDataFrame([(x,) for x in index], "n double").select("n", series.one_hot("n", 3).alias("v"))
+    expected = [[1, 0, 0], [0, 0, 1], *[[0, 0, 0]] * 5, None]
+    assert [r.v for r in found.collect()] == expected
+    # A function applied to each element would be interpreted, element by element.
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_histogram_totals_equal_valid_rows(spark, sf001):
     hist = weather.missing_day_histograms(spark, sf001).groupBy("Measurement").agg(F.sum("records").alias("t")).toPandas()
     w = pq.read_table(tables.table_path(sf001, "weather_series"), columns=["Measurement", "Values"]).to_pandas()

missing_count_one_hot: build indicator vectors from built-in array functions

Symptom: missing_count_one_hot took 180 CPU seconds per GB of input, 157 of them in the JVM, in one stage without a shuffle.
Evidence: the plan filled each vector by a function applied to its 367 elements in turn. Spark interprets such functions and makes an object for each element.
Fix: one_hot joins a run of zeros, the one and a second run of zeros, which Spark compiles. An index that is null, outside the vector or between two places gives the same result as before.
Effect: at 1 GB of input CPU 387 -> 338 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1695 -> 1318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.79 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 394 -> 337 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -141,5 +141,8 @@ def count_missing(col: Column | str, days: int = DAYS_PER_YEAR) -> Column:
 def one_hot(index: Column | str, size: int = MISSING_BINS) -> Column:
     """array<int> of length ``size`` that is 1 at ``index`` and 0 elsewhere; null when the index is null."""
     i = _column(index)
-    vector = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda p: F.when(p == i, F.lit(1)).otherwise(F.lit(0)))
-    return F.when(i.isNotNull(), vector)
+    at = i.try_cast("int")
+    zeros = lambda n: F.array_repeat(F.lit(0), n)
+    vector = F.concat(zeros(at), F.array(F.lit(1)), zeros(F.lit(size - 1) - at))
+    # An index outside the vector, or between two places, marks none.
+    return F.when(i.isNotNull(), F.when((at == i) & at.between(0, size - 1), vector).otherwise(zeros(F.lit(size))))
