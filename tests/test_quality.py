@@ -53,6 +53,20 @@ def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     assert by_station["ZX2"][3] == OTHER  # same time: greater bytes win
 
 
+def test_only_several_deliveries_are_merged_on_reading(spark, tmp_path):
+    # Made-up deliveries: a copy, a revision, and rows without a station.
+    first = [("ZX1", "TMAX", 2000, GOOD, T0), ("ZX1", "TMAX", 2000, GOOD, T0), ("ZX1", "TMAX", 2000, OTHER, T1), (None, "TMAX", 2000, GOOD, T0), (None, "TMAX", 2000, OTHER, T0)]
+    path = str(tmp_path / "latest")
+    assert quality.current_series(spark, path).collect() == []
+    quality.add_delivery(_rows(spark, first).repartition(3), path, 0)
+    found = quality.current_series(spark, path)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.Station, r["Values"], r.loaded_at) for r in found.collect()} == {("ZX1", OTHER, T1), (None, OTHER, T0)} and found.count() == 2
+    quality.add_delivery(_rows(spark, [("ZX1", "TMAX", 2000, GOOD, T0), ("ZX2", "TMAX", 2000, GOOD, T0)]), path, 1)
+    merged = quality.current_series(spark, path)
+    assert {(r.Station, r["Values"]) for r in merged.collect()} == {("ZX1", OTHER), (None, OTHER), ("ZX2", GOOD)} and merged.count() == 3
+
+
 def test_fingerprint_depends_on_rows_alone(spark):
     rows = _rows(spark, [("ZX1", "TMAX", 2000 + k, GOOD, T0) for k in range(20)])
     assert fingerprint(rows) == fingerprint(rows.repartition(5)) != fingerprint(rows.union(rows.limit(1)))

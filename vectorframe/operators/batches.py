@@ -36,6 +36,11 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+def count_batches(rows: DataFrame) -> int:
+    """How many batches have files among ``rows``, as `read_batches` gives them; no row is read."""
+    return len({file.rsplit("/", 2)[-2] for file in rows.inputFiles()})
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A name for a delivery that depends on its rows alone, whatever their order and files."""
     row = F.xxhash64(*rows.columns).cast("decimal(20,0)")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vectorframe.functions.codes import FIRST_YEAR, LAST_YEAR, normalise_code
 from vectorframe.functions.series import DAYS_PER_YEAR
-from vectorframe.operators.batches import read_batches, write_batch
+from vectorframe.operators.batches import count_batches, read_batches, write_batch
 from vectorframe.sources.tables import WEATHER_SCHEMA
 
 WEATHER_COLUMNS = [f.name for f in WEATHER_SCHEMA.fields]
@@ -120,4 +120,6 @@ def add_delivery(rows: DataFrame, path: str, batch: int | str) -> None:
 
 def current_series(spark: SparkSession, path: str) -> DataFrame:
     """One row per station, code and year: the latest of all deliveries at ``path``, in whatever order they came."""
-    return latest_versions(read_batches(spark, path, WEATHER_SCHEMA))
+    rows = read_batches(spark, path, WEATHER_SCHEMA)
+    # Each delivery was reduced when it was added, so the first load of a table has nothing to merge.
+    return latest_versions(rows) if count_batches(rows) > 1 else rows
